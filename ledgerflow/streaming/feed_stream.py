@@ -225,9 +225,12 @@ def failure_alerts(
     """Tables whose loads failed at least ``k`` times in one calendar day."""
     stream = spark.readStream.schema(ETL_LOG.schema).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(log_dir)
     failed = stream.where((F.col("process") == "load") & (F.col("status") == "failed"))
+    # Event time must be a session-zone timestamp; windows then start at
+    # midnight of the session zone and convert back unchanged.
+    failed = failed.withColumn("_t", F.col("etl_date").cast("timestamp"))
     counts = (
-        failed.withWatermark("etl_date", "1 day")
-        .groupBy(F.window("etl_date", "1 day").alias("w"), "table_name")
+        failed.withWatermark("_t", "1 day")
+        .groupBy(F.window("_t", "1 day").alias("w"), "table_name")
         .agg(F.count(F.lit(1)).alias("failures"))
         .where(F.col("failures") >= k)
     )
