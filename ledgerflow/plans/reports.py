@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import cleanse as R
 from ledgerflow.functions.text import canonical_location
-from ledgerflow.operators.dedup import distinct_lines
 from ledgerflow.operators.keys import with_dense_index
 from ledgerflow.plans.validation import loaded_customers, loaded_transactions
+from ledgerflow.session import shared_dir
 from ledgerflow.sources import tables as T
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -101,6 +101,7 @@ def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAU
     Each score comes from the customer's position in one total order; the
     positions are computed by a distributed sort, never a one-task window.
     """
+    shared_dir(spark)
     summary = spend_summary(_transactions(spark, folder)).where(F.col("last_date").isNotNull())
     base = summary.select(
         "customer_id",
@@ -112,6 +113,8 @@ def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAU
     r = with_dense_index(base.select("customer_id", "recency_days"), "_p", [F.col("recency_days").desc(), cid])
     f = with_dense_index(base.select("customer_id", "frequency"), "_p", [F.col("frequency").asc(), cid])
     m = with_dense_index(base.select("customer_id", "monetary"), "_p", [F.col("monetary").asc(), cid])
+    # Computed once and cut from its lineage: three orderings read it.
+    base = base.checkpoint(eager=True)
     n = F.lit(base.count())
     out = (
         base.join(r.select("customer_id", F.col("_p").alias("_pr")), "customer_id")
@@ -197,9 +200,11 @@ def location_spend_ranking(spark: SparkSession, folder: str) -> DataFrame:
     pass through the Unicode normaliser. The dense rank is the position of a
     town's total among the distinct totals, from a distributed sort.
     """
-    tx = _transactions(spark, folder, with_line=True)
-    feed = distinct_lines(T.bank_feed(spark, folder).select(*T.LINE_KEY, "custlocation"))
-    joined = tx.join(feed, list(T.LINE_KEY)).where(F.col("custlocation").isNotNull())
+    # The kept line's raw town travels with it through the de-duplication,
+    # so no join back to the feed is needed.
+    joined = loaded_transactions(T.bank_feed(spark, folder), extra=("custlocation",)).where(
+        F.col("custlocation").isNotNull()
+    )
     amount = F.col("transaction_amount")
     per_raw = joined.groupBy("custlocation").agg(
         F.count(F.lit(1)).alias("_n"),

@@ -33,10 +33,13 @@ def loaded_customers(feed: DataFrame) -> DataFrame:
     return accepted(customer_candidates(feed)).select(*M.CUSTOMER_COLUMNS)
 
 
-def loaded_transactions(feed: DataFrame, with_line: bool = False) -> DataFrame:
-    """The transaction rows a full refresh writes (without stamps), as a plan."""
-    rows = accepted(transaction_candidates(feed, loaded_customers(feed)))
-    keep = [*M.TRANSACTION_COLUMNS, *(("file_name", "line_no") if with_line else ())]
+def loaded_transactions(feed: DataFrame, with_line: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The transaction rows a full refresh writes (without stamps), as a plan.
+
+    ``extra`` raw feed columns of each kept line are carried along.
+    """
+    rows = accepted(transaction_candidates(feed, loaded_customers(feed), extra=extra))
+    keep = [*M.TRANSACTION_COLUMNS, *(("file_name", "line_no") if with_line else ()), *extra]
     return rows.select(*keep)
 
 

@@ -78,14 +78,14 @@ def customer_candidates(feed: DataFrame) -> DataFrame:
     return keyed.unionByName(missing.select(*keyed.columns))
 
 
-def transaction_candidates(feed: DataFrame, customers: DataFrame) -> DataFrame:
+def transaction_candidates(feed: DataFrame, customers: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Latest line per transaction id with its reasons, plus NULL-id lines.
 
     ``customers`` is the customers table written from the same input; a
     non-NULL customer id it lacks rejects the transaction.
     """
-    lines = M.clean_transactions(feed, keep=T.LINE_KEY)
-    values = ["file_name", "line_no", "customer_id", "transaction_date", "transaction_time", "transaction_amount"]
+    lines = M.clean_transactions(feed, keep=(*T.LINE_KEY, *extra))
+    values = ["file_name", "line_no", "customer_id", "transaction_date", "transaction_time", "transaction_amount", *extra]
     latest = latest_per_key(lines.where(F.col("transaction_id").isNotNull()), "transaction_id", values=values)
     known = customers.select(F.col("customer_id").alias("_cid"), F.lit(True).alias("_known"))
     # One row per customer on the right, so the left join never repeats a

@@ -16,6 +16,9 @@ MARITAL = "marital_status"
 DWH_CUSTOMERS = "dwh_customers"
 AUDIT_HISTORY = "etl_log_history"
 
+# Tables whose rows carry per-row text cleansing worth spreading over cores.
+SPREAD_TABLES = ("bank_transaction_raw",)
+
 # The six inputs of the banking warehouse, in profile order.
 INPUT_TABLES = (BANK_FEED, CAMPAIGN, EDUCATION, MARITAL, DWH_CUSTOMERS, AUDIT_HISTORY)
 
@@ -40,8 +43,18 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Lazily read one input table from ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Lazily read one input table from ``folder``.
+
+    A file with fewer splits (row groups) than the cluster has cores would
+    run the CPU-heavy cleansing on a few cores only; such a scan is spread
+    round-robin over all cores. Large tables have many splits and are left
+    as scanned, so no shuffle is added where the scan is already parallel.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores and name in SPREAD_TABLES:
+        df = df.repartition(cores)
+    return df
 
 
 def bank_feed(spark: SparkSession, folder: str) -> DataFrame:
