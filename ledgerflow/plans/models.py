@@ -16,7 +16,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import logging
 
 from pyspark.ml import Pipeline
@@ -83,14 +82,14 @@ def deposit_subscription_model(
     test = data.where(held)
     model = subscription_pipeline().fit(train)
     out_dir = model_dir or run_dir(spark, "models")
-    model.write().overwrite().save(f"{out_dir}/deposit_subscription")
+    model.write().save(f"{out_dir}/deposit_subscription")
     scored = model.transform(test).select(
         "loan_data_id", "label", vector_to_array("probability")[1].alias("probability")
     )
     labelled = scored.where(F.col("label").isNotNull())
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(labelled)
     metrics = spark.createDataFrame([("held_out_auc", float(auc))], "metric string, value double")
-    metrics.coalesce(1).write.mode("overwrite").json(f"{out_dir}/deposit_subscription_metrics")
+    metrics.coalesce(1).write.json(f"{out_dir}/deposit_subscription_metrics")
     log.info("deposit subscription model: held-out AUC %.4f", auc)
     return scored.select("loan_data_id", "probability")
 
@@ -152,4 +151,4 @@ def transaction_amount_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def held_out_auc(model_dir: str, spark: SparkSession) -> float:
     """Read back the recorded held-out AUC of a saved subscription model."""
     row = spark.read.json(f"{model_dir}/deposit_subscription_metrics").first()
-    return json.loads(json.dumps(row.asDict()))["value"]
+    return float(row["value"])

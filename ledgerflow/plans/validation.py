@@ -274,18 +274,35 @@ def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return _union([profile_table(T.read_table(spark, folder, n), n) for n in T.INPUT_TABLES])
 
 
-def write_json_report(df: DataFrame, path: str) -> None:
-    """Save rows as JSON Lines, NULL fields written out, replacing the old report."""
-    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
-
-
-def null_profile_report(spark: SparkSession, folder: str, report_path: str | None = None) -> DataFrame:
-    """Write the feed's null profile as a JSON report and return it read back."""
-    path = report_path or f"{run_dir(spark, 'reports')}/null_profile"
-    write_json_report(profile_table(T.bank_feed(spark, folder), T.BANK_FEED), path)
-    return spark.read.schema(
-        "table_name string, column_name string, row_count bigint, null_count bigint, null_pct double"
-    ).json(path)
+def write_json_report(df: DataFrame, report_root: str) -> str:
+    """Save rows as JSON Lines (NULL fields written out) as the newest report.
+
+    Each report goes to a new ``version=<n>`` folder under ``report_root``;
+    readers take the highest version, so a new report replaces the earlier
+    one without deleting anything.
+    """
+    import time
+
+    path = f"{report_root.rstrip('/')}/version={time.time_ns()}"
+    df.coalesce(1).write.option("ignoreNullFields", False).json(path)
+    return path
+
+
+def read_latest_report(spark: SparkSession, report_root: str, schema: str) -> DataFrame:
+    """The rows of the newest report under ``report_root``."""
+    all_versions = spark.read.schema(f"{schema}, version bigint").json(report_root)
+    newest = all_versions.agg(F.max("version")).first()[0]
+    return all_versions.where(F.col("version") == newest).drop("version")
+
+
+PROFILE_SCHEMA = "table_name string, column_name string, row_count bigint, null_count bigint, null_pct double"
+
+
+def null_profile_report(spark: SparkSession, folder: str, report_root: str | None = None) -> DataFrame:
+    """Write the feed's null profile as the newest JSON report; return it read back."""
+    root = report_root or f"{run_dir(spark, 'reports')}/null_profile"
+    write_json_report(profile_table(T.bank_feed(spark, folder), T.BANK_FEED), root)
+    return read_latest_report(spark, root, PROFILE_SCHEMA)
 
 
 def data_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,3 +102,14 @@ def test_merge_stamps_only_changed_rows(spark):
     inc = spark.createDataFrame([("a", 1.0), ("b", float("nan")), ("c", 4.0), ("d", 5.0)], "k string, v double")
     got = {r["k"]: (r["created_at"], r["updated_at"]) for r in MT.merge_by_key(cur, inc, "k", ["v"], t1).collect()}
     assert got == {"a": (t0, t0), "b": (t0, t0), "c": (t0, t1), "d": (t1, t1)}
+
+
+def test_subscription_model_ranks_held_out_contacts(spark, data_dir):
+    from ledgerflow.plans.models import deposit_subscription_model, held_out_auc
+
+    folder = os.path.join(data_dir, "sf0.01")
+    out = run_dir(spark, "test-model")
+    scored = deposit_subscription_model(spark, folder, model_dir=out)
+    probs = [r["probability"] for r in scored.collect()]
+    assert probs and all(0.0 <= p <= 1.0 for p in probs)
+    assert held_out_auc(out, spark) >= 0.75
