@@ -19,7 +19,12 @@ from ledgerflow.operators.conform import CUSTOMERS, EDUCATION_STATUS, MARITAL_ST
 from ledgerflow.operators.dedup import distinct_lines
 from ledgerflow.operators.profile import null_profile as profile_table
 from ledgerflow.operators.profile import percent_half_up
-from ledgerflow.plans.warehouse import accepted, customer_candidates, transaction_candidates
+from ledgerflow.plans.warehouse import (
+    accepted,
+    accepted_customer_ids,
+    customer_candidates,
+    transaction_candidates,
+)
 from ledgerflow.session import run_dir
 from ledgerflow.sources import tables as T
 
@@ -38,7 +43,7 @@ def loaded_transactions(feed: DataFrame, with_line: bool = False, extra: tuple[s
 
     ``extra`` raw feed columns of each kept line are carried along.
     """
-    rows = accepted(transaction_candidates(feed, loaded_customers(feed), extra=extra))
+    rows = accepted(transaction_candidates(feed, accepted_customer_ids(feed), extra=extra))
     keep = [*M.TRANSACTION_COLUMNS, *(("file_name", "line_no") if with_line else ()), *extra]
     return rows.select(*keep)
 
@@ -353,7 +358,7 @@ def source_target_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per warehouse table: source rows, loaded, rejected and superseded rows."""
     feed = T.bank_feed(spark, folder)
     cust = customer_candidates(feed)
-    txn = transaction_candidates(feed, loaded_customers(feed))
+    txn = transaction_candidates(feed, accepted_customer_ids(feed))
     bad = F.size("reasons") > 0
 
     def feed_side(cands: DataFrame, key_raw: str, key: str, table: str) -> DataFrame:

@@ -78,6 +78,25 @@ def customer_candidates(feed: DataFrame) -> DataFrame:
     return keyed.unionByName(missing.select(*keyed.columns))
 
 
+def accepted_customer_ids(feed: DataFrame) -> DataFrame:
+    """Ids of the customers a refresh accepts, computed from the columns the
+    rules need only (no date or amount parsing)."""
+    from ledgerflow.functions.cleanse import recode_gender
+
+    lines = feed.where(F.col("customerid").isNotNull()).select(
+        F.col("customerid").alias("customer_id"), *T.LINE_KEY,
+        recode_gender("custgender").alias("gender"), F.col("custlocation").alias("location"),
+    )
+    latest = latest_per_key(lines, "customer_id", values=["gender", "location"])
+    gender = F.col("gender")
+    ok = (
+        (gender.isNull() | gender.isin(*GENDER_DOMAIN))
+        & ~text_over_limit("customer_id", CUSTOMERS.text_limits["customer_id"])
+        & ~text_over_limit("location", CUSTOMERS.text_limits["location"])
+    )
+    return latest.where(ok).select("customer_id")
+
+
 def transaction_candidates(feed: DataFrame, customers: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Latest line per transaction id with its reasons, plus NULL-id lines.
 
