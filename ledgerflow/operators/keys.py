@@ -28,12 +28,22 @@ def _stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def with_dense_index(df: DataFrame, name: str, order: Sequence[Column] | None = None) -> DataFrame:
+def with_dense_index(
+    df: DataFrame,
+    name: str,
+    order: Sequence[Column] | None = None,
+    small_rows: int = 0,
+) -> DataFrame:
     """Add ``name`` = 1..n, each once, with no gaps.
 
     With ``order`` the numbers follow that total order (a range-partitioned
-    sort); without it the numbering follows the input's partitions.
+    sort); without it the numbering follows the input's partitions. When
+    ``small_rows`` is given and a count proves the input holds at most that
+    many rows, one ordered window numbers them instead (one task over a
+    bounded input is cheaper than the distributed passes).
     """
+    if order and small_rows and df.limit(small_rows + 1).count() <= small_rows:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     if order:
         df = df.orderBy(*order)
     tagged = _stable(df.withColumn("_mid", F.monotonically_increasing_id()))

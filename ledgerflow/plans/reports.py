@@ -23,6 +23,8 @@ from ledgerflow.session import shared_dir
 from ledgerflow.sources import tables as T
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
+# Rankings over at most this many rows (checked by a count) use one window.
+SMALL_RANKING = 100_000
 
 
 def clean_sum(c: Column | str) -> Column:
@@ -214,7 +216,9 @@ def location_spend_ranking(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("_n").alias("transactions"),
         F.coalesce(F.sum("_s"), F.lit(0.0)).alias("total_amount"),
     )
-    totals = with_dense_index(towns.select("total_amount").distinct(), "rank", [F.col("total_amount").desc()])
+    totals = with_dense_index(
+        towns.select("total_amount").distinct(), "rank", [F.col("total_amount").desc()], small_rows=SMALL_RANKING
+    )
     return towns.join(totals, "total_amount").select(
         "location", "transactions", "total_amount", F.col("rank").cast("int")
     )

@@ -165,8 +165,6 @@ def validate_warehouse_contracts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_reasons(feed: DataFrame) -> DataFrame:
     """Each distinct feed line with the sorted codes of every rule it fails."""
-    lines = distinct_lines(feed)
-
     def unreadable(raw: str, cleaned):
         return F.col(raw).isNotNull() & cleaned.isNull()
 
@@ -186,11 +184,13 @@ def quarantine_reasons(feed: DataFrame) -> DataFrame:
         "bad_gender": gender.isNotNull() & ~gender.isin(*R.GENDER_DOMAIN),
         "long_location": R.text_over_limit("custlocation", CUSTOMERS.text_limits["location"]),
     }
-    out = lines.select(
+    out = feed.select(
         "file_name", "line_no", F.col("transactionid").alias("transaction_id"),
         C.reasons_array(flags).alias("reasons"),
     )
-    return out.where(F.size("reasons") > 0)
+    # Copies of a line are equal, so their reasons are too: filter first and
+    # fold copies afterwards, shuffling only the failing lines.
+    return distinct_lines(out.where(F.size("reasons") > 0))
 
 
 def quarantine_bank_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,7 +215,8 @@ def duplicate_bank_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction ids sent on more than one distinct line."""
-    lines = distinct_lines(T.bank_feed(spark, folder).where(F.col("transactionid").isNotNull()))
+    feed = T.bank_feed(spark, folder).where(F.col("transactionid").isNotNull())
+    lines = distinct_lines(feed.select("transactionid", "transactionamount_inr", *T.LINE_KEY))
     return (
         lines.groupBy(F.col("transactionid").alias("transaction_id"))
         .agg(
@@ -243,15 +244,16 @@ def customer_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arriving_lines(feed: DataFrame, max_days: int = 3) -> DataFrame:
-    lines = distinct_lines(feed)
-    out = lines.select(
+    out = feed.select(
         "file_name",
         "line_no",
         F.col("transactionid").alias("transaction_id"),
         R.parse_short_date("transactiondate").alias("transaction_date"),
         R.arrival_date("file_name").alias("arrival_date"),
     ).withColumn("days_late", F.datediff("arrival_date", "transaction_date"))
-    return out.where(F.col("transaction_date").isNotNull() & (F.col("days_late") > max_days))
+    late = out.where(F.col("transaction_date").isNotNull() & (F.col("days_late") > max_days))
+    # Filter before folding copies: only late lines are shuffled.
+    return distinct_lines(late)
 
 
 def late_arriving_transactions(spark: SparkSession, folder: str, max_days: int = 3) -> DataFrame:

@@ -36,6 +36,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Manifest entries as last read or written by this (single) writer.
+        self._cache: list[tuple[int, str, str]] | None = None
 
     @property
     def manifest_root(self) -> str:
@@ -52,6 +54,16 @@ class Warehouse:
         return fs.exists(hpath)
 
     def _manifests(self) -> list[tuple[int, str, str]]:
+        if self._cache is not None:
+            return self._cache
+        self._cache = self._read_manifests()
+        return self._cache
+
+    def refresh(self) -> None:
+        """Forget cached manifests, e.g. after another writer published."""
+        self._cache = None
+
+    def _read_manifests(self) -> list[tuple[int, str, str]]:
         if not self._exists(self.manifest_root):
             return []
         try:
@@ -111,6 +123,7 @@ class Warehouse:
         rows = [(t, p) for t, p in sorted(tables.items())]
         manifest = self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
         manifest.write.mode("errorifexists").json(f"{self.manifest_root}/version={version}")
+        self._cache = [*self._manifests(), *[(version, t, p) for t, p in rows]]
         return version
 
     def append_audit(self, events: DataFrame) -> None:
