@@ -179,3 +179,289 @@ STATEMENTS = {
     "daily_transaction_totals": DAILY_TRANSACTION_TOTALS_SQL,
     "customer_spend_summary": CUSTOMER_SPEND_SUMMARY_SQL,
 }
+
+
+def canonical_sql(x: str) -> str:
+    return f"upper(regexp_replace(trim(nfc_normalize({x}), ' \t\n\r'), '\\s+', ' ', 'g'))"
+
+
+def over_limit_sql(x: str, n: int) -> str:
+    return f"coalesce(length(rtrim({x}, ' ')) > {n}, false)"
+
+
+DISTINCT_LINES = "(SELECT DISTINCT ON (file_name, line_no) * FROM bank_transaction_raw)"
+
+PARSE_SHORT_DATES_SQL = f"""
+SELECT file_name, line_no, {short_date_sql('customerdob')} AS birth_date,
+       {short_date_sql('transactiondate')} AS transaction_date
+FROM {DISTINCT_LINES}
+"""
+
+EPOCH_TIME_OF_DAY_SQL = f"""
+SELECT file_name, line_no, {epoch_time_sql('transactiontime')} AS transaction_time FROM {DISTINCT_LINES}
+"""
+
+ROUND_AMOUNTS_SQL = f"""
+SELECT file_name, line_no, {round_amount_sql('custaccountbalance')} AS account_balance,
+       {round_amount_sql('transactionamount_inr')} AS transaction_amount
+FROM {DISTINCT_LINES}
+"""
+
+RECODE_GENDER_SQL = f"""
+SELECT file_name, line_no, {gender_sql('custgender')} AS gender FROM {DISTINCT_LINES}
+"""
+
+LENIENT_BALANCE_INT_SQL = f"""
+SELECT loan_data_id, {lenient_int_sql("replace(balance, '$', ' ')")} AS balance FROM marketing_campaign_deposit
+"""
+
+DURATION_IN_YEARS_SQL = """
+SELECT loan_data_id, CAST(floor(duration / 365) AS INTEGER) AS duration_in_year FROM marketing_campaign_deposit
+"""
+
+CHECK_PRIMARY_KEYS_SQL = """
+SELECT 'customers' AS table_name, customerid AS key_value, count(*) AS occurrences
+FROM bank_transaction_raw GROUP BY customerid HAVING customerid IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'transactions', transactionid, count(*) FROM bank_transaction_raw
+GROUP BY transactionid HAVING transactionid IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'marketing_campaign_deposit', CAST(loan_data_id AS VARCHAR), count(*) FROM marketing_campaign_deposit
+GROUP BY loan_data_id HAVING loan_data_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'education_status', CAST(education_id AS VARCHAR), count(*) FROM education_status
+GROUP BY education_id HAVING education_id IS NULL OR count(*) > 1
+UNION ALL
+SELECT 'marital_status', CAST(marital_id AS VARCHAR), count(*) FROM marital_status
+GROUP BY marital_id HAVING marital_id IS NULL OR count(*) > 1
+"""
+
+CHECK_UNIQUE_VALUES_SQL = """
+SELECT 'education_status' AS table_name, value, count(*) AS occurrences FROM education_status
+WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1
+UNION ALL
+SELECT 'marital_status', value, count(*) FROM marital_status
+WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'marketing_campaign_deposit' AS child_table, 'marital_id' AS fk_column,
+       CAST(marital_id AS VARCHAR) AS fk_value, count(*) AS orphan_rows
+FROM marketing_campaign_deposit
+WHERE marital_id IS NOT NULL AND marital_id NOT IN (SELECT marital_id FROM marital_status WHERE marital_id IS NOT NULL)
+GROUP BY marital_id
+UNION ALL
+SELECT 'marketing_campaign_deposit', 'education_id', CAST(education_id AS VARCHAR), count(*)
+FROM marketing_campaign_deposit
+WHERE education_id IS NOT NULL AND education_id NOT IN (SELECT education_id FROM education_status WHERE education_id IS NOT NULL)
+GROUP BY education_id
+UNION ALL
+SELECT 'bank_transaction_raw', 'customerid', customerid, count(*)
+FROM bank_transaction_raw
+WHERE customerid IS NOT NULL AND customerid NOT IN (SELECT customer_id FROM dwh_customers WHERE customer_id IS NOT NULL)
+GROUP BY customerid
+"""
+
+CHECK_TEXT_LENGTHS_SQL = f"""
+SELECT 'customers' AS table_name, 'customer_id' AS column_name, 50 AS max_chars,
+       count(*) FILTER (WHERE {over_limit_sql('customerid', 50)}) AS violations FROM bank_transaction_raw
+UNION ALL SELECT 'customers', 'gender', 10, count(*) FILTER (WHERE {over_limit_sql(gender_sql('custgender'), 10)}) FROM bank_transaction_raw
+UNION ALL SELECT 'customers', 'location', 255, count(*) FILTER (WHERE {over_limit_sql('custlocation', 255)}) FROM bank_transaction_raw
+UNION ALL SELECT 'marketing_campaign_deposit', 'job', 100, count(*) FILTER (WHERE {over_limit_sql('job', 100)}) FROM marketing_campaign_deposit
+UNION ALL SELECT 'marketing_campaign_deposit', 'contact', 50, count(*) FILTER (WHERE {over_limit_sql('contact', 50)}) FROM marketing_campaign_deposit
+UNION ALL SELECT 'marketing_campaign_deposit', 'month', 10, count(*) FILTER (WHERE {over_limit_sql('month', 10)}) FROM marketing_campaign_deposit
+UNION ALL SELECT 'marketing_campaign_deposit', 'previous_campaign_outcome', 50, count(*) FILTER (WHERE {over_limit_sql('poutcome', 50)}) FROM marketing_campaign_deposit
+UNION ALL SELECT 'education_status', 'value', 50, count(*) FILTER (WHERE {over_limit_sql('value', 50)}) FROM education_status
+UNION ALL SELECT 'marital_status', 'value', 50, count(*) FILTER (WHERE {over_limit_sql('value', 50)}) FROM marital_status
+"""
+
+LATE_ARRIVING_TRANSACTIONS_SQL = f"""
+WITH l AS (
+  SELECT file_name, line_no, transactionid AS transaction_id,
+         {short_date_sql('transactiondate')} AS transaction_date,
+         try_strptime(regexp_extract(file_name, '(\\d{{8}})', 1), '%Y%m%d')::DATE AS arrival_date
+  FROM {DISTINCT_LINES})
+SELECT *, CAST(arrival_date - transaction_date AS INTEGER) AS days_late FROM l
+WHERE transaction_date IS NOT NULL AND arrival_date - transaction_date > 3
+"""
+
+CUSTOMER_ATTRIBUTE_CONFLICTS_SQL = f"""
+WITH c AS (SELECT customerid AS customer_id, {short_date_sql('customerdob')} AS b,
+                  {gender_sql('custgender')} AS g, custlocation AS l
+           FROM bank_transaction_raw WHERE customerid IS NOT NULL)
+SELECT customer_id, count(*) AS lines, count(DISTINCT b) AS birth_dates, count(DISTINCT g) AS genders,
+       count(DISTINCT l) AS locations
+FROM c GROUP BY customer_id HAVING count(DISTINCT b) > 1 OR count(DISTINCT g) > 1 OR count(DISTINCT l) > 1
+"""
+
+NORMALIZE_LOCATIONS_SQL = f"""
+SELECT custlocation AS location_raw, {canonical_sql('custlocation')} AS location_canonical, count(*) AS lines
+FROM bank_transaction_raw WHERE custlocation IS NOT NULL GROUP BY custlocation
+"""
+
+TOP_CUSTOMERS_BY_AMOUNT_SQL = f"""
+WITH s AS ({CUSTOMER_SPEND_SUMMARY_SQL})
+SELECT CAST(row_number() OVER (ORDER BY total_amount DESC, customer_id) AS INTEGER) AS rank, customer_id, total_amount
+FROM s ORDER BY total_amount DESC, customer_id LIMIT 100
+"""
+
+HOURLY_ACTIVITY_PROFILE_SQL = f"""
+WITH tx AS ({LOADED_TRANSACTIONS_SQL})
+SELECT CAST(substr(transaction_time, 1, 2) AS INTEGER) AS hour, count(*) AS transactions,
+       coalesce(sum(transaction_amount) FILTER (WHERE NOT isnan(transaction_amount)), 0.0) AS total_amount
+FROM tx WHERE transaction_time IS NOT NULL GROUP BY 1
+"""
+
+ROLLING_30DAY_SPEND_SQL = f"""
+WITH tx AS ({LOADED_TRANSACTIONS_SQL}),
+d AS (SELECT customer_id, transaction_date,
+             coalesce(sum(transaction_amount) FILTER (WHERE NOT isnan(transaction_amount)), 0.0) AS day_amount,
+             count(*) AS n
+      FROM tx WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2)
+SELECT customer_id, transaction_date, day_amount,
+       sum(day_amount) OVER w AS spend_30d, sum(n) OVER w AS transactions_30d
+FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY transaction_date
+                    RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+DORMANT_CUSTOMERS_SQL = f"""
+WITH tx AS ({LOADED_TRANSACTIONS_SQL})
+SELECT c.customer_id,
+       (SELECT max(t.transaction_date) FROM tx t WHERE t.customer_id = c.customer_id
+          AND t.transaction_date < DATE '2025-01-01') AS last_transaction_date
+FROM dwh_customers c
+WHERE NOT EXISTS (SELECT 1 FROM tx t WHERE t.customer_id = c.customer_id
+                  AND t.transaction_date >= DATE '2025-01-01' - INTERVAL 90 DAY
+                  AND t.transaction_date < DATE '2025-01-01')
+"""
+
+LOADED_CUSTOMERS_SQL = f"""
+WITH c AS (
+  SELECT customerid AS customer_id, {short_date_sql('customerdob')} AS birth_date,
+         {gender_sql('custgender')} AS gender, custlocation AS location,
+         {round_amount_sql('custaccountbalance')} AS account_balance,
+         row_number() OVER (PARTITION BY customerid ORDER BY file_name DESC, line_no DESC) AS rn
+  FROM bank_transaction_raw WHERE customerid IS NOT NULL)
+SELECT customer_id, birth_date, gender, location, account_balance FROM c
+WHERE rn = 1 AND (gender IS NULL OR gender IN ('Male', 'Female', 'Other'))
+  AND length(customer_id) <= 50 AND (location IS NULL OR length(rtrim(location, ' ')) <= 255)
+"""
+
+TRANSACTIONS_WITH_CUSTOMER_SQL = f"""
+WITH tx AS ({LOADED_TRANSACTIONS_SQL}), c AS ({LOADED_CUSTOMERS_SQL})
+SELECT tx.*, c.birth_date, c.gender, c.location FROM tx LEFT JOIN c USING (customer_id)
+"""
+
+MONTH_END_BALANCES_SQL = f"""
+WITH l AS (SELECT customerid AS customer_id, {short_date_sql('transactiondate')} AS d, file_name, line_no,
+                  {round_amount_sql('custaccountbalance')} AS balance
+           FROM bank_transaction_raw WHERE customerid IS NOT NULL),
+m AS (SELECT *, CAST(date_trunc('month', d) AS DATE) AS month,
+             row_number() OVER (PARTITION BY customer_id, date_trunc('month', d)
+                                ORDER BY d DESC, file_name DESC, line_no DESC) AS rn,
+             count(*) OVER (PARTITION BY customer_id, date_trunc('month', d)) AS lines
+      FROM l WHERE d IS NOT NULL)
+SELECT customer_id, month, balance, lines FROM m WHERE rn = 1
+"""
+
+CAMPAIGN_WITH_LOOKUPS_SQL = f"""
+WITH c AS ({CLEAN_CAMPAIGN_SQL})
+SELECT c.loan_data_id, c.age, c.job, c.balance, c.duration, c.campaign, c.previous_campaign_outcome,
+       c.subscribed_deposit, m.value AS marital_status, e.value AS education_status
+FROM c LEFT JOIN marital_status m ON c.marital_id = m.marital_id
+       LEFT JOIN education_status e ON c.education_id = e.education_id
+"""
+
+CAMPAIGN_CONVERSION_BY_MONTH_SQL = """
+SELECT lower(month) AS month, contact, count(*) AS contacts,
+       count(*) FILTER (WHERE subscribed_deposit) AS subscribed,
+       count(*) FILTER (WHERE subscribed_deposit) / count(*) AS rate, avg(duration) AS avg_duration
+FROM marketing_campaign_deposit GROUP BY 1, 2
+"""
+
+CAMPAIGN_CONVERSION_BY_SEGMENT_SQL = f"""
+WITH c AS ({CAMPAIGN_WITH_LOOKUPS_SQL})
+SELECT CASE grouping(job, marital_status, education_status) WHEN 0 THEN 'segment' WHEN 3 THEN 'job' ELSE 'total' END AS level,
+       job, marital_status, education_status, count(*) AS contacts,
+       count(*) FILTER (WHERE subscribed_deposit) AS subscribed,
+       count(*) FILTER (WHERE subscribed_deposit) / count(*) AS rate
+FROM c GROUP BY GROUPING SETS ((job, marital_status, education_status), (job), ())
+"""
+
+QUARANTINE_BANK_ROWS_SQL = f"""
+WITH l AS (SELECT * FROM {DISTINCT_LINES}),
+r AS (SELECT file_name, line_no, transactionid AS transaction_id, list_sort(list_filter([
+  CASE WHEN transactionid IS NULL THEN 'missing_transaction_id' END,
+  CASE WHEN customerid IS NULL THEN 'missing_customer_id' END,
+  CASE WHEN transactiondate IS NOT NULL AND {short_date_sql('transactiondate')} IS NULL THEN 'bad_transaction_date' END,
+  CASE WHEN customerdob IS NOT NULL AND {short_date_sql('customerdob')} IS NULL THEN 'bad_birth_date' END,
+  CASE WHEN transactiontime IS NOT NULL AND ({epoch_time_sql('transactiontime')}) IS NULL THEN 'bad_time' END,
+  CASE WHEN transactionamount_inr IS NOT NULL AND coalesce(isnan({round_amount_sql('transactionamount_inr')}), true) THEN 'bad_amount' END,
+  CASE WHEN custaccountbalance IS NOT NULL AND coalesce(isnan({round_amount_sql('custaccountbalance')}), true) THEN 'bad_balance' END,
+  CASE WHEN {gender_sql('custgender')} NOT IN ('Male', 'Female', 'Other') THEN 'bad_gender' END,
+  CASE WHEN {over_limit_sql('custlocation', 255)} THEN 'long_location' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM l)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH s AS ({CUSTOMER_SPEND_SUMMARY_SQL}),
+b AS (SELECT customer_id, CAST(DATE '2025-01-01' - last_date AS INTEGER) AS recency_days,
+             transactions AS frequency, total_amount AS monetary FROM s WHERE last_date IS NOT NULL),
+p AS (SELECT *, count(*) OVER () AS n,
+             row_number() OVER (ORDER BY recency_days DESC, customer_id) AS pr,
+             row_number() OVER (ORDER BY frequency, customer_id) AS pf,
+             row_number() OVER (ORDER BY monetary, customer_id) AS pm FROM b)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(1 + floor(5 * (pr - 1) / n) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (pf - 1) / n) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (pm - 1) / n) AS INTEGER) AS m_score
+FROM p
+"""
+
+CUSTOMER_SCD2_HISTORY_SQL = f"""
+WITH l AS (SELECT customerid AS customer_id, {short_date_sql('transactiondate')} AS d, file_name, line_no,
+                  {gender_sql('custgender')} AS gender, {canonical_sql('custlocation')} AS location
+           FROM bank_transaction_raw WHERE customerid IS NOT NULL),
+o AS (SELECT *, lag(gender) OVER w AS pg, lag(location) OVER w AS pl, row_number() OVER w AS rn
+      FROM l WHERE d IS NOT NULL WINDOW w AS (PARTITION BY customer_id ORDER BY d, file_name, line_no)),
+v AS (SELECT * FROM o WHERE rn = 1 OR pg IS DISTINCT FROM gender OR pl IS DISTINCT FROM location)
+SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS version, gender, location, d AS valid_from,
+       lead(d) OVER w AS valid_to, lead(d) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY d, file_name, line_no)
+"""
+
+SCRUB_AUDIT_CREDENTIALS_SQL = r"""
+SELECT log_id, regexp_replace(regexp_replace(error_msg, '(://[^:/@\s]*:)[^@\s]*(@)', '\1***\2', 'g'),
+                              '(?i)(password=)[^\s&;"]*', '\1***', 'g') AS error_msg
+FROM etl_log_history
+"""
+
+STATEMENTS.update({
+    "parse_short_dates": PARSE_SHORT_DATES_SQL,
+    "epoch_time_of_day": EPOCH_TIME_OF_DAY_SQL,
+    "round_amounts": ROUND_AMOUNTS_SQL,
+    "recode_gender": RECODE_GENDER_SQL,
+    "lenient_balance_int": LENIENT_BALANCE_INT_SQL,
+    "duration_in_years": DURATION_IN_YEARS_SQL,
+    "check_primary_keys": CHECK_PRIMARY_KEYS_SQL,
+    "check_unique_values": CHECK_UNIQUE_VALUES_SQL,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS_SQL,
+    "check_text_lengths": CHECK_TEXT_LENGTHS_SQL,
+    "late_arriving_transactions": LATE_ARRIVING_TRANSACTIONS_SQL,
+    "customer_attribute_conflicts": CUSTOMER_ATTRIBUTE_CONFLICTS_SQL,
+    "normalize_locations": NORMALIZE_LOCATIONS_SQL,
+    "top_customers_by_amount": TOP_CUSTOMERS_BY_AMOUNT_SQL,
+    "hourly_activity_profile": HOURLY_ACTIVITY_PROFILE_SQL,
+    "rolling_30day_spend": ROLLING_30DAY_SPEND_SQL,
+    "dormant_customers": DORMANT_CUSTOMERS_SQL,
+    "transactions_with_customer": TRANSACTIONS_WITH_CUSTOMER_SQL,
+    "month_end_balances": MONTH_END_BALANCES_SQL,
+    "campaign_with_lookups": CAMPAIGN_WITH_LOOKUPS_SQL,
+    "campaign_conversion_by_month": CAMPAIGN_CONVERSION_BY_MONTH_SQL,
+    "campaign_conversion_by_segment": CAMPAIGN_CONVERSION_BY_SEGMENT_SQL,
+    "quarantine_bank_rows": QUARANTINE_BANK_ROWS_SQL,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES_SQL,
+    "customer_scd2_history": CUSTOMER_SCD2_HISTORY_SQL,
+    "scrub_audit_credentials": SCRUB_AUDIT_CREDENTIALS_SQL,
+})
