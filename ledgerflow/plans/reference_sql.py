@@ -465,3 +465,165 @@ STATEMENTS.update({
     "customer_scd2_history": CUSTOMER_SCD2_HISTORY_SQL,
     "scrub_audit_credentials": SCRUB_AUDIT_CREDENTIALS_SQL,
 })
+
+
+def decimal_sql(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)\\s*') THEN TRY_CAST(trim({x}) AS DECIMAL(18,2)) END)"
+
+
+def packed_time_sql(x: str) -> str:
+    n = f"({lenient_int_sql(x)})"
+    ok = f"({n} BETWEEN 0 AND 235959 AND {n} // 10000 < 24 AND ({n} // 100) % 100 < 60 AND {n} % 100 < 60)"
+    return (
+        f"(CASE WHEN {ok} THEN lpad(CAST({n} // 10000 AS VARCHAR), 2, '0') || ':' || "
+        f"lpad(CAST(({n} // 100) % 100 AS VARCHAR), 2, '0') || ':' || lpad(CAST({n} % 100 AS VARCHAR), 2, '0') END)"
+    )
+
+
+CLEAN_CUSTOMERS_DOCUMENTED_SQL = f"""
+SELECT customerid AS customer_id, {short_date_sql('customerdob', documented=True)} AS birth_date,
+       CASE WHEN custgender = 'M' THEN 'Male' WHEN custgender = 'F' THEN 'Female' ELSE 'Other' END AS gender,
+       custlocation AS location, {decimal_sql('custaccountbalance')} AS account_balance
+FROM bank_transaction_raw
+"""
+
+CLEAN_TRANSACTIONS_DOCUMENTED_SQL = f"""
+SELECT transactionid AS transaction_id, customerid AS customer_id,
+       {short_date_sql('transactiondate', documented=True)} AS transaction_date,
+       {packed_time_sql('transactiontime')} AS transaction_time,
+       {decimal_sql('transactionamount_inr')} AS transaction_amount
+FROM bank_transaction_raw
+"""
+
+CLEAN_CAMPAIGN_DOCUMENTED_SQL = CLEAN_CAMPAIGN_SQL.replace("replace(balance, '$', ' ')", "replace(balance, '$', '')")
+
+LOAD_CUSTOMERS_SQL = f"""
+SELECT *, TIMESTAMP '2025-01-01 00:00:00' AS created_at, TIMESTAMP '2025-01-01 00:00:00' AS updated_at
+FROM ({LOADED_CUSTOMERS_SQL})
+"""
+
+LOAD_TRANSACTIONS_SQL = f"""
+SELECT *, TIMESTAMP '2025-01-01 00:00:00' AS created_at, TIMESTAMP '2025-01-01 00:00:00' AS updated_at
+FROM ({LOADED_TRANSACTIONS_SQL})
+"""
+
+LOCATION_SPEND_RANKING_SQL = f"""
+WITH good AS (SELECT customer_id FROM ({LOADED_CUSTOMERS_SQL})),
+t AS (SELECT transactionid, customerid, custlocation, {round_amount_sql('transactionamount_inr')} AS amount,
+             row_number() OVER (PARTITION BY transactionid ORDER BY file_name DESC, line_no DESC) AS rn
+      FROM bank_transaction_raw WHERE transactionid IS NOT NULL),
+k AS (SELECT * FROM t WHERE rn = 1 AND (customerid IS NULL OR customerid IN (SELECT customer_id FROM good))
+        AND custlocation IS NOT NULL),
+g AS (SELECT {canonical_sql('custlocation')} AS location, count(*) AS transactions,
+             coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0.0) AS total_amount FROM k GROUP BY 1)
+SELECT location, transactions, total_amount, CAST(dense_rank() OVER (ORDER BY total_amount DESC) AS INTEGER) AS rank FROM g
+"""
+
+AGE_BAND_BALANCE_SUMMARY_SQL = f"""
+WITH c AS ({LOADED_CUSTOMERS_SQL}),
+a AS (SELECT *, 2025 - year(birth_date) - CASE WHEN strftime(birth_date, '%m%d') > '0101' THEN 1 ELSE 0 END AS age FROM c)
+SELECT CAST(10 * floor(age / 10) AS INTEGER) AS band_start, gender, count(*) AS customers,
+       avg(account_balance) FILTER (WHERE NOT isnan(account_balance)) AS avg_balance
+FROM a GROUP BY ALL
+"""
+
+RESUME_FAILED_LOADS_SQL = """
+WITH t(table_name) AS (VALUES ('customers'), ('transactions'), ('education_status'), ('marital_status'),
+                              ('marketing_campaign_deposit')),
+l AS (SELECT table_name, max(etl_date) FILTER (WHERE status = 'success') AS last_success,
+             max(etl_date) FILTER (WHERE status = 'failed') AS last_failure
+      FROM etl_log_history WHERE process = 'load' GROUP BY table_name),
+o AS (SELECT t.table_name, l.last_success, l.last_failure,
+             l.last_success IS NULL OR coalesce(l.last_failure >= l.last_success, false) AS own
+      FROM t LEFT JOIN l USING (table_name))
+SELECT table_name, last_success, last_failure,
+       own OR (table_name = 'transactions' AND (SELECT own FROM o WHERE table_name = 'customers'))
+           OR (table_name = 'marketing_campaign_deposit' AND (SELECT bool_or(own) FROM o
+               WHERE table_name IN ('education_status', 'marital_status'))) AS reload
+FROM o
+"""
+
+SOURCE_TARGET_RECONCILIATION_SQL = f"""
+WITH c AS ({LOADED_CUSTOMERS_SQL}),
+cbad AS (SELECT DISTINCT customerid FROM bank_transaction_raw WHERE customerid IS NOT NULL
+         AND customerid NOT IN (SELECT customer_id FROM c)),
+tx AS ({LOADED_TRANSACTIONS_SQL}),
+tbad AS (SELECT DISTINCT transactionid FROM bank_transaction_raw WHERE transactionid IS NOT NULL
+         AND transactionid NOT IN (SELECT transaction_id FROM tx)),
+camp AS (SELECT * FROM marketing_campaign_deposit m
+         WHERE (marital_id IS NULL OR marital_id IN (SELECT marital_id FROM marital_status))
+           AND (education_id IS NULL OR education_id IN (SELECT education_id FROM education_status))
+           AND NOT {over_limit_sql('job', 100)} AND NOT {over_limit_sql('contact', 50)}
+           AND NOT {over_limit_sql('month', 10)} AND NOT {over_limit_sql('poutcome', 50)}),
+r AS (
+  SELECT 'education_status' AS table_name, (SELECT count(*) FROM education_status) AS source_rows,
+         (SELECT count(*) FROM education_status) AS loaded_rows, 0 AS rejected_rows
+  UNION ALL SELECT 'marital_status', (SELECT count(*) FROM marital_status), (SELECT count(*) FROM marital_status), 0
+  UNION ALL SELECT 'marketing_campaign_deposit', (SELECT count(*) FROM marketing_campaign_deposit),
+         (SELECT count(*) FROM camp), (SELECT count(*) FROM marketing_campaign_deposit) - (SELECT count(*) FROM camp)
+  UNION ALL SELECT 'customers', (SELECT count(*) FROM bank_transaction_raw), (SELECT count(*) FROM c),
+         (SELECT count(*) FROM bank_transaction_raw WHERE customerid IS NULL OR customerid IN (SELECT customerid FROM cbad))
+  UNION ALL SELECT 'transactions', (SELECT count(*) FROM bank_transaction_raw), (SELECT count(*) FROM tx),
+         (SELECT count(*) FROM bank_transaction_raw WHERE transactionid IS NULL OR transactionid IN (SELECT transactionid FROM tbad)))
+SELECT table_name, source_rows, loaded_rows, rejected_rows, source_rows - loaded_rows - rejected_rows AS superseded_rows FROM r
+"""
+
+# Columns of each input table, in stored order, for the per-column profiles.
+TABLE_COLUMNS = {
+    "bank_transaction_raw": ["transactionid", "customerid", "customerdob", "custgender", "custlocation",
+                             "custaccountbalance", "transactiondate", "transactiontime",
+                             "transactionamount_inr", "file_name", "line_no"],
+    "marketing_campaign_deposit": ["loan_data_id", "age", "job", "marital_id", "education_id", "default",
+                                   "balance", "housing", "loan", "contact", "day", "month", "duration",
+                                   "campaign", "pdays", "previous", "poutcome", "subscribed_deposit",
+                                   "created_at", "updated_at"],
+    "education_status": ["education_id", "value", "created_at", "updated_at"],
+    "marital_status": ["marital_id", "value", "created_at", "updated_at"],
+    "dwh_customers": ["customer_id", "birth_date", "gender", "location", "account_balance", "created_at",
+                      "updated_at"],
+    "etl_log_history": ["log_id", "step", "process", "status", "source", "table_name", "etl_date", "error_msg"],
+}
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count,
+       count(*) FILTER (WHERE "{c}" IS NULL) AS null_count,
+       CASE WHEN count(*) > 0 THEN round(100.0 * count(*) FILTER (WHERE "{c}" IS NULL) / count(*), 2) END AS null_pct
+FROM {t}"""
+    for t, cols in TABLE_COLUMNS.items()
+    for c in cols
+)
+
+_INVALID = {
+    "transactionid": "false",
+    "customerid": "false",
+    "customerdob": f"{short_date_sql('customerdob')} IS NULL",
+    "custgender": f"{gender_sql('custgender')} NOT IN ('Male', 'Female', 'Other')",
+    "custlocation": over_limit_sql("custlocation", 255),
+    "custaccountbalance": f"coalesce(isnan({round_amount_sql('custaccountbalance')}), true)",
+    "transactiondate": f"{short_date_sql('transactiondate')} IS NULL",
+    "transactiontime": f"({epoch_time_sql('transactiontime')}) IS NULL",
+    "transactionamount_inr": f"coalesce(isnan({round_amount_sql('transactionamount_inr')}), true)",
+}
+
+DATA_QUALITY_SCORECARD_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS null_rows,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND {cond}) AS invalid_rows,
+       CASE WHEN count(*) > 0 THEN round(100.0 * (count(*) - count(*) FILTER (WHERE {c} IS NULL)
+            - count(*) FILTER (WHERE {c} IS NOT NULL AND {cond})) / count(*), 2) END AS valid_pct
+FROM bank_transaction_raw"""
+    for c, cond in _INVALID.items()
+)
+
+STATEMENTS.update({
+    "clean_customers_documented": CLEAN_CUSTOMERS_DOCUMENTED_SQL,
+    "clean_transactions_documented": CLEAN_TRANSACTIONS_DOCUMENTED_SQL,
+    "clean_campaign_documented": CLEAN_CAMPAIGN_DOCUMENTED_SQL,
+    "load_customers": LOAD_CUSTOMERS_SQL,
+    "load_transactions": LOAD_TRANSACTIONS_SQL,
+    "location_spend_ranking": LOCATION_SPEND_RANKING_SQL,
+    "age_band_balance_summary": AGE_BAND_BALANCE_SUMMARY_SQL,
+    "resume_failed_loads": RESUME_FAILED_LOADS_SQL,
+    "source_target_reconciliation": SOURCE_TARGET_RECONCILIATION_SQL,
+    "null_profile": NULL_PROFILE_SQL,
+    "data_quality_scorecard": DATA_QUALITY_SCORECARD_SQL,
+})
