@@ -61,10 +61,13 @@ def customer_candidates(feed: DataFrame) -> DataFrame:
     """Latest line per customer with its rejection reasons, plus NULL-id lines.
 
     Columns: the customer columns, ``file_name``, ``line_no``, ``reasons``.
+    The latest raw line is chosen first and only that line is cleaned: the
+    rules are per-row functions of the line, so the result is the same, and
+    the regular-expression work shrinks from every line to one per customer.
     """
-    lines = M.clean_customers(feed, keep=T.LINE_KEY)
-    values = ["file_name", "line_no", "birth_date", "gender", "location", "account_balance"]
-    latest = latest_per_key(lines.where(F.col("customer_id").isNotNull()), "customer_id", values=values)
+    raw_cols = ["file_name", "line_no", "customerdob", "custgender", "custlocation", "custaccountbalance"]
+    keyed_raw = feed.where(F.col("customerid").isNotNull())
+    latest = M.clean_customers(latest_per_key(keyed_raw, "customerid", values=raw_cols), keep=T.LINE_KEY)
     gender = F.col("gender")
     flags = {
         "bad_gender": gender.isNotNull() & ~gender.isin(*GENDER_DOMAIN),
@@ -72,7 +75,7 @@ def customer_candidates(feed: DataFrame) -> DataFrame:
         "long_location": text_over_limit("location", CUSTOMERS.text_limits["location"]),
     }
     keyed = latest.withColumn("reasons", reasons_array(flags))
-    missing = lines.where(F.col("customer_id").isNull()).withColumn(
+    missing = M.clean_customers(feed.where(F.col("customerid").isNull()), keep=T.LINE_KEY).withColumn(
         "reasons", F.array(F.lit("missing_customer_id"))
     )
     return keyed.unionByName(missing.select(*keyed.columns))
@@ -84,10 +87,10 @@ def accepted_customer_ids(feed: DataFrame) -> DataFrame:
     from ledgerflow.functions.cleanse import recode_gender
 
     lines = feed.where(F.col("customerid").isNotNull()).select(
-        F.col("customerid").alias("customer_id"), *T.LINE_KEY,
-        recode_gender("custgender").alias("gender"), F.col("custlocation").alias("location"),
+        F.col("customerid").alias("customer_id"), *T.LINE_KEY, "custgender", F.col("custlocation").alias("location"),
     )
-    latest = latest_per_key(lines, "customer_id", values=["gender", "location"])
+    latest = latest_per_key(lines, "customer_id", values=["custgender", "location"])
+    latest = latest.withColumn("gender", recode_gender("custgender"))
     gender = F.col("gender")
     ok = (
         (gender.isNull() | gender.isin(*GENDER_DOMAIN))
@@ -101,18 +104,21 @@ def transaction_candidates(feed: DataFrame, customers: DataFrame, extra: tuple[s
     """Latest line per transaction id with its reasons, plus NULL-id lines.
 
     ``customers`` is the customers table written from the same input; a
-    non-NULL customer id it lacks rejects the transaction.
+    non-NULL customer id it lacks rejects the transaction. As for customers,
+    the latest raw line per id is chosen before it is cleaned.
     """
-    lines = M.clean_transactions(feed, keep=(*T.LINE_KEY, *extra))
-    values = ["file_name", "line_no", "customer_id", "transaction_date", "transaction_time", "transaction_amount", *extra]
-    latest = latest_per_key(lines.where(F.col("transaction_id").isNotNull()), "transaction_id", values=values)
+    raw_cols = ["file_name", "line_no", "customerid", "transactiondate", "transactiontime",
+                "transactionamount_inr", *extra]
+    keyed_raw = feed.where(F.col("transactionid").isNotNull())
+    keep = (*T.LINE_KEY, *extra)
+    latest = M.clean_transactions(latest_per_key(keyed_raw, "transactionid", values=raw_cols), keep=keep)
     known = customers.select(F.col("customer_id").alias("_cid"), F.lit(True).alias("_known"))
     # One row per customer on the right, so the left join never repeats a
     # transaction; adaptive execution splits a hot customer's partition.
     checked = latest.join(known, latest["customer_id"] == known["_cid"], "left")
     flags = {"unknown_customer": F.col("customer_id").isNotNull() & F.col("_known").isNull()}
     keyed = checked.withColumn("reasons", reasons_array(flags)).drop("_cid", "_known")
-    missing = lines.where(F.col("transaction_id").isNull()).withColumn(
+    missing = M.clean_transactions(feed.where(F.col("transactionid").isNull()), keep=keep).withColumn(
         "reasons", F.array(F.lit("missing_transaction_id"))
     )
     return keyed.unionByName(missing.select(*keyed.columns))
