@@ -16,13 +16,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole-part integer text: optional sign, digits, optional fraction that is cut.
-LENIENT_INT_PATTERN = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
-# A bare fraction such as ".5" or "-." reads as zero.
-LENIENT_ZERO_PATTERN = r"^\s*[+-]?\.\d*\s*$"
+# Lenient integer text, without its surrounding white space: a signed whole
+# part with an optional fraction that is cut ("12.7" is 12), or a bare
+# fraction ("-.5" is 0). Digits before the point make it an integer.
+NUMERIC_CORE_PATTERN = r"^\s*([+-]?\d*(?:\.\d*)?)\s*$"
 # day/month/year with one or two digit day and month and a 1-4 digit year;
-# anything after the year must start with a non-digit.
-SHORT_DATE_PATTERN = r"^\s*(\d{1,2})/(\d{1,2})/(\d{1,4})(\D.*)?$"
+# anything after the year must start with a non-digit. "d/M/y" is captured
+# as one group and split.
+SHORT_DATE_CORE_PATTERN = r"^\s*(\d{1,2}/\d{1,2}/\d{1,4})(?:\D.*)?$"
 # A signed decimal or exponent number, or the NaN / Infinity words in any case.
 FLOAT_TEXT_PATTERN = (
     r"^\s*[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:nan|inf|infinity))\s*$"
@@ -55,13 +56,16 @@ def lenient_int(c: Column | str) -> Column:
     """Read text as a 32-bit integer the way a non-ANSI cast does.
 
     The fraction is cut (never rounded), a bare fraction is 0, and junk or a
-    value outside the 32-bit range is NULL.
+    value outside the 32-bit range is NULL. One pattern match extracts the
+    trimmed numeric text; the rest is cheap string arithmetic on it.
     """
     c = _col(c)
-    whole = F.regexp_extract(c, LENIENT_INT_PATTERN, 1)
+    core = F.regexp_extract(c, NUMERIC_CORE_PATTERN, 1)
+    whole = F.substring_index(core, ".", 1)
+    digits = F.translate(whole, "+-", "")
     return (
-        F.when(c.rlike(LENIENT_INT_PATTERN), whole.try_cast("int"))
-        .when(c.rlike(LENIENT_ZERO_PATTERN), F.lit(0))
+        F.when(F.length(digits) > 0, whole.try_cast("int"))
+        .when(core.contains("."), F.lit(0))
         .otherwise(F.lit(None).cast("int"))
     )
 
@@ -102,23 +106,16 @@ def short_date_parts(c: Column | str, pivot: int = DEFAULT_CENTURY_PIVOT):
 
     A year of exactly two digits is placed in a fixed century window: below
     ``pivot`` means 20yy, otherwise 19yy. Other year lengths are literal.
+    One pattern match captures ``d/M/y``; splitting it is cheap.
     """
-    c = _col(c)
-    matched = c.rlike(SHORT_DATE_PATTERN)
-    day = F.regexp_extract(c, SHORT_DATE_PATTERN, 1)
-    month = F.regexp_extract(c, SHORT_DATE_PATTERN, 2)
-    year_text = F.regexp_extract(c, SHORT_DATE_PATTERN, 3)
-    year = year_text.cast("int")
+    parts = F.split(F.regexp_extract(_col(c), SHORT_DATE_CORE_PATTERN, 1), "/")
+    day, month, year_text = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
+    year = year_text.try_cast("int")
     year = F.when(
         F.length(year_text) == 2,
         F.when(year < pivot, year + 2000).otherwise(year + 1900),
     ).otherwise(year)
-    null_int = F.lit(None).cast("int")
-    return (
-        F.when(matched, year).otherwise(null_int),
-        F.when(matched, month.cast("int")).otherwise(null_int),
-        F.when(matched, day.cast("int")).otherwise(null_int),
-    )
+    return year, month.try_cast("int"), day.try_cast("int")
 
 
 def parse_short_date_raw(c: Column | str, pivot: int = DEFAULT_CENTURY_PIVOT) -> Column:
@@ -161,12 +158,9 @@ def epoch_time_of_day(c: Column | str) -> Column:
     Pure arithmetic, so no session time zone is involved: 143207 gives
     ``15:46:47`` and -1 gives ``23:59:59``.
     """
-    n = lenient_int(c)
-    secs = F.pmod(n, F.lit(SECONDS_PER_DAY))
-    out = _hms(
-        F.floor(secs / 3600), F.floor(F.pmod(secs, F.lit(3600)) / 60), F.pmod(secs, F.lit(60))
-    )
-    return F.when(n.isNotNull(), out)
+    secs = F.pmod(lenient_int(c), F.lit(SECONDS_PER_DAY))
+    out = _hms(F.floor(secs / 3600), F.floor(F.pmod(secs, F.lit(3600)) / 60), F.pmod(secs, F.lit(60)))
+    return F.when(secs.isNotNull(), out)
 
 
 def packed_time_of_day(c: Column | str) -> Column:
