@@ -135,3 +135,15 @@ def reasons_array(flags: dict[str, Column]) -> Column:
     """Sorted array of the reason codes whose flag is true (empty if none)."""
     codes = [F.when(flag, F.lit(code)) for code, flag in sorted(flags.items())]
     return F.array_compact(F.array(*codes))
+
+
+def rows_with_reasons(df: DataFrame, keep: Sequence[Column], flags: dict[str, Column]) -> DataFrame:
+    """``keep`` columns plus ``reasons`` for rows failing at least one flag.
+
+    The reasons are computed in one projection and wrapped in a one-element
+    ``inline``, so the filter on them stays above the projection: the rule
+    expressions run once per row, after any repartition of the input,
+    instead of once in a pushed-down filter and again in the projection.
+    """
+    row = F.struct(*keep, reasons_array(flags).alias("reasons"))
+    return df.select(F.inline(F.array(row))).where(F.size("reasons") > 0)

@@ -74,7 +74,7 @@ def scd2_versions(lines: DataFrame) -> DataFrame:
 
 def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type-2 history of each customer's gender and canonical town."""
-    feed = T.bank_feed(spark, folder)
+    feed = T.bank_feed(spark, folder, spread=True)
     lines = feed.select(
         F.col("customerid").alias("customer_id"),
         R.parse_short_date("transactiondate").alias("date"),

@@ -237,7 +237,7 @@ def transactions_with_customer(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_end_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's balance at month end, from their last line that month."""
-    feed = T.bank_feed(spark, folder)
+    feed = T.bank_feed(spark, folder, spread=True)
     lines = feed.select(
         F.col("customerid").alias("customer_id"),
         R.parse_short_date("transactiondate").alias("_date"),

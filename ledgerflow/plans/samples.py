@@ -26,7 +26,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers per transaction date."""
-    feed = T.bank_feed(spark, folder)
+    feed = T.bank_feed(spark, folder, spread=True)
     rows = feed.select(
         R.parse_short_date("transactiondate").alias("transaction_date"), "customerid"
     ).where(F.col("transaction_date").isNotNull() & F.col("customerid").isNotNull())

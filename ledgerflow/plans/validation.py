@@ -184,19 +184,16 @@ def quarantine_reasons(feed: DataFrame) -> DataFrame:
         "bad_gender": gender.isNotNull() & ~gender.isin(*R.GENDER_DOMAIN),
         "long_location": R.text_over_limit("custlocation", CUSTOMERS.text_limits["location"]),
     }
-    out = feed.select(
-        "file_name", "line_no", F.col("transactionid").alias("transaction_id"),
-        C.reasons_array(flags).alias("reasons"),
-    )
+    keep = [F.col("file_name"), F.col("line_no"), F.col("transactionid").alias("transaction_id")]
     # Copies of a line are equal, so their reasons are too: filter first and
     # fold copies afterwards, shuffling only the failing lines.
-    return distinct_lines(out.where(F.size("reasons") > 0))
+    return distinct_lines(C.rows_with_reasons(feed, keep, flags))
 
 
 def quarantine_bank_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine table of failing feed lines and return its rows."""
     out = run_dir(spark, "quarantine_bank_rows")
-    quarantine_reasons(T.bank_feed(spark, folder)).write.parquet(out)
+    quarantine_reasons(T.bank_feed(spark, folder, spread=True)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -231,7 +228,7 @@ def transaction_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Customers whose lines disagree on birth date, gender or town."""
-    rows = M.clean_customers(T.bank_feed(spark, folder)).where(F.col("customer_id").isNotNull())
+    rows = M.clean_customers(T.bank_feed(spark, folder, spread=True)).where(F.col("customer_id").isNotNull())
     counts = rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("birth_date").alias("birth_dates"),
@@ -258,7 +255,7 @@ def late_arriving_lines(feed: DataFrame, max_days: int = 3) -> DataFrame:
 
 def late_arriving_transactions(spark: SparkSession, folder: str, max_days: int = 3) -> DataFrame:
     """Lines that arrived more than ``max_days`` days after their date."""
-    return late_arriving_lines(T.bank_feed(spark, folder), max_days)
+    return late_arriving_lines(T.bank_feed(spark, folder, spread=True), max_days)
 
 
 # ---------------------------------------------------------------- profiles
@@ -314,7 +311,7 @@ def null_profile_report(spark: SparkSession, folder: str, report_root: str | Non
 
 def data_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw feed column: NULLs, unreadable values and the valid percent."""
-    feed = T.bank_feed(spark, folder)
+    feed = T.bank_feed(spark, folder, spread=True)
 
     def bad_number(raw: str):
         v = R.round_amount(raw)

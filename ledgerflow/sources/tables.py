@@ -16,9 +16,6 @@ MARITAL = "marital_status"
 DWH_CUSTOMERS = "dwh_customers"
 AUDIT_HISTORY = "etl_log_history"
 
-# Tables whose rows carry per-row text cleansing worth spreading over cores.
-SPREAD_TABLES = ("bank_transaction_raw",)
-
 # The six inputs of the banking warehouse, in profile order.
 INPUT_TABLES = (BANK_FEED, CAMPAIGN, EDUCATION, MARITAL, DWH_CUSTOMERS, AUDIT_HISTORY)
 
@@ -42,23 +39,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Lazily read one input table from ``folder``.
 
-    A file with fewer splits (row groups) than the cluster has cores would
-    run the CPU-heavy cleansing on a few cores only; such a scan is spread
-    round-robin over all cores. Large tables have many splits and are left
-    as scanned, so no shuffle is added where the scan is already parallel.
+    ``spread``: for jobs that run CPU-heavy cleansing on every row before
+    their first shuffle. A file with fewer splits (row groups) than the
+    cluster has cores would run that work on a few cores only, so such a
+    scan is spread round-robin over all cores. Large tables have many splits
+    and are left as scanned, and jobs that aggregate first never spread, so
+    no shuffle is added where it does not pay.
     """
     df = spark.read.parquet(table_path(folder, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores and name in SPREAD_TABLES:
-        df = df.repartition(cores)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
     return df
 
 
-def bank_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, BANK_FEED)
+def bank_feed(spark: SparkSession, folder: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, folder, BANK_FEED, spread)
 
 
 def campaign(spark: SparkSession, folder: str) -> DataFrame:
