@@ -100,8 +100,9 @@ def _score(position: Column, n: Column) -> Column:
 def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 per customer.
 
-    Each score comes from the customer's position in one total order; the
-    positions are computed by a distributed sort, never a one-task window.
+    Each score comes from the customer's position in one total order. The
+    positions come from a distributed sort; only when a count proves there
+    are at most ``SMALL_RANKING`` customers does one ordered window do it.
     """
     shared_dir(spark)
     summary = spend_summary(_transactions(spark, folder)).where(F.col("last_date").isNotNull())
@@ -112,9 +113,14 @@ def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAU
         F.col("total_amount").alias("monetary"),
     )
     cid = F.col("customer_id").asc()
-    r = with_dense_index(base.select("customer_id", "recency_days"), "_p", [F.col("recency_days").desc(), cid])
-    f = with_dense_index(base.select("customer_id", "frequency"), "_p", [F.col("frequency").asc(), cid])
-    m = with_dense_index(base.select("customer_id", "monetary"), "_p", [F.col("monetary").asc(), cid])
+    small = SMALL_RANKING
+
+    def positions(col: str, order: Column) -> DataFrame:
+        return with_dense_index(base.select("customer_id", col), "_p", [order, cid], small_rows=small)
+
+    r = positions("recency_days", F.col("recency_days").desc())
+    f = positions("frequency", F.col("frequency").asc())
+    m = positions("monetary", F.col("monetary").asc())
     # Computed once and cut from its lineage: three orderings read it.
     base = base.checkpoint(eager=True)
     n = F.lit(base.count())

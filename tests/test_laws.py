@@ -112,3 +112,11 @@ def test_segments_cover_every_scored_customer(spark, folder):
     summary = reports.spend_summary(loaded_transactions(T.bank_feed(spark, folder))).where(F.col("last_date").isNotNull())
     assert seg.count() == summary.count()
     assert seg.select("segment").distinct().count() > 1
+
+
+def test_rankings_agree_on_both_paths(spark, folder, monkeypatch):
+    windowed = sorted(map(tuple, reports.customer_rfm_scores(spark, folder).collect()))
+    ranked = sorted(map(tuple, reports.location_spend_ranking(spark, folder).collect()))
+    monkeypatch.setattr(reports, "SMALL_RANKING", 0)
+    assert sorted(map(tuple, reports.customer_rfm_scores(spark, folder).collect())) == windowed
+    assert sorted(map(tuple, reports.location_spend_ranking(spark, folder).collect())) == ranked
