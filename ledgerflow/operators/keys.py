@@ -5,8 +5,8 @@ are numbered inside their partition (the low bits of
 ``monotonically_increasing_id``) and each partition adds the row count of the
 partitions before it. Only the per-partition counts, one row per partition,
 travel through a broadcast join, so nothing grows with the data except the
-number of partitions. The numbered input is checkpointed first, so the
-counting pass and the numbering pass see exactly the same partitions.
+number of partitions. The numbered input is written once first, so the
+counting pass and the numbering pass see exactly the same numbers.
 """
 
 from __future__ import annotations
@@ -17,15 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ledgerflow.session import shared_dir
+from ledgerflow.session import materialize
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in 33 low bits
 
 
 def _stable(df: DataFrame) -> DataFrame:
-    """Cut the lineage so later passes read the same rows in the same places."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Fix the rows (and generated values) so later passes see the same ones."""
+    return materialize(df, "stable")
 
 
 def with_dense_index(
@@ -72,6 +71,6 @@ def with_uuid(df: DataFrame, name: str) -> DataFrame:
     """Add a random version-4 UUID per row, materialised once.
 
     ``uuid()`` draws new values on every evaluation, so the result is
-    checkpointed: reading it again gives the same ids.
+    written once: reading it again gives the same ids.
     """
     return _stable(df.withColumn(name, F.expr("uuid()")))

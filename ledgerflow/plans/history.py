@@ -4,12 +4,12 @@ Both jobs avoid one window or group holding a hot customer's lines:
 
 * SCD2 finds change points inside buckets of (customer, day, drop file),
   compares each bucket's first row with the previous bucket's last row over
-  a per-customer window of buckets (one row per bucket, not per line), and
-  numbers only the change points.
+  a per-customer window of bucket heads (one row per bucket, not per line),
+  and numbers only the change points.
 * Identity clusters link each customer to a shared "group" node per
   (birth date, town) and per (birth date, balance) instead of emitting all
   pairs inside a group, and find connected components by iterative minimum
-  label propagation, checkpointing each round to keep the lineage short.
+  label propagation, writing each round's labels to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from ledgerflow.functions import cleanse as R
 from ledgerflow.functions.text import canonical_location
 from ledgerflow.operators.checks import broadcast_if_small
 from ledgerflow.plans.validation import loaded_customers
-from ledgerflow.session import shared_dir
+from ledgerflow.session import materialize
 from ledgerflow.sources import tables as T
 
 # Safety bound on label-propagation rounds; components of this feed settle in
@@ -37,28 +37,31 @@ def scd2_versions(lines: DataFrame) -> DataFrame:
     """Versions of (gender, location) per customer from dated lines.
 
     ``lines``: customer_id, date, file_name, line_no, gender, location.
+    One window pass over buckets of (customer, date, file) marks changes
+    inside a bucket and gives each bucket's first and last pair; a second
+    window over one row per bucket compares a bucket with the one before.
     """
-    bucket = ["customer_id", "date", "file_name"]
-    in_bucket = Window.partitionBy(*bucket).orderBy("line_no")
-    marked = lines.withColumn("_pg", F.lag("gender").over(in_bucket)).withColumn(
-        "_pl", F.lag("location").over(in_bucket)
-    ).withColumn("_first", F.row_number().over(in_bucket) == 1)
-    inner = marked.where(~F.col("_first") & _changed(F.col("gender"), F.col("location"), F.col("_pg"), F.col("_pl")))
-    # First and last (gender, location) of each bucket, one row per bucket.
-    ends = lines.groupBy(*bucket).agg(
-        F.min(F.struct("line_no", "gender", "location")).alias("_a"),
-        F.max(F.struct("line_no", "gender", "location")).alias("_z"),
+    bucket = Window.partitionBy("customer_id", "date", "file_name").orderBy("line_no")
+    whole = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pair = F.struct("gender", "location")
+    marked = lines.select(
+        "customer_id", "date", "file_name", "line_no", "gender", "location",
+        F.lag(pair).over(bucket).alias("_prev"),
+        F.last(pair).over(whole).alias("_last"),
+    )
+    heads = marked.where(F.col("_prev").isNull())  # first line of each bucket
+    inner = marked.where(
+        F.col("_prev").isNotNull()
+        & _changed(F.col("gender"), F.col("location"), F.col("_prev.gender"), F.col("_prev.location"))
     )
     per_cust = Window.partitionBy("customer_id").orderBy("date", "file_name")
-    ends = ends.withColumn("_prev", F.lag("_z").over(per_cust))
-    starts = ends.where(
-        F.col("_prev").isNull()
-        | _changed(F.col("_a.gender"), F.col("_a.location"), F.col("_prev.gender"), F.col("_prev.location"))
-    ).select(
-        "customer_id", "date", "file_name", F.col("_a.line_no").alias("line_no"),
-        F.col("_a.gender").alias("gender"), F.col("_a.location").alias("location"),
+    heads = heads.withColumn("_before", F.lag("_last").over(per_cust))
+    starts = heads.where(
+        F.col("_before").isNull()
+        | _changed(F.col("gender"), F.col("location"), F.col("_before.gender"), F.col("_before.location"))
     )
-    points = starts.unionByName(inner.select("customer_id", "date", "file_name", "line_no", "gender", "location"))
+    cols = ["customer_id", "date", "file_name", "line_no", "gender", "location"]
+    points = starts.select(*cols).unionByName(inner.select(*cols))
     # Change points are few per customer; this window runs over them only.
     order = Window.partitionBy("customer_id").orderBy("date", "file_name", "line_no")
     return points.select(
@@ -97,16 +100,18 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     round takes per group the minimum label of its members and per node the
     minimum over its groups, until no label changes.
     """
-    spark = memberships.sparkSession
-    shared_dir(spark)
-    edges = memberships.select("node", "group").distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    edges = materialize(memberships.select("node", "group").distinct(), "cc_edges")
+    labels = materialize(edges.select("node").distinct().withColumn("label", F.col("node")), "cc_labels")
     for _ in range(MAX_ROUNDS):
         group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("gl"))
         node_min = edges.join(group_min, "group").groupBy("node").agg(F.min("gl").alias("nl"))
-        updated = labels.join(node_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("_ch")
-        ).checkpoint()
+        updated = materialize(
+            labels.join(node_min, "node", "left").select(
+                "node", F.least("label", F.coalesce("nl", "label")).alias("label"),
+                (F.col("nl") < F.col("label")).alias("_ch"),
+            ),
+            "cc_labels",
+        )
         if updated.where(F.col("_ch")).limit(1).count() == 0:
             return updated.drop("_ch").withColumnRenamed("label", "component")
         labels = updated.drop("_ch")

@@ -19,7 +19,7 @@ from ledgerflow.functions import cleanse as R
 from ledgerflow.functions.text import canonical_location
 from ledgerflow.operators.keys import with_dense_index
 from ledgerflow.plans.validation import loaded_customers, loaded_transactions
-from ledgerflow.session import shared_dir
+from ledgerflow.session import materialize
 from ledgerflow.sources import tables as T
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -104,7 +104,6 @@ def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAU
     positions come from a distributed sort; only when a count proves there
     are at most ``SMALL_RANKING`` customers does one ordered window do it.
     """
-    shared_dir(spark)
     summary = spend_summary(_transactions(spark, folder)).where(F.col("last_date").isNotNull())
     base = summary.select(
         "customer_id",
@@ -112,6 +111,8 @@ def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAU
         F.col("transactions").alias("frequency"),
         F.col("total_amount").alias("monetary"),
     )
+    # Computed once and cut from its lineage: three orderings read it.
+    base = materialize(base, "rfm_base")
     cid = F.col("customer_id").asc()
     small = SMALL_RANKING
 
@@ -121,8 +122,6 @@ def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAU
     r = positions("recency_days", F.col("recency_days").desc())
     f = positions("frequency", F.col("frequency").asc())
     m = positions("monetary", F.col("monetary").asc())
-    # Computed once and cut from its lineage: three orderings read it.
-    base = base.checkpoint(eager=True)
     n = F.lit(base.count())
     out = (
         base.join(r.select("customer_id", F.col("_p").alias("_pr")), "customer_id")
