@@ -26,7 +26,6 @@ from ledgerflow.plans.warehouse import (
     customer_candidates,
     quarantined,
     run_load,
-    transaction_candidates,
 )
 from ledgerflow.session import run_dir
 from ledgerflow.sources import tables as T

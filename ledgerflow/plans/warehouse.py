@@ -27,8 +27,6 @@ from ledgerflow.operators.checks import broadcast_if_small, key_violations, reas
 from ledgerflow.operators.conform import (
     CONTRACTS,
     CUSTOMERS,
-    EDUCATION_STATUS,
-    MARITAL_STATUS,
     MARKETING_CAMPAIGN,
     TRANSACTIONS,
     WAREHOUSE_TABLES,

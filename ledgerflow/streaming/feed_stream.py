@@ -31,7 +31,7 @@ from ledgerflow.operators import mapping as M
 from ledgerflow.operators.conform import CUSTOMERS, ETL_LOG, TRANSACTIONS, conform
 from ledgerflow.operators.dedup import latest_per_key
 from ledgerflow.plans.maintenance import merge_by_key
-from ledgerflow.plans.warehouse import accepted, customer_candidates
+from ledgerflow.plans.warehouse import accepted
 from ledgerflow.sources.csv_feed import CSV_OPTIONS, feed_schema, normalize_feed
 from ledgerflow.sources.tables import FEED_TEXT_COLUMNS, LINE_KEY
 from ledgerflow.sources.warehouse import Warehouse
