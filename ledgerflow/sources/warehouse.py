@@ -10,8 +10,13 @@ time is assumed.
 Layout under ``root``::
 
     tables/<table>/<version id>/part-*.parquet   data of one version
-    _manifests/version=<n>/part-*.json           table -> version path
+    tables/<table>/<version id>/_bucket=<b>/     one bucket of a bucketed table
+    _manifests/version=<n>/part-*.json           (table, part) -> folder
     etl_log/part-*.parquet                       append-only audit table
+
+A table is the union of its parts. Full refreshes publish one part; tables
+merged incrementally are split into hash buckets of their key, so a merge
+rewrites only the buckets its input touches.
 """
 
 from __future__ import annotations
@@ -26,8 +31,10 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ledgerflow.operators.conform import CONTRACTS
 
 _MANIFEST_SCHEMA = StructType(
-    [StructField("table_name", StringType()), StructField("path", StringType())]
+    [StructField("table_name", StringType()), StructField("part", StringType()), StructField("path", StringType())]
 )
+# Part name of a table stored as one version folder.
+WHOLE = "all"
 
 
 class Warehouse:
@@ -37,7 +44,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         # Manifest entries as last read or written by this (single) writer.
-        self._cache: list[tuple[int, str, str]] | None = None
+        self._cache: list[tuple[int, str, str, str]] | None = None
 
     @property
     def manifest_root(self) -> str:
@@ -53,7 +60,7 @@ class Warehouse:
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
-    def _manifests(self) -> list[tuple[int, str, str]]:
+    def _manifests(self) -> list[tuple[int, str, str, str]]:
         if self._cache is not None:
             return self._cache
         self._cache = self._read_manifests()
@@ -63,7 +70,7 @@ class Warehouse:
         """Forget cached manifests, e.g. after another writer published."""
         self._cache = None
 
-    def _read_manifests(self) -> list[tuple[int, str, str]]:
+    def _read_manifests(self) -> list[tuple[int, str, str, str]]:
         if not self._exists(self.manifest_root):
             return []
         try:
@@ -76,29 +83,43 @@ class Warehouse:
             )
         except AnalysisException:
             return []
-        return [(r["version"], r["table_name"], r["path"]) for r in rows]
+        return [(r["version"], r["table_name"], r["part"], r["path"]) for r in rows]
 
     def version(self) -> int:
         """Number of the newest published manifest (0 before the first)."""
-        return max((v for v, _, _ in self._manifests()), default=0)
+        return max((e[0] for e in self._manifests()), default=0)
+
+    def parts(self, table: str) -> dict[str, str]:
+        """Part name -> folder of each published part of ``table``."""
+        entries = self._manifests()
+        if not entries:
+            return {}
+        latest = max(e[0] for e in entries)
+        return {part: p for v, t, part, p in entries if v == latest and t == table and p}
 
     def current(self) -> dict[str, str]:
-        """Table name -> folder of its published version."""
+        """Table name -> folder of its published version (single-part tables)."""
         entries = self._manifests()
         if not entries:
             return {}
-        latest = max(v for v, _, _ in entries)
-        return {t: p for v, t, p in entries if v == latest and p}
+        latest = max(e[0] for e in entries)
+        return {t: p for v, t, part, p in entries if v == latest and p and part == WHOLE}
 
     def exists(self, table: str) -> bool:
-        return table in self.current()
+        return bool(self.parts(table))
 
-    def read(self, table: str) -> DataFrame:
-        """The published rows of ``table`` (empty, typed, if never loaded)."""
-        path = self.current().get(table)
-        if path is None:
-            return self.spark.createDataFrame([], CONTRACTS[table].schema)
-        return self.spark.read.parquet(path)
+    def read(self, table: str, parts: list[str] | None = None) -> DataFrame:
+        """The published rows of ``table`` (empty, typed, if never loaded).
+
+        ``parts`` restricts the read to those parts (for bucketed tables).
+        """
+        found = self.parts(table)
+        paths = [found[p] for p in (parts if parts is not None else sorted(found)) if p in found]
+        if not paths:
+            if table in CONTRACTS:
+                return self.spark.createDataFrame([], CONTRACTS[table].schema)
+            raise KeyError(f"{table} has no published rows")
+        return self.spark.read.parquet(*paths)
 
     def stage(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as a new, unpublished version of ``table``."""
@@ -109,23 +130,59 @@ class Warehouse:
     def read_staged(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
-    def publish(self, staged: dict[str, str | None]) -> int:
-        """Make the staged versions current, all together.
+    def publish(
+        self,
+        staged: dict[str, str | None] | None = None,
+        parts: dict[str, dict[str, str | None]] | None = None,
+    ) -> int:
+        """Make staged versions current, all together, in one manifest.
 
-        A value of None empties the table (it is published with no rows).
-        Returns the new manifest number.
+        ``staged`` replaces whole tables (None empties one). ``parts``
+        replaces only the named parts of bucketed or appended tables (None
+        removes a part). Returns the new manifest number.
         """
-        tables = {**self.current(), **{t: p for t, p in staged.items() if p is not None}}
-        for table, path in staged.items():
+        latest = self.version()
+        tables: dict[str, dict[str, str]] = {}
+        for v, t, part, p in self._manifests():
+            if v == latest and p:
+                tables.setdefault(t, {})[part] = p
+        for table, path in (staged or {}).items():
             if path is None:
-                tables[table] = self.stage(table, self.read(table).limit(0))
-        version = self.version() + 1
-        rows = [(t, p) for t, p in sorted(tables.items())]
+                path = self.stage(table, self.read(table).limit(0))
+            tables[table] = {WHOLE: path}
+        for table, changes in (parts or {}).items():
+            current = tables.setdefault(table, {})
+            current.pop(WHOLE, None)
+            for part, path in changes.items():
+                if path is None:
+                    current.pop(part, None)
+                else:
+                    current[part] = path
+        version = latest + 1
+        rows = [(t, part, p) for t, ps in sorted(tables.items()) for part, p in sorted(ps.items())]
         manifest = self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
         manifest.write.mode("errorifexists").json(f"{self.manifest_root}/version={version}")
-        self._cache = [*self._manifests(), *[(version, t, p) for t, p in rows]]
+        self._cache = [*self._manifests(), *[(version, t, part, p) for t, part, p in rows]]
         return version
 
+    def stage_bucketed(self, table: str, df: DataFrame, bucket_col: str) -> dict[str, str]:
+        """Write ``df`` split by ``bucket_col``; return bucket -> folder.
+
+        Only buckets holding rows get a folder; the bucket column itself is
+        not stored in the files.
+        """
+        path = f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(bucket_col).parquet(path)
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        out = {}
+        for st in fs.listStatus(hpath):
+            name = st.getPath().getName()
+            if st.isDirectory() and name.startswith(f"{bucket_col}="):
+                out[name.split("=", 1)[1]] = f"{path}/{name}"
+        return out
+
     def append_audit(self, events: DataFrame) -> None:
         """Append audit rows to the ``etl_log`` table."""
         events.write.mode("append").parquet(self.audit_path)

@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import cleanse as R
@@ -37,6 +37,8 @@ from ledgerflow.sources.tables import FEED_TEXT_COLUMNS, LINE_KEY
 from ledgerflow.sources.warehouse import Warehouse
 
 TXN_LINES = "_stream_transaction_lines"
+# Hash buckets of the merged tables' keys; a batch rewrites only its own.
+STATE_BUCKETS = 64
 CUSTOMER_LINES = "_stream_customer_lines"
 BatchHook = Callable[[int, str], None]
 
@@ -69,34 +71,56 @@ def _now() -> dt.datetime:
 # ------------------------------------------------------------ transactions
 
 
+def key_bucket(key: str, buckets: int = STATE_BUCKETS) -> Column:
+    """Hash bucket of a key column, the unit an incremental merge rewrites."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("string")
+
+
 def merge_transaction_batch(wh: Warehouse, batch: DataFrame, batch_id: int, hook: BatchHook | None = None) -> None:
-    """Merge one micro-batch of raw feed lines into the transactions table."""
+    """Merge one micro-batch of raw feed lines into the transactions table.
+
+    Only the hash buckets of the batch's transaction ids are read and
+    rewritten, in the line state and in the table; NULL-id lines are
+    appended to the quarantine as a new part, minus lines already there.
+    """
     lines = M.clean_transactions(batch, keep=LINE_KEY)
     null_ids = lines.where(F.col("transaction_id").isNull()).select(
         F.lit("transactions").alias("table_name"), F.lit(None).cast("string").alias("key_value"),
         "file_name", "line_no", F.array(F.lit("missing_transaction_id")).alias("reasons"),
-    )
-    keyed = lines.where(F.col("transaction_id").isNotNull())
-    if wh.exists(TXN_LINES):
-        keyed = wh.read(TXN_LINES).unionByName(keyed)
-    state = latest_per_key(keyed, "transaction_id", values=["file_name", "line_no", *M.TRANSACTION_COLUMNS[1:]])
-    state_path = wh.stage(TXN_LINES, state)
-    quarantine = null_ids
-    if wh.exists("quarantine_transactions"):
-        quarantine = wh.read("quarantine_transactions").unionByName(null_ids)
-    quarantine_path = wh.stage("quarantine_transactions", quarantine.dropDuplicates(list(LINE_KEY)))
+    ).dropDuplicates(list(LINE_KEY))
+    keyed = lines.where(F.col("transaction_id").isNotNull()).withColumn("_bucket", key_bucket("transaction_id"))
+    # The set of touched buckets is bounded by the bucket count.
+    touched = sorted(r[0] for r in keyed.select("_bucket").distinct().collect())
+    parts: dict[str, dict[str, str | None]] = {}
+    if touched:
+        earlier = [b for b in touched if b in wh.parts(TXN_LINES)]
+        if earlier:
+            old = wh.read(TXN_LINES, earlier).withColumn("_bucket", key_bucket("transaction_id"))
+            keyed = old.unionByName(keyed)
+        values = ["file_name", "line_no", *M.TRANSACTION_COLUMNS[1:]]
+        state = latest_per_key(keyed, ["_bucket", "transaction_id"], values=values)
+        state_parts = wh.stage_bucketed(TXN_LINES, state, "_bucket")
+        rows = wh.spark.read.parquet(*state_parts.values())
+        current = [b for b in touched if b in wh.parts("transactions")]
+        cur = wh.read("transactions", current) if current else wh.spark.createDataFrame([], TRANSACTIONS.schema)
+        values = [c for c in M.TRANSACTION_COLUMNS if c != "transaction_id"]
+        merged = merge_by_key(cur, rows.select(*M.TRANSACTION_COLUMNS), "transaction_id", values, _now())
+        merged = conform(merged, TRANSACTIONS, _now()).withColumn("_bucket", key_bucket("transaction_id"))
+        parts[TXN_LINES] = dict(state_parts)
+        parts["transactions"] = dict(wh.stage_bucketed("transactions", merged, "_bucket"))
+    # A replayed batch replaces its own part, so lines it wrote before are
+    # not counted as seen; lines from other batches are.
+    part = f"batch-{batch_id}"
+    others = [p for p in wh.parts("quarantine_transactions") if p != part]
+    if others:
+        seen = wh.read("quarantine_transactions", others).select(*LINE_KEY)
+        null_ids = null_ids.join(seen, list(LINE_KEY), "left_anti")
+    null_path = wh.stage("quarantine_transactions", null_ids)
+    if not wh.spark.read.parquet(null_path).isEmpty():
+        parts["quarantine_transactions"] = {part: null_path}
     if hook:
         hook(batch_id, "staged")
-    rows = wh.read_staged(state_path).select(*M.TRANSACTION_COLUMNS)
-    values = [c for c in M.TRANSACTION_COLUMNS if c != "transaction_id"]
-    merged = merge_by_key(wh.read("transactions"), rows, "transaction_id", values, _now())
-    wh.publish(
-        {
-            TXN_LINES: state_path,
-            "quarantine_transactions": quarantine_path,
-            "transactions": wh.stage("transactions", conform(merged, TRANSACTIONS, _now())),
-        }
-    )
+    wh.publish(parts=parts)
 
 
 def ingest_transactions(
