@@ -40,6 +40,7 @@ TXN_LINES = "_stream_transaction_lines"
 # Hash buckets of the merged tables' keys; a batch rewrites only its own.
 STATE_BUCKETS = 64
 CUSTOMER_LINES = "_stream_customer_lines"
+CUSTOMERS_BASE = "_stream_customers_base"
 BatchHook = Callable[[int, str], None]
 
 
@@ -143,37 +144,42 @@ def ingest_transactions(
 # --------------------------------------------------------------- customers
 
 
-def merge_customer_batch(wh: Warehouse, batch: DataFrame, base: DataFrame) -> None:
-    """Fold a batch into the latest line per customer; re-merge into ``base``.
+def merge_customer_batch(wh: Warehouse, batch: DataFrame) -> None:
+    """Fold a batch into the latest line per customer; re-merge its buckets.
 
-    The target is recomputed from the original table and the current latest
-    lines, so a customer rejected by a later line is never left half-merged.
+    Only the hash buckets of the batch's customer ids are touched. For each,
+    the target is recomputed from the original table's bucket and the
+    current latest lines, so a customer rejected by a later line is never
+    left half-merged.
     """
     lines = M.clean_customers(batch, keep=LINE_KEY).where(F.col("customer_id").isNotNull())
-    if wh.exists(CUSTOMER_LINES):
-        lines = wh.read(CUSTOMER_LINES).unionByName(lines)
-    state = latest_per_key(lines, "customer_id", values=["file_name", "line_no", *M.CUSTOMER_COLUMNS[1:]])
-    state_path = wh.stage(CUSTOMER_LINES, state)
-    state = wh.read_staged(state_path)
-    # customer_candidates over the latest lines gives the same rows and reasons
-    # as over all lines, since only the latest line per customer survives.
-    raw = state.select(
-        F.col("customer_id").alias("customerid"), "file_name", "line_no",
-        "birth_date", "gender", "location", "account_balance",
-    )
-    incoming = accepted(_candidates_from_clean(raw)).select(*M.CUSTOMER_COLUMNS)
+    lines = lines.withColumn("_bucket", key_bucket("customer_id"))
+    touched = sorted(r[0] for r in lines.select("_bucket").distinct().collect())
+    if not touched:
+        return
+    earlier = [b for b in touched if b in wh.parts(CUSTOMER_LINES)]
+    if earlier:
+        lines = wh.read(CUSTOMER_LINES, earlier).withColumn("_bucket", key_bucket("customer_id")).unionByName(lines)
+    values = ["file_name", "line_no", *M.CUSTOMER_COLUMNS[1:]]
+    state_parts = wh.stage_bucketed(CUSTOMER_LINES, latest_per_key(lines, ["_bucket", "customer_id"], values=values), "_bucket")
+    state = wh.spark.read.parquet(*state_parts.values())
+    # Rules over the latest lines give the same rows and reasons as over all
+    # lines, since only the latest line per customer survives.
+    incoming = accepted(_candidates_from_clean(state)).select(*M.CUSTOMER_COLUMNS)
+    base_parts = [b for b in touched if b in wh.parts(CUSTOMERS_BASE)]
+    base = wh.read(CUSTOMERS_BASE, base_parts) if base_parts else wh.spark.createDataFrame([], CUSTOMERS.schema)
     values = [c for c in M.CUSTOMER_COLUMNS if c != "customer_id"]
     merged = merge_by_key(base, incoming, "customer_id", values, _now())
-    wh.publish({CUSTOMER_LINES: state_path, "customers": wh.stage("customers", conform(merged, CUSTOMERS, _now()))})
+    merged = conform(merged, CUSTOMERS, _now()).withColumn("_bucket", key_bucket("customer_id"))
+    wh.publish(parts={CUSTOMER_LINES: dict(state_parts), "customers": dict(wh.stage_bucketed("customers", merged, "_bucket"))})
 
 
-def _candidates_from_clean(raw: DataFrame) -> DataFrame:
+def _candidates_from_clean(state: DataFrame) -> DataFrame:
     from ledgerflow.functions.cleanse import GENDER_DOMAIN, text_over_limit
     from ledgerflow.operators.checks import reasons_array
 
     g = F.col("gender")
-    df = raw.withColumnRenamed("customerid", "customer_id")
-    return df.withColumn(
+    return state.withColumn(
         "reasons",
         reasons_array(
             {
@@ -193,11 +199,17 @@ def upsert_customers(
     checkpoint: str,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep ``warehouse``'s customers current from the drop-file stream."""
-    base_path = warehouse.stage("_customers_base", base)
-    base_df = warehouse.read_staged(base_path)
+    """Keep ``warehouse``'s customers current from the drop-file stream.
+
+    ``base`` is the customers table before the stream; it is stored split
+    into the same buckets as the target, which starts equal to it.
+    """
+    bucketed = base.withColumn("_bucket", key_bucket("customer_id"))
+    base_parts = warehouse.stage_bucketed(CUSTOMERS_BASE, bucketed, "_bucket")
+    target_parts = warehouse.stage_bucketed("customers", bucketed, "_bucket")
+    warehouse.publish(parts={CUSTOMERS_BASE: base_parts, "customers": target_parts})
     stream = read_drop_stream(spark, drop_dir, files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: merge_customer_batch(warehouse, df, base_df))
+    writer = stream.writeStream.foreachBatch(lambda df, bid: merge_customer_batch(warehouse, df))
     _run(writer, checkpoint)
     return warehouse.read("customers")
 
