@@ -1,10 +1,10 @@
 """De-duplication operators built on aggregation, not on windows.
 
 "Keep the latest row per key" is written as ``max(struct(order..., value...))``
-grouped by the key. That is a hash aggregate with a map-side partial step, so
-a hot key (one customer may hold a large share of all lines) collapses to one
-row per map task before the shuffle instead of landing whole in one sorted
-window partition.
+grouped by the key. That is an aggregate with a map-side partial step (Spark
+runs it sort-based, as struct buffers require), so a hot key (one customer
+may hold a large share of all lines) collapses to one row per map task
+before the shuffle instead of landing whole in one window partition.
 """
 
 from __future__ import annotations
