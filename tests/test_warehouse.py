@@ -113,3 +113,26 @@ def test_subscription_model_ranks_held_out_contacts(spark, data_dir):
     probs = [r["probability"] for r in scored.collect()]
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
     assert held_out_auc(out, spark) >= 0.75
+
+
+def test_incremental_files_equal_a_full_load(spark, small):
+    cols = ["transaction_id", "customer_id", "transaction_date", "transaction_time", "transaction_amount"]
+    t1, t2 = dt.datetime(2024, 7, 1), dt.datetime(2025, 1, 1)
+    merged = MT.upsert_transactions(spark, small, cutoff="20240630", time1=t1, time2=t2)
+    full, _ = run_load(spark, small, ["customers"], load_time=LOAD_TIME)
+    assert rows_of(merged, cols) == rows_of(full.read("transactions"), cols)
+    stamps = {(r["created_at"], r["updated_at"]) for r in merged.collect()}
+    assert stamps <= {(t1, t1), (t1, t2), (t2, t2)}
+
+
+def test_customer_upsert_keeps_untouched_rows(spark, small):
+    from ledgerflow.sources import tables as T
+
+    merged = MT.upsert_customers(spark, small)
+    before = {r["customer_id"]: r for r in T.dwh_customers(spark, small).collect()}
+    after = {r["customer_id"]: r for r in merged.collect()}
+    assert set(before) <= set(after)
+    fed = {r[0] for r in T.bank_feed(spark, small).select("customerid").distinct().collect()}
+    for cid, row in before.items():
+        if cid not in fed:
+            assert after[cid] == row
