@@ -7,8 +7,8 @@
   associative and idempotent rule, so a batch replayed after a crash changes
   nothing and the final table does not depend on how files were batched.
   NULL-id lines go to a quarantine table, de-duplicated by line.
-* ``daily_totals``: event-time daily totals with a 7-day watermark; lines
-  older than the watermark are dropped by Spark's stateful aggregation.
+* ``daily_totals``: event-time daily totals with a 7-day watermark taken
+  from the files processed before each file; late lines are dropped.
 * ``upsert_customers``: keeps the customers table current from the stream.
 * ``failure_alerts``: one-day windows of failed loads per table from the
   audit log read as a stream.
@@ -20,6 +20,7 @@ where the checkpoint says without losing or doubling a line.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 from collections.abc import Callable
 
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import cleanse as R
 from ledgerflow.operators import mapping as M
 from ledgerflow.operators.conform import CUSTOMERS, ETL_LOG, TRANSACTIONS, conform
-from ledgerflow.operators.dedup import latest_per_key
+from ledgerflow.operators.dedup import distinct_lines, latest_per_key
 from ledgerflow.plans.maintenance import merge_by_key
 from ledgerflow.plans.warehouse import accepted
 from ledgerflow.sources.csv_feed import CSV_OPTIONS, feed_schema, normalize_feed
@@ -57,8 +58,30 @@ def read_drop_stream(spark: SparkSession, drop_dir: str, files_per_trigger: int
     return normalize_feed(reader.csv(drop_dir)).select(*FEED_TEXT_COLUMNS, "file_name", "line_no")
 
 
-def _run(query_writer, checkpoint: str):
-    q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+@contextlib.contextmanager
+def _state_partitions(spark: SparkSession, n: int):
+    """Start a stateful query with ``n`` state partitions.
+
+    A stateful stream fixes its partition count in the checkpoint at its
+    first start, from the session's shuffle setting; a small keyed state
+    (one row per day or per table and day) needs few. The setting is
+    restored right after the query starts.
+    """
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def _run(query_writer, checkpoint: str, spark: SparkSession | None = None, state_partitions: int | None = None):
+    writer = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    if spark is not None and state_partitions:
+        with _state_partitions(spark, state_partitions):
+            q = writer.start()
+    else:
+        q = writer.start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -216,39 +239,70 @@ def upsert_customers(
 
 # ------------------------------------------------------------ daily totals
 
-# Watermark delay: a line dated strictly more than 7 days before the latest
-# date of earlier files is late. Spark drops rows at or below the watermark,
-# so the delay is 7 days plus the smallest step above it.
-LATE_AFTER = "7 days 1 millisecond"
-
-
-def daily_totals(
-    spark: SparkSession, drop_dir: str, out_dir: str, checkpoint: str, files_per_trigger: int = 1
-) -> DataFrame:
-    """Running daily line counts and amounts with a 7-day watermark."""
-    stream = read_drop_stream(spark, drop_dir, files_per_trigger)
-    events = stream.select(
-        *LINE_KEY,
-        R.parse_short_date("transactiondate").cast("timestamp").alias("event_time"),
-        R.round_amount("transactionamount_inr").alias("amount"),
-    ).where(F.col("event_time").isNotNull())
-    deduped = events.withWatermark("event_time", LATE_AFTER).dropDuplicates([*LINE_KEY, "event_time"])
+# A line dated more than this many days before the latest date of the files
+# processed before its own file is late and dropped.
+LATE_AFTER_DAYS = 7
+# State partitions of the stateful streams: their keys are days and tables.
+STATE_PARTITIONS = 4
+DAILY_PARTIALS = "_daily_partials"
+BATCH_MAX_DATES = "_batch_max_dates"
+
+
+def merge_daily_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Add one batch's on-time lines to the daily totals.
+
+    The batch's watermark is the latest event date of all earlier batches
+    minus ``LATE_AFTER_DAYS``: exactly the files before this one when each
+    batch holds one file. Spark's built-in watermark filters late rows
+    against the watermark of the batch before the previous one, a step
+    later than this rule, so the rule is applied here. Per-batch partial
+    sums and the batch's latest date are published together as parts named
+    after the batch, so a replayed batch replaces its own parts.
+    """
+    spark = batch.sparkSession
+    part = f"batch-{batch_id:012d}"
+    events = distinct_lines(
+        batch.select(
+            *LINE_KEY,
+            R.parse_short_date("transactiondate").alias("transaction_date"),
+            R.round_amount("transactionamount_inr").alias("amount"),
+        ).where(F.col("transaction_date").isNotNull())
+    )
+    earlier = [p for p in wh.parts(BATCH_MAX_DATES) if p < part]
+    watermark = None
+    if earlier:
+        latest = wh.read(BATCH_MAX_DATES, earlier).agg(F.max("max_date")).first()[0]
+        if latest is not None:
+            watermark = latest - dt.timedelta(days=LATE_AFTER_DAYS)
+    kept = events if watermark is None else events.where(F.col("transaction_date") >= F.lit(watermark))
     amount = F.col("amount")
-    totals = deduped.groupBy("event_time").agg(
+    partial = kept.groupBy("transaction_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum(F.when(~F.isnan(amount), amount)), F.lit(0.0)).alias("total_amount"),
     )
+    stats = events.agg(F.max("transaction_date").alias("max_date"))
+    wh.publish(
+        parts={
+            DAILY_PARTIALS: {part: wh.stage(DAILY_PARTIALS, partial)},
+            BATCH_MAX_DATES: {part: wh.stage(BATCH_MAX_DATES, stats)},
+        }
+    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(out_dir)
-
-    _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint)
-    updates = spark.read.parquet(out_dir)
-    last = updates.groupBy("event_time").agg(F.max(F.struct("batch_id", "lines", "total_amount")).alias("_u"))
-    return last.select(
-        F.col("event_time").cast("date").alias("transaction_date"),
-        F.col("_u.lines").alias("lines"),
-        F.col("_u.total_amount").alias("total_amount"),
+
+def daily_totals(
+    spark: SparkSession, drop_dir: str, warehouse: Warehouse, checkpoint: str, files_per_trigger: int = 1
+) -> DataFrame:
+    """Daily line counts and amounts, dropping lines more than 7 days late.
+
+    Files are processed one per micro-batch in arrival order; progress is
+    checkpointed by the stream and the per-batch state by the warehouse.
+    """
+    stream = read_drop_stream(spark, drop_dir, files_per_trigger)
+    _run(stream.writeStream.foreachBatch(lambda df, bid: merge_daily_batch(warehouse, df, bid)), checkpoint)
+    if not warehouse.exists(DAILY_PARTIALS):
+        return spark.createDataFrame([], "transaction_date date, lines bigint, total_amount double")
+    return warehouse.read(DAILY_PARTIALS).groupBy("transaction_date").agg(
+        F.sum("lines").alias("lines"), F.sum("total_amount").alias("total_amount")
     )
 
 
@@ -280,7 +334,7 @@ def failure_alerts(
             F.lit(batch_id).alias("batch_id"),
         ).write.mode("append").parquet(out_dir)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, spark, STATE_PARTITIONS)
     try:
         alerts = spark.read.parquet(out_dir)
     except Exception:
