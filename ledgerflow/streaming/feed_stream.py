@@ -248,7 +248,7 @@ DAILY_PARTIALS = "_daily_partials"
 BATCH_MAX_DATES = "_batch_max_dates"
 
 
-def merge_daily_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def merge_daily_batch(wh: Warehouse, batch: DataFrame, batch_id: int, known: dict) -> None:
     """Add one batch's on-time lines to the daily totals.
 
     The batch's watermark is the latest event date of all earlier batches
@@ -257,7 +257,9 @@ def merge_daily_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     against the watermark of the batch before the previous one, a step
     later than this rule, so the rule is applied here. Per-batch partial
     sums and the batch's latest date are published together as parts named
-    after the batch, so a replayed batch replaces its own parts.
+    after the batch, so a replayed batch replaces its own parts. ``known``
+    holds each published batch's latest date (one value per batch), so the
+    watermark needs no read of earlier parts.
     """
     spark = batch.sparkSession
     part = f"batch-{batch_id:012d}"
@@ -268,25 +270,23 @@ def merge_daily_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
             R.round_amount("transactionamount_inr").alias("amount"),
         ).where(F.col("transaction_date").isNotNull())
     )
-    earlier = [p for p in wh.parts(BATCH_MAX_DATES) if p < part]
-    watermark = None
-    if earlier:
-        latest = wh.read(BATCH_MAX_DATES, earlier).agg(F.max("max_date")).first()[0]
-        if latest is not None:
-            watermark = latest - dt.timedelta(days=LATE_AFTER_DAYS)
+    earlier = [d for p, d in known.items() if p < part and d is not None]
+    watermark = max(earlier) - dt.timedelta(days=LATE_AFTER_DAYS) if earlier else None
     kept = events if watermark is None else events.where(F.col("transaction_date") >= F.lit(watermark))
     amount = F.col("amount")
     partial = kept.groupBy("transaction_date").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum(F.when(~F.isnan(amount), amount)), F.lit(0.0)).alias("total_amount"),
     )
-    stats = events.agg(F.max("transaction_date").alias("max_date"))
+    latest_here = events.agg(F.max("transaction_date")).first()[0]
+    stats = spark.createDataFrame([(latest_here,)], "max_date date")
     wh.publish(
         parts={
             DAILY_PARTIALS: {part: wh.stage(DAILY_PARTIALS, partial)},
             BATCH_MAX_DATES: {part: wh.stage(BATCH_MAX_DATES, stats)},
         }
     )
+    known[part] = latest_here
 
 
 def daily_totals(
@@ -297,8 +297,14 @@ def daily_totals(
     Files are processed one per micro-batch in arrival order; progress is
     checkpointed by the stream and the per-batch state by the warehouse.
     """
+    # Latest date per published batch, read once (after a restart) and then
+    # kept up to date by each batch.
+    known = {}
+    if warehouse.exists(BATCH_MAX_DATES):
+        for p, path in warehouse.parts(BATCH_MAX_DATES).items():
+            known[p] = spark.read.parquet(path).first()[0]
     stream = read_drop_stream(spark, drop_dir, files_per_trigger)
-    _run(stream.writeStream.foreachBatch(lambda df, bid: merge_daily_batch(warehouse, df, bid)), checkpoint)
+    _run(stream.writeStream.foreachBatch(lambda df, bid: merge_daily_batch(warehouse, df, bid, known)), checkpoint)
     if not warehouse.exists(DAILY_PARTIALS):
         return spark.createDataFrame([], "transaction_date date, lines bigint, total_amount double")
     return warehouse.read(DAILY_PARTIALS).groupBy("transaction_date").agg(
