@@ -8,9 +8,9 @@ coordinate with the probability of their Jaccard similarity.
 
 Bands of a few coordinates are bucket keys. Documents of a bucket are first
 compared with one centre only, which joins nearly all copies of one text
-without listing their pairs. Pairs of a bucket that are still in different
-groups are then compared one by one, so no link that a bucket shows is lost.
-Only links confirmed on the full shingle sets count.
+without listing their pairs. Buckets that still hold several groups are then
+searched whole for links between these, in tiles of bounded size, so no link
+that a bucket shows is lost. Only links confirmed on the full sets count.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,8 @@ from ledgerflow.session import materialize
 
 # 32 bands of 4 coordinates miss a pair at similarity 0.75 about 5 times in a million.
 BANDS, ROWS = 32, 4
+# Shingles compared in one task at most; twice as many between two tiles of a bucket.
+TILE = 2_000_000
 
 
 def sketch(values: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
@@ -83,6 +86,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
 
+def _across(rows: pa.Table, percent: int) -> pa.Table:
+    """Pairs of groups (g, h) that a link between two of their documents joins."""
+    groups = rows["g"].to_numpy()
+    sets = rows["set"].combine_chunks()
+    ends = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
+    values, sizes = sets.flatten().to_numpy(), np.diff(ends)
+    order = np.argsort(values, kind="stable")
+    ordered, owners = values[order], np.repeat(np.arange(len(groups)), sizes)[order]
+    found = set()
+    for i, group in enumerate(groups):
+        own = values[ends[i] : ends[i + 1]]
+        low = np.searchsorted(ordered, own)
+        lengths = np.searchsorted(ordered, own, "right") - low
+        holders = owners[np.arange(lengths.sum()) + np.repeat(low - np.cumsum(lengths) + lengths, lengths)]
+        both = np.bincount(holders, minlength=len(groups))
+        near = 100 * both >= percent * (sizes[i] + sizes - both)
+        found.update((group, other) for other in np.unique(groups[near]) if other > group)
+    g, h = zip(*found) if found else ((), ())
+    return pa.table({"g": pa.array(g, pa.int64()), "h": pa.array(h, pa.int64())})
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Group documents whose sets of 5-word shingles are similar.
 
@@ -114,19 +138,20 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     sets = materialize(docs.join(searched, "doc_id", "left_semi").mapInPandas(_sets, "doc long, set array<long>"), "sets")
     links = materialize(_confirmed(stars, sets, percent), "near-links")
 
-    # What the centres did not join: compare across groups inside each bucket.
+    # What the centres did not join: compare across groups inside each larger bucket.
     groups = connected_components(links, "a", "b").select(F.col("node").alias("doc"), F.col("component").alias("g"))
-    grouped = materialize(
-        buckets.join(groups, "doc", "left").select("key", "doc", "n", F.coalesce("g", "doc").alias("g")), "grouped"
-    )
-    split = grouped.groupBy("key").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high").select("key")
-    left = grouped.join(split, "key")
-    right = left.select("key", F.col("doc").alias("b"), F.col("n").alias("m"), F.col("g").alias("h"))
-    rest = left.join(right, "key").where((F.col("g") < F.col("h")) & similar_size(F.col("n"), F.col("m")))
-    rest = rest.select(F.col("doc").alias("a"), "b").distinct().join(stars, ["a", "b"], "left_anti")
-    links = links.unionByName(_confirmed(rest, sets, percent))
-
-    near = connected_components(links, "a", "b").select(F.col("node").alias("class"), "component")
+    groups = materialize(searched.select(F.col("doc_id").alias("doc")).join(groups, "doc", "left").select("doc", F.coalesce("g", "doc").alias("g")), "near-groups")
+    grouped = materialize(buckets.select("key", "doc", "n").join(groups, "doc"), "grouped")
+    split = grouped.groupBy("key").agg(
+        F.min("g").alias("low"), F.max("g").alias("high"), F.count("*").alias("size"),
+        F.ceil(F.sum("n") / TILE).cast("int").alias("parts"),
+    ).where("low < high AND size > 2")
+    own = F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int")
+    tiles = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda t: F.struct(F.least(t, own).alias("a"), F.greatest(t, own).alias("b")))
+    tiled = grouped.join(split.select("key", "parts"), "key").select("key", "doc", "g", F.explode(tiles).alias("tile")).join(sets, "doc")
+    across = tiled.groupBy("key", "tile").applyInArrow(lambda t: _across(t, percent), "g long, h long")
+    joined = connected_components(across.distinct(), "g", "h").select(F.col("node").alias("g"), "component")
+    near = groups.join(joined, "g", "left").select(F.col("doc").alias("class"), F.coalesce("component", "g").alias("component"))
     found = classes.join(near, "class", "left").select("digest", F.coalesce("component", "class").alias("component_id"))
     alone = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return (
