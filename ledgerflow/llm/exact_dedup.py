@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 from ledgerflow.llm import corpus
 from ledgerflow.session import materialize, run_dir
 
-_STATE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Keeps state on disk. Many small stores would each reserve megabytes of files in
+# advance, and whole snapshots would be uploaded with every batch, but for the last two.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def digest(text: Column) -> Column:
@@ -40,13 +45,15 @@ def track_digests(spark: SparkSession, records: str, state: str, updates: str) -
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{updates}/batch={number}")
 
-    before = spark.conf.get(_STATE)
-    spark.conf.set(_STATE, _ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         stream = entries.writeStream.outputMode("update").option("checkpointLocation", state)
         stream.foreachBatch(write).trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(_STATE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     latest = spark.read.schema("digest string, keep struct<doc_id: long, row: long>, group_size long").parquet(f"{updates}/*")
     return latest.groupBy("digest").agg(F.max("keep").alias("keep"), F.max("group_size").alias("group_size"))
 
