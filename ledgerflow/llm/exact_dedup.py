@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from ledgerflow.llm import corpus
 from ledgerflow.session import materialize, run_dir
 
-# Keeps state on disk. Many small stores would each reserve megabytes of files in
-# advance, and whole snapshots would be uploaded with every batch, but for the last two.
+# Keeps state on disk. Many small stores would each reserve megabytes of files in advance.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
