@@ -13,6 +13,7 @@ compared in square tiles, each a task of its own.
 
 from __future__ import annotations
 
+from functools import cache
 from math import comb
 
 import numpy as np
@@ -31,8 +32,8 @@ MISSED = 1e-9  # Share of near pairs that the collision count may miss.
 # Half a window, in standard deviations of a pair's distance on a line, and the
 # share of pairs at the threshold that it catches there.
 WINDOW, CAUGHT = 1.5, 0.8664
-# Width of the strip that both sides of a cut get, in the same unit: six deviations
-# to either side hold all but 2 pairs in a thousand million.
+# Width of the strip that both sides of a cut get, in the same unit: all but 2 pairs
+# in a thousand million are closer than that on a line.
 STRIP = 6.0
 
 
@@ -46,6 +47,7 @@ def least_count(lines: int = LINES, caught: float = CAUGHT, missed: float = MISS
     return lines
 
 
+@cache
 def _lines(seed: int, size: int, dimensions: int) -> np.ndarray:
     """Random directions of unit length as columns, the same in every task."""
     lines = np.random.default_rng(seed).standard_normal((dimensions, size))
@@ -88,7 +90,7 @@ def _prepared(vectors: DataFrame) -> DataFrame:
     def prepare(column: pd.Series) -> pd.DataFrame:
         rows = []
         for vector in column:
-            v = np.array([np.nan if x is None else x for x in ([] if vector is None else vector)], float)
+            v = np.asarray([] if vector is None else vector, float)
             length = np.linalg.norm(v / np.abs(v).max()) * np.abs(v).max() if len(v) and np.isfinite(v).all() and v.any() else 0
             rows.append((v / length, v / length @ _lines(2, CUTS, len(v))) if length else (None, None))
         return pd.DataFrame(rows, columns=["unit", "places"])
@@ -112,7 +114,7 @@ def _cells(rows: DataFrame, least: float) -> DataFrame:
             break
         small = rows.join(large, "cell", "left_anti")
         done = small if done is None else done.unionByName(small)
-        sides = F.filter(F.array(F.lit(0), F.lit(1)), lambda s: F.when(s == 0, place <= F.col("q")[1] + F.col("strip")).otherwise(place >= F.col("q")[1] - F.col("strip")))
+        sides = F.filter(F.array(F.lit(0), F.lit(1)), lambda s: F.when(s == 0, place <= F.col("q")[1] + F.col("strip") / 2).otherwise(place >= F.col("q")[1] - F.col("strip") / 2))
         halves = rows.join(large, "cell").withColumn("side", F.explode(sides))
         step = F.struct(F.lit(cut).alias("cut"), F.col("q")[1].alias("at"), F.col("side"))
         rows = materialize(
