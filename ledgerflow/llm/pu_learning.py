@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.session import materialize
+
 #: Judged documents and unlabelled documents that a fit reads, at most each.
 SAMPLE = 20_000
 
@@ -47,16 +49,18 @@ class Sample:
         return np.repeat(np.arange(len(self.label)), np.diff(self.starts))
 
 
-def gather(docs: DataFrame, labels: DataFrame, target: str, encode: Encoder, most: int = SAMPLE) -> Sample:
+def gather(docs: DataFrame, labels: DataFrame, target: str, encode: Encoder, most: int = SAMPLE) -> DataFrame:
     """Encode up to ``most`` judged and ``most`` unlabelled documents outside the held-out fifth.
 
     Both are the rows of lowest hashed id, so the choice doesn't depend on the
     order of rows. A document judged twice counts as positive if one says so.
+    Returns doc_id, label (-1 where there is none), plain (1: unlabelled text) and
+    the active columns, written once.
     """
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [encode(t).astype(np.int32).tobytes() for t in batch.pop("text")]
+            found = [encode(t).astype(np.int32) for t in batch.pop("text")]
             yield batch.assign(columns=found)
 
     chosen = lambda ids: ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
@@ -68,12 +72,15 @@ def gather(docs: DataFrame, labels: DataFrame, target: str, encode: Encoder, mos
     )
     # At most 2 * most small rows, so a broadcast keeps the texts where they are.
     texts = docs.select("doc_id", "text").join(F.broadcast(wanted), "doc_id")
-    rows = texts.mapInPandas(encoded, "doc_id long, label int, plain int, columns binary")
-    rows = sorted(rows.collect())
-    columns = [np.frombuffer(r["columns"], np.int32) for r in rows]
+    return materialize(texts.mapInPandas(encoded, "doc_id long, label int, plain int, columns array<int>"), f"{target}-sample")
+
+
+def collect(encoded: DataFrame) -> Sample:
+    """Bring an encoded sample with few columns per text to the trainer."""
+    rows = sorted(encoded.select("doc_id", "label", "plain", "columns").collect())
     return Sample(
-        np.concatenate([[0], np.cumsum([len(c) for c in columns])]).astype(np.int64),
-        np.concatenate([np.zeros(0, np.int32), *columns]),
+        np.cumsum([0, *(len(r["columns"]) for r in rows)]),
+        np.array([c for r in rows for c in r["columns"]], np.int32),
         np.array([r["label"] for r in rows], np.int64),
         np.array([r["plain"] for r in rows], bool),
     )

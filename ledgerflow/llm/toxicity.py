@@ -29,13 +29,16 @@ def word_columns(text: str | None) -> np.ndarray:
     return np.unique(hashed([*words, *stems]) % np.uint64(SIZE)).astype(np.int64)
 
 
-def _telling(sample: pu_learning.Sample, least: float = 4.0, times: int = 4) -> np.ndarray:
+def telling_columns(encoded: DataFrame, least: float = 4.0, times: int = 4) -> list[int]:
     """Columns in ``times`` positives or more that they hold more often than unlabelled texts, by ``least`` standard errors."""
-    positive, plain, rows = sample.label == 1, sample.unlabelled, sample.rows
-    hits = np.bincount(sample.columns, positive[rows], SIZE)
-    p = (hits + 0.5) / (positive.sum() + 1)
-    q = (np.bincount(sample.columns, plain[rows], SIZE) + 0.5) / (plain.sum() + 1)
-    return (hits >= times) & ((p - q) / np.sqrt(q * (1 - q) / max(positive.sum(), 1)) >= least)
+    positive, plain = (F.col("label") == 1).cast("long"), F.col("plain").cast("long")
+    texts = encoded.agg(F.sum(positive), F.sum(plain)).first()
+    n_positive, n_plain = (n or 0 for n in texts)
+    held = encoded.select(positive.alias("p"), plain.alias("q"), F.explode("columns").alias("column"))
+    held = held.groupBy("column").agg(F.sum("p").alias("p"), F.sum("q").alias("q")).where(F.col("p") >= times)
+    p, q = (F.col("p") + 0.5) / (n_positive + 1), (F.col("q") + 0.5) / (n_plain + 1)
+    error = F.sqrt(q * (1 - q) / max(n_positive, 1))
+    return sorted(r["column"] for r in held.where(p - q >= least * error).select("column").collect())
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = pu_learning.SAMPLE) -> Callable[[Column], Column]:
@@ -43,14 +46,11 @@ def train(docs: DataFrame, labels: DataFrame, most: int = pu_learning.SAMPLE) ->
 
     Without judged toxic documents every text scores 0.5 or the judged share.
     """
-    sample = pu_learning.gather(docs, labels, "toxic", word_columns, most)
-    telling = _telling(sample)
-    keep = telling[sample.columns]
-    counts = np.bincount(sample.rows[keep], minlength=len(sample.label))
-    sample.starts = np.concatenate([[0], np.cumsum(counts)])
-    sample.columns = sample.columns[keep]
-    weights, bias = pu_learning.fit(sample, SIZE)
-    weights, bias = pu_learning.calibrate(sample, weights * telling, bias)
+    encoded = pu_learning.gather(docs, labels, "toxic", word_columns, most)
+    telling = telling_columns(encoded)
+    few = F.array_intersect("columns", F.lit(telling)) if telling else F.array().cast("array<int>")
+    sample = pu_learning.collect(encoded.withColumn("columns", few))
+    weights, bias = pu_learning.calibrate(sample, *pu_learning.fit(sample, SIZE))
     return pu_learning.scorer(word_columns, weights, bias)
 
 
