@@ -8,8 +8,7 @@ Both jobs avoid one window or group holding a hot customer's lines:
   and numbers only the change points.
 * Identity clusters link each customer to a shared "group" node per
   (birth date, town) and per (birth date, balance) instead of emitting all
-  pairs inside a group, and find connected components by iterative minimum
-  label propagation, writing each round's labels to keep the lineage short.
+  pairs inside a group, and find connected components by contraction.
 """
 
 from __future__ import annotations
@@ -20,14 +19,10 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import cleanse as R
 from ledgerflow.functions.text import canonical_location
 from ledgerflow.operators.checks import broadcast_if_small
+from ledgerflow.operators.components import connected_components
 from ledgerflow.plans.validation import loaded_customers
-from ledgerflow.session import materialize
 from ledgerflow.sources import tables as T
 
-# Safety bound on label-propagation rounds; components of this feed settle in
-# a handful. Reaching it raises instead of returning unsettled clusters.
-MAX_ROUNDS = 50
-
 
 def _changed(a_g, a_l, b_g, b_l):
     return ~(a_g.eqNullSafe(b_g) & a_l.eqNullSafe(b_l))
@@ -93,29 +88,13 @@ def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     return scd2_versions(lines)
 
 
-def connected_components(memberships: DataFrame) -> DataFrame:
-    """Components of a bipartite graph of (node, group) memberships.
+def clusters(memberships: DataFrame) -> DataFrame:
+    """Components of (node, group) memberships: node and component, its smallest node.
 
-    Returns node, component (the smallest node id in its component). Each
-    round takes per group the minimum label of its members and per node the
-    minimum over its groups, until no label changes.
+    Every member of a group is linked with the group's smallest one only.
     """
-    edges = materialize(memberships.select("node", "group").distinct(), "cc_edges")
-    labels = materialize(edges.select("node").distinct().withColumn("label", F.col("node")), "cc_labels")
-    for _ in range(MAX_ROUNDS):
-        group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("gl"))
-        node_min = edges.join(group_min, "group").groupBy("node").agg(F.min("gl").alias("nl"))
-        updated = materialize(
-            labels.join(node_min, "node", "left").select(
-                "node", F.least("label", F.coalesce("nl", "label")).alias("label"),
-                (F.col("nl") < F.col("label")).alias("_ch"),
-            ),
-            "cc_labels",
-        )
-        if updated.where(F.col("_ch")).limit(1).count() == 0:
-            return updated.drop("_ch").withColumnRenamed("label", "component")
-        labels = updated.drop("_ch")
-    raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
+    smallest = memberships.groupBy("group").agg(F.min("node").alias("first"))
+    return connected_components(memberships.join(smallest, "group"), "node", "first")
 
 
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +114,7 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     )
     # Every customer is its own singleton group too, so unlinked ones remain.
     own = cust.select(F.col("customer_id").alias("node"), F.concat(F.lit("c|"), F.col("customer_id")).alias("group"))
-    comps = connected_components(by_town.unionByName(by_balance).unionByName(own))
+    comps = clusters(by_town.unionByName(by_balance).unionByName(own))
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").select(
         F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size"

@@ -39,8 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
     Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
-    Only when neither is set (a local run, a test) is a fresh local folder
-    made and registered, so later calls in the same session reuse it.
+    When neither is set, a local run gets a fresh local folder that later calls
+    in the same session reuse; on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -48,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="ledgerflow-")
     log.warning("no checkpoint folder configured; using local folder %s", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -24,7 +24,7 @@ import contextlib
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import cleanse as R
@@ -251,15 +251,13 @@ BATCH_MAX_DATES = "_batch_max_dates"
 def merge_daily_batch(wh: Warehouse, batch: DataFrame, batch_id: int, known: dict) -> None:
     """Add one batch's on-time lines to the daily totals.
 
-    The batch's watermark is the latest event date of all earlier batches
-    minus ``LATE_AFTER_DAYS``: exactly the files before this one when each
-    batch holds one file. Spark's built-in watermark filters late rows
-    against the watermark of the batch before the previous one, a step
-    later than this rule, so the rule is applied here. Per-batch partial
-    sums and the batch's latest date are published together as parts named
-    after the batch, so a replayed batch replaces its own parts. ``known``
-    holds each published batch's latest date (one value per batch), so the
-    watermark needs no read of earlier parts.
+    Every file has a watermark of its own: the latest event date of all files
+    before it, in name order, minus ``LATE_AFTER_DAYS``. Latest dates per file
+    give it inside a batch, starting from the latest date of earlier batches,
+    so any number of files per batch gives the same totals. Partial sums and
+    the batch's latest date are published together as parts named after the
+    batch, so a replayed batch replaces its own parts. ``known`` holds each
+    published batch's latest date.
     """
     spark = batch.sparkSession
     part = f"batch-{batch_id:012d}"
@@ -270,9 +268,15 @@ def merge_daily_batch(wh: Warehouse, batch: DataFrame, batch_id: int, known: dic
             R.round_amount("transactionamount_inr").alias("amount"),
         ).where(F.col("transaction_date").isNotNull())
     )
-    earlier = [d for p, d in known.items() if p < part and d is not None]
-    watermark = max(earlier) - dt.timedelta(days=LATE_AFTER_DAYS) if earlier else None
-    kept = events if watermark is None else events.where(F.col("transaction_date") >= F.lit(watermark))
+    events = events.persist()
+    stored = max((d for p, d in known.items() if p < part and d is not None), default=None)
+    # One row per file of the batch, so this window and the broadcast stay small.
+    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    files = events.groupBy("file_name").agg(F.max("transaction_date").alias("latest")).select(
+        "file_name", F.greatest(F.max("latest").over(before), F.lit(stored).cast("date")).alias("earlier")
+    )
+    on_time = F.col("earlier").isNull() | (F.col("transaction_date") >= F.date_sub("earlier", LATE_AFTER_DAYS))
+    kept = events.join(F.broadcast(files), "file_name").where(on_time)
     amount = F.col("amount")
     partial = kept.groupBy("transaction_date").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -287,15 +291,15 @@ def merge_daily_batch(wh: Warehouse, batch: DataFrame, batch_id: int, known: dic
         }
     )
     known[part] = latest_here
+    events.unpersist()
 
 
 def daily_totals(
-    spark: SparkSession, drop_dir: str, warehouse: Warehouse, checkpoint: str, files_per_trigger: int = 1
+    spark: SparkSession, drop_dir: str, warehouse: Warehouse, checkpoint: str, files_per_trigger: int = 40
 ) -> DataFrame:
     """Daily line counts and amounts, dropping lines more than 7 days late.
 
-    Files are processed one per micro-batch in arrival order; progress is
-    checkpointed by the stream and the per-batch state by the warehouse.
+    Files are processed in arrival order; progress is checkpointed by the stream and the per-batch state by the warehouse.
     """
     # Latest date per published batch, read once (after a restart) and then
     # kept up to date by each batch.

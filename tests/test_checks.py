@@ -3,7 +3,7 @@
 from ledgerflow.operators import checks as C
 from ledgerflow.operators.profile import null_profile, percent_half_up
 
-from conftest import rows_of
+from comparison import rows_of
 
 
 def test_primary_key_reports_repeats_and_nulls(spark):

@@ -13,7 +13,7 @@ from ledgerflow.plans.warehouse import SourceTables, WarehouseLoad, run_load
 from ledgerflow.session import run_dir
 from ledgerflow.sources.warehouse import Warehouse
 
-from conftest import rows_of
+from comparison import rows_of
 
 LOAD_TIME = dt.datetime(2025, 1, 1)
 
