@@ -16,20 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.cleanse import text_over_limit
 
-# Lookup tables broadcast to a join only when they hold at most this many rows.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when its row count is proven to be at most ``max_rows``.
-
-    The count runs one small job over ``df``; callers use this only for
-    lookup tables. Larger inputs are returned unchanged, so the planner (and
-    adaptive execution at run time) picks a shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def key_violations(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Primary-key violations: NULL keys and keys on more than one row.
@@ -62,12 +48,10 @@ def foreign_key_orphans(
     parent: DataFrame,
     pk: str,
     child_table: str,
-    small_parent: bool = False,
 ) -> DataFrame:
     """Distinct non-NULL child references with no parent, and their row counts.
 
     The child is aggregated to one row per reference before the anti join.
-    ``small_parent`` broadcasts the parent keys after a size check.
     """
     refs = (
         child.where(F.col(fk).isNotNull())
@@ -75,8 +59,6 @@ def foreign_key_orphans(
         .agg(F.count(F.lit(1)).alias("orphan_rows"))
     )
     keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    if small_parent:
-        keys = broadcast_if_small(keys)
     orphans = refs.join(keys, refs["_fk"] == keys["_pk"], "left_anti")
     return orphans.select(
         F.lit(child_table).alias("child_table"),

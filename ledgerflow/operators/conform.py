@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -148,6 +148,15 @@ def children_of(table: str) -> list[str]:
     return [c.name for c in WAREHOUSE_TABLES if any(p == table for p, _ in c.foreign_keys.values())]
 
 
+def wall_clock(moment: dt.datetime) -> Column:
+    """``moment`` as a zone-free literal.
+
+    Built from text: a datetime literal would pass through the zones of the
+    Python process and the session, and shift when they differ.
+    """
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def conform(df: DataFrame, contract: TableContract, load_time: dt.datetime) -> DataFrame:
     """Give rows the table's column order and stored types.
 
@@ -158,7 +167,7 @@ def conform(df: DataFrame, contract: TableContract, load_time: dt.datetime) -> D
     unknown = [c for c in df.columns if c not in contract.columns]
     if unknown:
         raise ValueError(f"columns {unknown} are not in table {contract.name}")
-    stamp = F.lit(load_time).cast("timestamp_ntz")
+    stamp = wall_clock(load_time)
     exprs = []
     for f in contract.schema.fields:
         if f.name in df.columns:

@@ -24,9 +24,11 @@ SUCCESS = "success"
 FAILED = "failed"
 
 # Credential patterns in error texts: a password= parameter, and the secret
-# of a scheme://user:secret@host URL.
+# of a scheme://user:secret@host URL. Parameters are masked first, since their
+# value may hold an @. A secret may hold one too; a port before a path with
+# parameters is no secret.
 PASSWORD_PARAM = r'(?i)(password=)[^\s&;"]*'
-URL_SECRET = r"(://[^:/@\s]*:)[^@\s]*(@)"
+URL_SECRET = r"(://[^:/@\s]*:)(?!\d{1,5}/[^@\s]*\?)[^@\s]*(?:@[^/?#@\s]*(?=@))*(@)"
 MASK = "***"
 
 
@@ -34,15 +36,15 @@ def scrub_text(text: str | None) -> str | None:
     """Remove credentials from one error text (driver-side, per event)."""
     if text is None:
         return None
-    text = re.sub(URL_SECRET, r"\1" + MASK + r"\2", text)
-    return re.sub(PASSWORD_PARAM, r"\1" + MASK, text)
+    text = re.sub(PASSWORD_PARAM, r"\1" + MASK, text)
+    return re.sub(URL_SECRET, r"\1" + MASK + r"\2", text)
 
 
 def scrub_credentials(c: Column | str) -> Column:
     """Column version of ``scrub_text`` built from ``regexp_replace``."""
     c = F.col(c) if isinstance(c, str) else c
-    no_url = F.regexp_replace(c, URL_SECRET, "$1" + MASK + "$2")
-    return F.regexp_replace(no_url, PASSWORD_PARAM, "$1" + MASK)
+    no_parameter = F.regexp_replace(c, PASSWORD_PARAM, "$1" + MASK)
+    return F.regexp_replace(no_parameter, URL_SECRET, "$1" + MASK + "$2")
 
 
 @dataclass

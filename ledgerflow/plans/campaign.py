@@ -1,8 +1,7 @@
 """Campaign reports: lookup labels joined in and subscription rates.
 
-The two lookups are tiny and fixed in size; they are broadcast to the join
-only after ``broadcast_if_small`` has counted them, so a lookup that ever
-grew would fall back to a shuffle join instead of flooding executors.
+The two lookups are tiny, so Spark broadcasts them by their size in bytes; a
+lookup that ever grew would fall back to a shuffle join.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import mapping as M
-from ledgerflow.operators.checks import broadcast_if_small
 from ledgerflow.sources import tables as T
 
 
@@ -23,10 +21,9 @@ def with_lookup_labels(campaign: DataFrame, marital: DataFrame, education: DataF
     key could not duplicate campaign rows.
     """
     def labels(df: DataFrame, key: str, name: str) -> DataFrame:
-        one = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"_{key}")).agg(
+        return df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"_{key}")).agg(
             F.min("value").alias(name)
         )
-        return broadcast_if_small(one)
 
     m = labels(marital, "marital_id", "marital_status")
     e = labels(education, "education_id", "education_status")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import cleanse as R
 from ledgerflow.functions.text import canonical_location
-from ledgerflow.operators.checks import broadcast_if_small
 from ledgerflow.operators.components import connected_components
 from ledgerflow.plans.validation import loaded_customers
 from ledgerflow.sources import tables as T
@@ -82,9 +81,10 @@ def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
         "custlocation",
     ).where(F.col("customer_id").isNotNull() & F.col("date").isNotNull())
     # Canonical towns computed once per distinct spelling, then joined back.
-    spellings = lines.select("custlocation").where(F.col("custlocation").isNotNull()).distinct()
+    # The spellings come from the one column, without parsing the lines again.
+    spellings = T.bank_feed(spark, folder).select("custlocation").where(F.col("custlocation").isNotNull()).distinct()
     canon = spellings.select("custlocation", canonical_location("custlocation").alias("location"))
-    lines = lines.join(broadcast_if_small(canon), "custlocation", "left").drop("custlocation")
+    lines = lines.join(canon, "custlocation", "left").drop("custlocation")
     return scd2_versions(lines)
 
 

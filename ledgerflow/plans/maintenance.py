@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import mapping as M
-from ledgerflow.operators.conform import CUSTOMERS, TRANSACTIONS, WAREHOUSE_TABLES, children_of, conform
+from ledgerflow.operators.conform import CUSTOMERS, TRANSACTIONS, WAREHOUSE_TABLES, children_of, conform, wall_clock
 from ledgerflow.operators.dedup import latest_per_key
 from ledgerflow.plans.audit import reload_decisions
 from ledgerflow.plans.warehouse import (
@@ -24,8 +24,10 @@ from ledgerflow.plans.warehouse import (
     WarehouseLoad,
     accepted,
     customer_candidates,
+    customer_reasons,
     quarantined,
     run_load,
+    transaction_candidates,
 )
 from ledgerflow.session import run_dir
 from ledgerflow.sources import tables as T
@@ -108,7 +110,7 @@ def merge_by_key(
     only when a value changed. Keys only in ``current`` stay unless
     ``delete_missing``.
     """
-    stamp = F.lit(load_time).cast("timestamp_ntz")
+    stamp = wall_clock(load_time)
     cur = current.select(
         key, *[F.col(v).alias(f"_c_{v}") for v in values], "created_at", "updated_at",
         F.lit(True).alias("_cur"),
@@ -202,28 +204,9 @@ def merge_new_files(
     txn_path = wh.stage(TXN_STATE, txn_state)
 
     # Re-derive the accepted customers and transactions from the states.
-    state_feed_c = wh.read_staged(cust_path)
-    from ledgerflow.functions.cleanse import GENDER_DOMAIN, text_over_limit
-    from ledgerflow.operators.checks import reasons_array
-
-    gender = F.col("gender")
-    cust_c = state_feed_c.withColumn(
-        "reasons",
-        reasons_array(
-            {
-                "bad_gender": gender.isNotNull() & ~gender.isin(*GENDER_DOMAIN),
-                "long_customer_id": text_over_limit("customer_id", 50),
-                "long_location": text_over_limit("location", 255),
-            }
-        ),
-    )
+    cust_c = wh.read_staged(cust_path).withColumn("reasons", customer_reasons())
     customers = accepted(cust_c).select(*M.CUSTOMER_COLUMNS)
-    known = customers.select(F.col("customer_id").alias("_cid"), F.lit(True).alias("_known"))
-    txn = wh.read_staged(txn_path)
-    txn = txn.join(known, txn["customer_id"] == known["_cid"], "left")
-    txn_c = txn.withColumn(
-        "reasons", reasons_array({"unknown_customer": F.col("customer_id").isNotNull() & F.col("_known").isNull()})
-    ).drop("_cid", "_known")
+    txn_c = transaction_candidates(wh.read_staged(txn_path), customers)
     txn_rows = accepted(txn_c).select(*M.TRANSACTION_COLUMNS)
 
     values = [c for c in M.TRANSACTION_COLUMNS if c != "transaction_id"]
@@ -271,12 +254,17 @@ def upsert_transactions(
 # ------------------------------------------------------------- resumption
 
 
-def resume_failed_loads(spark: SparkSession, folder: str, reload: bool = True) -> DataFrame:
-    """Decide from the audit history which tables to reload, then reload them."""
+def resume_failed_loads(
+    spark: SparkSession, folder: str, reload: bool = True, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Decide from the audit history which tables to reload, then reload them.
+
+    They go to ``warehouse``, the one whose load stopped, or to a new one.
+    """
     decisions = reload_decisions(T.audit_history(spark, folder))
     if reload:
         tables = [r["table_name"] for r in decisions.where(F.col("reload")).collect()]
         if tables:
-            wh = Warehouse(spark, run_dir(spark, "warehouse"))
+            wh = warehouse or Warehouse(spark, run_dir(spark, "warehouse"))
             WarehouseLoad(spark, SourceTables.from_folder(spark, folder), wh).run(tables)
     return decisions

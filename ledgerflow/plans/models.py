@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.campaign import with_lookup_labels
-from ledgerflow.plans.reports import DEFAULT_AS_OF, _transactions, spend_summary
+from ledgerflow.plans.reports import DEFAULT_AS_OF, _transactions, customer_spend_summary
 from ledgerflow.operators import mapping as M
-from ledgerflow.session import run_dir
+from ledgerflow.session import materialize, run_dir
 from ledgerflow.sources import tables as T
 
 log = logging.getLogger(__name__)
@@ -59,8 +59,11 @@ def campaign_features(spark: SparkSession, folder: str) -> DataFrame:
     return rows.withColumn("label", F.col("subscribed_deposit").cast("double"))
 
 
-def subscription_pipeline() -> Pipeline:
+def fit_subscription_model(train: DataFrame) -> PipelineModel:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    indexers = Pipeline(stages=indexers).fit(train).stages
+    # A tree needs a bin for each value of its widest column and one for unseen values.
+    bins = max(64, 1 + max(len(i.labels) for i in indexers))
     numeric = [f"{n}_d" for n in NUMERIC] + [f"{b}_n" for b in BOOLEAN]
     imputer = Imputer(inputCols=numeric, outputCols=[f"{c}_f" for c in numeric], strategy="median")
     assembler = VectorAssembler(
@@ -68,8 +71,8 @@ def subscription_pipeline() -> Pipeline:
         outputCol="features",
         handleInvalid="keep",
     )
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=SEED, maxBins=64)
-    return Pipeline(stages=[*indexers, imputer, assembler, gbt])
+    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=SEED, maxBins=bins)
+    return Pipeline(stages=[*indexers, imputer, assembler, gbt]).fit(train)
 
 
 def deposit_subscription_model(
@@ -80,7 +83,7 @@ def deposit_subscription_model(
     held = F.pmod(F.col("loan_data_id"), F.lit(HOLDOUT_MODULUS)) == 0
     train = data.where(~held & F.col("label").isNotNull())
     test = data.where(held)
-    model = subscription_pipeline().fit(train)
+    model = fit_subscription_model(train)
     out_dir = model_dir or run_dir(spark, "models")
     model.write().save(f"{out_dir}/deposit_subscription")
     scored = model.transform(test).select(
@@ -98,7 +101,7 @@ def customer_segments_kmeans(
     spark: SparkSession, folder: str, k: int = 4, as_of: dt.date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Behavioural segments from recency, frequency and spend."""
-    summary = spend_summary(_transactions(spark, folder)).where(F.col("last_date").isNotNull())
+    summary = customer_spend_summary(spark, folder).where(F.col("last_date").isNotNull())
     feats = summary.select(
         "customer_id",
         F.datediff(F.lit(as_of), "last_date").cast("double").alias("recency_days"),
@@ -106,6 +109,7 @@ def customer_segments_kmeans(
         F.log1p(F.greatest(F.col("total_amount"), F.lit(0.0))).alias("log_spend"),
         F.col("total_amount").alias("monetary"),
     )
+    feats = materialize(feats, "segment_features")  # scaling, clustering and scoring read it
     assembler = VectorAssembler(inputCols=["recency_days", "frequency", "log_spend"], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     km = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment")

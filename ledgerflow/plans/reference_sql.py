@@ -432,8 +432,8 @@ FROM v WINDOW w AS (PARTITION BY customer_id ORDER BY d, file_name, line_no)
 """
 
 SCRUB_AUDIT_CREDENTIALS_SQL = r"""
-SELECT log_id, regexp_replace(regexp_replace(error_msg, '(://[^:/@\s]*:)[^@\s]*(@)', '\1***\2', 'g'),
-                              '(?i)(password=)[^\s&;"]*', '\1***', 'g') AS error_msg
+SELECT log_id, regexp_replace(regexp_replace(error_msg, '(?i)(password=)[^\s&;"]*', '\1***', 'g'),
+                              '(://[^:/@\s]*:)[^@\s]*(@)', '\1***\2', 'g') AS error_msg
 FROM etl_log_history
 """
 

@@ -19,12 +19,11 @@ from ledgerflow.functions import cleanse as R
 from ledgerflow.functions.text import canonical_location
 from ledgerflow.operators.keys import with_dense_index
 from ledgerflow.plans.validation import loaded_customers, loaded_transactions
+from ledgerflow.plans.warehouse import latest_transactions, without_rejected
 from ledgerflow.session import materialize
 from ledgerflow.sources import tables as T
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
-# Rankings over at most this many rows (checked by a count) use one window.
-SMALL_RANKING = 100_000
 
 
 def clean_sum(c: Column | str) -> Column:
@@ -65,13 +64,18 @@ def spend_summary(tx: DataFrame) -> DataFrame:
 
 
 def customer_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions, total, average, first and last date per customer."""
-    return spend_summary(_transactions(spark, folder))
+    """Transactions, total, average, first and last date per customer.
+
+    Rejected customers are left out of the sums, not of the transactions, so a
+    hot customer enters the join as one row.
+    """
+    feed = T.bank_feed(spark, folder)
+    return without_rejected(spend_summary(latest_transactions(feed)), feed)
 
 
 def top_customers_by_amount(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The ``k`` customers with the largest total amount, ranked 1..k."""
-    summary = spend_summary(_transactions(spark, folder))
+    summary = customer_spend_summary(spark, folder)
     order = [F.col("total_amount").desc(), F.col("customer_id").asc()]
     # orderBy + limit plans as a partial top-k per partition, then a merge of
     # k rows per partition; the window below runs over those k rows only.
@@ -100,11 +104,10 @@ def _score(position: Column, n: Column) -> Column:
 def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 per customer.
 
-    Each score comes from the customer's position in one total order. The
-    positions come from a distributed sort; only when a count proves there
-    are at most ``SMALL_RANKING`` customers does one ordered window do it.
+    Each score comes from the customer's position in one total order, found
+    by a distributed sort.
     """
-    summary = spend_summary(_transactions(spark, folder)).where(F.col("last_date").isNotNull())
+    summary = customer_spend_summary(spark, folder).where(F.col("last_date").isNotNull())
     base = summary.select(
         "customer_id",
         F.datediff(F.lit(as_of), F.col("last_date")).alias("recency_days"),
@@ -114,10 +117,9 @@ def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAU
     # Computed once and cut from its lineage: three orderings read it.
     base = materialize(base, "rfm_base")
     cid = F.col("customer_id").asc()
-    small = SMALL_RANKING
 
     def positions(col: str, order: Column) -> DataFrame:
-        return with_dense_index(base.select("customer_id", col), "_p", [order, cid], small_rows=small)
+        return with_dense_index(base.select("customer_id", col), "_p", [order, cid])
 
     r = positions("recency_days", F.col("recency_days").desc())
     f = positions("frequency", F.col("frequency").asc())
@@ -146,13 +148,13 @@ def rolling_30day_spend(spark: SparkSession, folder: str, days: int = 30) -> Dat
     one row per active day of a customer, however many lines a hot customer
     sends.
     """
-    tx = _transactions(spark, folder).where(
-        F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()
-    )
+    feed = T.bank_feed(spark, folder)
+    tx = latest_transactions(feed).where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
     daily = tx.groupBy("customer_id", "transaction_date").agg(
         clean_sum("transaction_amount").alias("day_amount"),
         F.count(F.lit(1)).alias("_n"),
     )
+    daily = without_rejected(daily, feed)
     day_no = F.unix_date("transaction_date")
     w = Window.partitionBy("customer_id").orderBy(day_no).rangeBetween(-(days - 1), 0)
     return daily.select(
@@ -168,16 +170,15 @@ def dormant_customers(
     spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, days: int = 90
 ) -> DataFrame:
     """Warehouse customers with no transaction in the ``days`` before ``as_of``."""
-    tx = _transactions(spark, folder).where(
-        F.col("customer_id").isNotNull() & (F.col("transaction_date") < F.lit(as_of))
-    )
+    feed = T.bank_feed(spark, folder)
+    tx = latest_transactions(feed).where(F.col("customer_id").isNotNull() & (F.col("transaction_date") < F.lit(as_of)))
     start = F.date_sub(F.lit(as_of), days)
     activity = tx.groupBy("customer_id").agg(
         F.max("transaction_date").alias("last_transaction_date"),
         F.max(F.col("transaction_date") >= start).alias("_recent"),
     )
     customers = T.dwh_customers(spark, folder).select("customer_id")
-    joined = customers.join(activity, "customer_id", "left")
+    joined = customers.join(without_rejected(activity, feed), "customer_id", "left")
     return joined.where(F.coalesce(F.col("_recent"), F.lit(False)) == F.lit(False)).select(
         "customer_id", "last_transaction_date"
     )
@@ -221,9 +222,10 @@ def location_spend_ranking(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("_n").alias("transactions"),
         F.coalesce(F.sum("_s"), F.lit(0.0)).alias("total_amount"),
     )
-    totals = with_dense_index(
-        towns.select("total_amount").distinct(), "rank", [F.col("total_amount").desc()], small_rows=SMALL_RANKING
-    )
+    # Written once: totals added up again in another order could differ in the
+    # last digit and miss their own rank.
+    towns = materialize(towns, "town_totals")
+    totals = with_dense_index(towns.select("total_amount").distinct(), "rank", [F.col("total_amount").desc()])
     return towns.join(totals, "total_amount").select(
         "location", "transactions", "total_amount", F.col("rank").cast("int")
     )
@@ -232,9 +234,10 @@ def location_spend_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def transactions_with_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Loaded transactions with their customer's birth date, gender and town."""
     feed = T.bank_feed(spark, folder)
-    tx = loaded_transactions(feed)
-    cust = loaded_customers(feed).select("customer_id", "birth_date", "gender", "location")
-    return tx.join(cust, "customer_id", "left").select(
+    cust = loaded_customers(feed).select("customer_id", "birth_date", "gender", "location", F.lit(True).alias("_known"))
+    # One join both finds the customer and leaves out those of rejected ones.
+    joined = latest_transactions(feed).join(cust, "customer_id", "left")
+    return joined.where(F.col("customer_id").isNull() | F.col("_known")).select(
         "transaction_id", "customer_id", "transaction_date", "transaction_time",
         "transaction_amount", "birth_date", "gender", "location",
     )

@@ -22,8 +22,12 @@ from ledgerflow.operators.profile import percent_half_up
 from ledgerflow.plans.warehouse import (
     accepted,
     accepted_customer_ids,
+    campaign_candidates,
     customer_candidates,
+    latest_transactions,
     transaction_candidates,
+    transaction_lines,
+    without_rejected,
 )
 from ledgerflow.session import run_dir
 from ledgerflow.sources import tables as T
@@ -43,7 +47,7 @@ def loaded_transactions(feed: DataFrame, with_line: bool = False, extra: tuple[s
 
     ``extra`` raw feed columns of each kept line are carried along.
     """
-    rows = accepted(transaction_candidates(feed, accepted_customer_ids(feed), extra=extra))
+    rows = without_rejected(latest_transactions(feed, extra), feed)
     keep = [*M.TRANSACTION_COLUMNS, *(("file_name", "line_no") if with_line else ()), *extra]
     return rows.select(*keep)
 
@@ -82,11 +86,11 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
         [
             C.foreign_key_orphans(
                 camp, "marital_id", T.marital_status(spark, folder), "marital_id",
-                MARKETING_CAMPAIGN.name, small_parent=True,
+                MARKETING_CAMPAIGN.name,
             ),
             C.foreign_key_orphans(
                 camp, "education_id", T.education_status(spark, folder), "education_id",
-                MARKETING_CAMPAIGN.name, small_parent=True,
+                MARKETING_CAMPAIGN.name,
             ),
             C.foreign_key_orphans(
                 T.bank_feed(spark, folder), "customerid", T.dwh_customers(spark, folder),
@@ -136,8 +140,8 @@ def validate_warehouse_contracts(spark: SparkSession, folder: str) -> DataFrame:
     camp = T.campaign(spark, folder)
     fk = _union(
         [
-            C.foreign_key_orphans(camp, "marital_id", T.marital_status(spark, folder), "marital_id", MARKETING_CAMPAIGN.name, small_parent=True),
-            C.foreign_key_orphans(camp, "education_id", T.education_status(spark, folder), "education_id", MARKETING_CAMPAIGN.name, small_parent=True),
+            C.foreign_key_orphans(camp, "marital_id", T.marital_status(spark, folder), "marital_id", MARKETING_CAMPAIGN.name),
+            C.foreign_key_orphans(camp, "education_id", T.education_status(spark, folder), "education_id", MARKETING_CAMPAIGN.name),
         ]
     )
     # Transactions are checked against the customer ids of the same feed,
@@ -357,7 +361,7 @@ def source_target_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per warehouse table: source rows, loaded, rejected and superseded rows."""
     feed = T.bank_feed(spark, folder)
     cust = customer_candidates(feed)
-    txn = transaction_candidates(feed, accepted_customer_ids(feed))
+    txn = transaction_candidates(transaction_lines(feed), accepted_customer_ids(feed))
     bad = F.size("reasons") > 0
 
     def feed_side(cands: DataFrame, key_raw: str, key: str, table: str) -> DataFrame:
@@ -374,10 +378,8 @@ def source_target_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         )
         return stats.select(F.lit(table).alias("table_name"), "source_rows", "loaded_rows", "rejected_rows")
 
-    from ledgerflow.plans.warehouse import campaign_candidates
-
     camp = campaign_candidates(
-        T.campaign(spark, folder), T.marital_status(spark, folder), T.education_status(spark, folder)
+        M.clean_campaign(T.campaign(spark, folder)), T.marital_status(spark, folder), T.education_status(spark, folder)
     )
     camp_stats = camp.agg(
         F.count(F.lit(1)).alias("source_rows"),

@@ -18,12 +18,12 @@ import datetime as dt
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.cleanse import GENDER_DOMAIN, text_over_limit
+from ledgerflow.functions.cleanse import GENDER_DOMAIN, recode_gender, text_over_limit
 from ledgerflow.operators import mapping as M
-from ledgerflow.operators.checks import broadcast_if_small, key_violations, reasons_array
+from ledgerflow.operators.checks import reasons_array
 from ledgerflow.operators.conform import (
     CONTRACTS,
     CUSTOMERS,
@@ -36,14 +36,14 @@ from ledgerflow.operators.conform import (
 )
 from ledgerflow.operators.dedup import latest_per_key
 from ledgerflow.plans.audit import AuditTrail
+from ledgerflow.plans.extract import FEED_FILE_NAME, read_source_table
 from ledgerflow.session import run_dir
 from ledgerflow.sources import tables as T
+from ledgerflow.sources.csv_feed import read_drop_files
 from ledgerflow.sources.warehouse import Warehouse
 
 # Load time used when a caller gives none, so reruns are reproducible.
 DEFAULT_LOAD_TIME = dt.datetime(2025, 1, 1)
-# Name of the drop file as the audit trail records its extraction.
-FEED_FILE_NAME = "new_bank_transaction.csv"
 
 QUARANTINE_COLUMNS = ("table_name", "key_value", "file_name", "line_no", "reasons")
 
@@ -55,6 +55,18 @@ class LoadRejected(ValueError):
 # ------------------------------------------------------------ candidates
 
 
+def customer_reasons() -> Column:
+    """Why a cleaned customer line with an id is rejected; empty if it is not."""
+    gender = F.col("gender")
+    return reasons_array(
+        {
+            "bad_gender": gender.isNotNull() & ~gender.isin(*GENDER_DOMAIN),
+            "long_customer_id": text_over_limit("customer_id", CUSTOMERS.text_limits["customer_id"]),
+            "long_location": text_over_limit("location", CUSTOMERS.text_limits["location"]),
+        }
+    )
+
+
 def customer_candidates(feed: DataFrame) -> DataFrame:
     """Latest line per customer with its rejection reasons, plus NULL-id lines.
 
@@ -66,69 +78,87 @@ def customer_candidates(feed: DataFrame) -> DataFrame:
     raw_cols = ["file_name", "line_no", "customerdob", "custgender", "custlocation", "custaccountbalance"]
     keyed_raw = feed.where(F.col("customerid").isNotNull())
     latest = M.clean_customers(latest_per_key(keyed_raw, "customerid", values=raw_cols), keep=T.LINE_KEY)
-    gender = F.col("gender")
-    flags = {
-        "bad_gender": gender.isNotNull() & ~gender.isin(*GENDER_DOMAIN),
-        "long_customer_id": text_over_limit("customer_id", CUSTOMERS.text_limits["customer_id"]),
-        "long_location": text_over_limit("location", CUSTOMERS.text_limits["location"]),
-    }
-    keyed = latest.withColumn("reasons", reasons_array(flags))
+    keyed = latest.withColumn("reasons", customer_reasons())
     missing = M.clean_customers(feed.where(F.col("customerid").isNull()), keep=T.LINE_KEY).withColumn(
         "reasons", F.array(F.lit("missing_customer_id"))
     )
     return keyed.unionByName(missing.select(*keyed.columns))
 
 
-def accepted_customer_ids(feed: DataFrame) -> DataFrame:
-    """Ids of the customers a refresh accepts, computed from the columns the
-    rules need only (no date or amount parsing)."""
-    from ledgerflow.functions.cleanse import recode_gender
-
+def _customer_verdicts(feed: DataFrame) -> DataFrame:
+    """``customer_id`` and ``reasons`` per customer, computed from the columns
+    the rules need only (no date or amount parsing)."""
     lines = feed.where(F.col("customerid").isNotNull()).select(
         F.col("customerid").alias("customer_id"), *T.LINE_KEY, "custgender", F.col("custlocation").alias("location"),
     )
     latest = latest_per_key(lines, "customer_id", values=["custgender", "location"])
     latest = latest.withColumn("gender", recode_gender("custgender"))
-    gender = F.col("gender")
-    ok = (
-        (gender.isNull() | gender.isin(*GENDER_DOMAIN))
-        & ~text_over_limit("customer_id", CUSTOMERS.text_limits["customer_id"])
-        & ~text_over_limit("location", CUSTOMERS.text_limits["location"])
-    )
-    return latest.where(ok).select("customer_id")
+    return latest.select("customer_id", customer_reasons().alias("reasons"))
 
 
-def transaction_candidates(feed: DataFrame, customers: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Latest line per transaction id with its reasons, plus NULL-id lines.
+def accepted_customer_ids(feed: DataFrame) -> DataFrame:
+    """Ids of the customers a refresh accepts."""
+    return accepted(_customer_verdicts(feed))
 
-    ``customers`` is the customers table written from the same input; a
-    non-NULL customer id it lacks rejects the transaction. As for customers,
-    the latest raw line per id is chosen before it is cleaned.
+
+def rejected_customer_ids(feed: DataFrame) -> DataFrame:
+    """Ids of the customers a refresh rejects.
+
+    Every customer of a transaction is a customer of the feed, so leaving these
+    out of the feed's transactions keeps just those of accepted customers, and
+    the few rejected ids make a far smaller join than the many accepted ones.
+    """
+    return _customer_verdicts(feed).where(F.size("reasons") > 0).select("customer_id")
+
+
+def without_rejected(rows: DataFrame, feed: DataFrame) -> DataFrame:
+    """``rows`` less those of rejected customers; rows without a customer stay."""
+    return rows.join(rejected_customer_ids(feed), "customer_id", "left_anti")
+
+
+def latest_transactions(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The latest line per transaction id, cleaned, whoever its customer is.
+
+    As for customers, the latest raw line per id is chosen before it is
+    cleaned. ``extra`` raw feed columns of the line are carried along.
     """
     raw_cols = ["file_name", "line_no", "customerid", "transactiondate", "transactiontime",
                 "transactionamount_inr", *extra]
     keyed_raw = feed.where(F.col("transactionid").isNotNull())
-    keep = (*T.LINE_KEY, *extra)
-    latest = M.clean_transactions(latest_per_key(keyed_raw, "transactionid", values=raw_cols), keep=keep)
+    return M.clean_transactions(
+        latest_per_key(keyed_raw, "transactionid", values=raw_cols), keep=(*T.LINE_KEY, *extra)
+    )
+
+
+def transaction_lines(feed: DataFrame) -> DataFrame:
+    """Latest line per transaction id and every line without an id, cleaned."""
+    missing = M.clean_transactions(feed.where(F.col("transactionid").isNull()), keep=T.LINE_KEY)
+    return latest_transactions(feed).unionByName(missing)
+
+
+def transaction_candidates(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """``transaction_lines`` with the reasons to reject them.
+
+    ``customers`` is the customers table written from the same input; a
+    non-NULL customer id it lacks rejects the transaction.
+    """
     known = customers.select(F.col("customer_id").alias("_cid"), F.lit(True).alias("_known"))
     # One row per customer on the right, so the left join never repeats a
-    # transaction; adaptive execution splits a hot customer's partition.
-    checked = latest.join(known, latest["customer_id"] == known["_cid"], "left")
-    flags = {"unknown_customer": F.col("customer_id").isNotNull() & F.col("_known").isNull()}
-    keyed = checked.withColumn("reasons", reasons_array(flags)).drop("_cid", "_known")
-    missing = M.clean_transactions(feed.where(F.col("transactionid").isNull()), keep=keep).withColumn(
-        "reasons", F.array(F.lit("missing_transaction_id"))
-    )
-    return keyed.unionByName(missing.select(*keyed.columns))
+    # transaction. No grouping by customer follows, so adaptive execution can
+    # split a hot customer's partition.
+    checked = lines.join(known, lines["customer_id"] == known["_cid"], "left")
+    no_id = F.col("transaction_id").isNull()
+    flags = {
+        "missing_transaction_id": no_id,
+        "unknown_customer": ~no_id & F.col("customer_id").isNotNull() & F.col("_known").isNull(),
+    }
+    return checked.withColumn("reasons", reasons_array(flags)).drop("_cid", "_known")
 
 
-def campaign_candidates(source: DataFrame, marital: DataFrame, education: DataFrame) -> DataFrame:
+def campaign_candidates(rows: DataFrame, marital: DataFrame, education: DataFrame) -> DataFrame:
     """Cleaned campaign rows with reasons: unknown lookup keys, over-long text."""
-    rows = M.clean_campaign(source)
     for fk, lookup, pk in (("marital_id", marital, "marital_id"), ("education_id", education, "education_id")):
-        keys = broadcast_if_small(
-            lookup.select(F.col(pk).alias(f"_{fk}_key")).where(F.col(f"_{fk}_key").isNotNull()).distinct()
-        )
+        keys = lookup.select(F.col(pk).alias(f"_{fk}_key")).where(F.col(f"_{fk}_key").isNotNull()).distinct()
         rows = rows.join(keys, rows[fk] == keys[f"_{fk}_key"], "left")
     flags = {
         "unknown_marital_id": F.col("marital_id").isNotNull() & F.col("_marital_id_key").isNull(),
@@ -190,6 +220,18 @@ class SourceTables:
             marital=lambda: T.marital_status(spark, folder),
         )
 
+    @classmethod
+    def from_origin(
+        cls, spark: SparkSession, drop_dir: str, url: str, properties: dict[str, str] | None = None
+    ) -> SourceTables:
+        """The bank's CSV drop files and the source database behind a JDBC ``url``."""
+        return cls(
+            feed=lambda: read_drop_files(spark, drop_dir),
+            campaign=lambda: read_source_table(spark, url, "marketing_campaign_deposit", properties),
+            education=lambda: read_source_table(spark, url, "education_status", properties),
+            marital=lambda: read_source_table(spark, url, "marital_status", properties),
+        )
+
 
 # ------------------------------------------------------------------- runs
 
@@ -240,9 +282,22 @@ class WarehouseLoad:
         self.staged[table] = path
         self.counts[table] = (written, rejected)
 
+    def _with_missing_parents(self, names: list[str]) -> list[str]:
+        """``names`` plus every table they refer to that was never published."""
+        while True:
+            parents = {p for n in names for p, _ in CONTRACTS[n].foreign_keys.values()}
+            missing = [p for p in parents - set(names) if not self.warehouse.exists(p)]
+            if not missing:
+                return names
+            names = with_dependants([*names, *missing])
+
     def run(self, tables: Iterable[str] | None = None) -> DataFrame:
-        """Refresh ``tables`` (default: all five) and their dependants."""
-        names = with_dependants(tables or [c.name for c in WAREHOUSE_TABLES])
+        """Refresh ``tables`` (default: all five) and their dependants.
+
+        Parents that were never loaded are loaded too: without them every row
+        that refers to them would be rejected.
+        """
+        names = self._with_missing_parents(with_dependants(tables or [c.name for c in WAREHOUSE_TABLES]))
         a = self.audit
         src = {}
         try:
@@ -264,23 +319,25 @@ class WarehouseLoad:
                     source = "csv" if name == FEED_FILE_NAME else "source_db"
                     with a.step("sources", "extraction", source, name):
                         src[name] = readers[name]()
-            # Transformation: candidate rows with reasons (lazy plans).
-            cand = {}
+            # Transformation: cleaned rows as lazy plans; lookups load as they are.
+            clean = {n: src[n] for n in names if n in ("education_status", "marital_status")}
             if "customers" in names:
                 with a.step("sources", "transformation", "csv", "customers"):
-                    cand["customers"] = customer_candidates(src[FEED_FILE_NAME])
+                    clean["customers"] = customer_candidates(src[FEED_FILE_NAME])
             if "transactions" in names:
                 with a.step("sources", "transformation", "csv", "transactions"):
-                    cand["transactions"] = None  # needs the staged customers
+                    clean["transactions"] = transaction_lines(src[FEED_FILE_NAME])
             if "marketing_campaign_deposit" in names:
                 with a.step("sources", "transformation", "source_db", "marketing_campaign_deposit"):
-                    cand["marketing_campaign_deposit"] = M.clean_campaign(src["marketing_campaign_deposit"])
-            # Loads, parents first; nothing is published until all are staged.
+                    clean["marketing_campaign_deposit"] = M.clean_campaign(src["marketing_campaign_deposit"])
+            # Loads, parents first. The last one also publishes all that is
+            # staged, so a failure to publish is a failed load in the audit.
             for name in names:
                 source = "csv" if name in ("customers", "transactions") else "source_db"
                 with a.step("warehouse", "load", source, name):
-                    self._load(name, src)
-            self.warehouse.publish(dict(self.staged))
+                    self._load(name, clean[name])
+                    if name == names[-1]:
+                        self.warehouse.publish(dict(self.staged))
         finally:
             a.flush()
         rows = [(n, self.counts[n][0], self.counts[n][1]) for n in names]
@@ -288,17 +345,15 @@ class WarehouseLoad:
             rows, "table_name string, rows_written bigint, rows_quarantined bigint"
         )
 
-    def _load(self, name: str, src: dict) -> None:
+    def _load(self, name: str, rows: DataFrame) -> None:
+        """Check the cleaned ``rows`` of one table and stage them."""
         lt = self.load_time
         if name in ("education_status", "marital_status"):
             contract = CONTRACTS[name]
-            df = src[name]
-            validate_lookup(df, contract)
-            self._stage(name, df.select(*contract.columns), None)
+            validate_lookup(rows, contract)
+            self._stage(name, rows.select(*contract.columns), None)
         elif name == "marketing_campaign_deposit":
-            cands = campaign_candidates(
-                src[name], self._parent("marital_status"), self._parent("education_status")
-            )
+            cands = campaign_candidates(rows, self._parent("marital_status"), self._parent("education_status"))
             path = self.warehouse.stage("_candidates_campaign", cands)
             cands = self.warehouse.read_staged(path)
             self._stage(
@@ -307,13 +362,12 @@ class WarehouseLoad:
                 quarantined(cands, name, "loan_data_id", with_line=False),
             )
         elif name == "customers":
-            cands = customer_candidates(src[FEED_FILE_NAME])
-            path = self.warehouse.stage("_candidates_customers", cands)
+            path = self.warehouse.stage("_candidates_customers", rows)
             cands = self.warehouse.read_staged(path)
             rows = conform(accepted(cands).select(*M.CUSTOMER_COLUMNS), CUSTOMERS, lt)
             self._stage(name, rows, quarantined(cands, name, "customer_id"))
         elif name == "transactions":
-            cands = transaction_candidates(src[FEED_FILE_NAME], self._parent("customers"))
+            cands = transaction_candidates(rows, self._parent("customers"))
             path = self.warehouse.stage("_candidates_transactions", cands)
             cands = self.warehouse.read_staged(path)
             rows = conform(accepted(cands).select(*M.TRANSACTION_COLUMNS), TRANSACTIONS, lt)
@@ -378,8 +432,3 @@ def audit_events(spark: SparkSession, folder: str) -> DataFrame:
     """The audit rows one full run appends to ``etl_log``."""
     wh, _ = run_load(spark, folder)
     return wh.read_audit()
-
-
-def primary_key_report(wh: Warehouse, table: str) -> DataFrame:
-    """Key violations of a published table (a post-load sanity check)."""
-    return key_violations(wh.read(table), CONTRACTS[table].key, table)

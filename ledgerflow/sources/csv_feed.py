@@ -1,7 +1,9 @@
 """Reader for the bank's CSV drop files.
 
 Each drop file has a header row and holds the nine feed columns in any
-order, plus the feed's ``line_no`` column. Every field is read as text,
+order, and may hold the feed's ``line_no`` (else NULL: a CSV scan does not tell
+line numbers, and the greatest values win among a file's lines of one key).
+Every field is read as text,
 exactly as stored (an empty field is NULL); values bind to columns by header
 name, never by position. A file whose header lacks any of the nine columns
 fails the read; extra columns are dropped. ``file_name`` is the drop file's
@@ -69,9 +71,8 @@ def read_header(spark: SparkSession, file_path: str) -> list[str]:
 
 
 def check_header(header: list[str], file_path: str) -> None:
-    """Fail unless ``header`` holds all nine feed columns and ``line_no``."""
-    required = [*FEED_HEADERS.values(), LINE_NO_HEADER]
-    missing = [h for h in required if h not in header]
+    """Fail unless ``header`` holds all nine feed columns."""
+    missing = [h for h in FEED_HEADERS.values() if h not in header]
     if missing:
         raise HeaderMismatch(f"{file_path}: header lacks columns {missing}")
 
@@ -86,10 +87,11 @@ def feed_schema() -> StructType:
 
 def normalize_feed(raw: DataFrame) -> DataFrame:
     """Header names to table names; file name from the scan metadata."""
+    line_no = F.col(LINE_NO_HEADER) if LINE_NO_HEADER in raw.columns else F.lit(None).cast("string")
     return raw.select(
         *[F.col(f"`{h}`").alias(c) for c, h in FEED_HEADERS.items()],
         F.col("_metadata.file_name").alias("file_name"),
-        F.col(LINE_NO_HEADER).try_cast("bigint").alias("line_no"),
+        line_no.try_cast("bigint").alias("line_no"),
     )
 
 

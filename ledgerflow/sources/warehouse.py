@@ -23,10 +23,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow.operators.conform import CONTRACTS
 
@@ -43,8 +41,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Manifest entries as last read or written by this (single) writer.
-        self._cache: list[tuple[int, str, str, str]] | None = None
+        # Table -> part -> folder, as last read or written by this (single) writer.
+        self._cache: dict[str, dict[str, str]] | None = None
 
     @property
     def manifest_root(self) -> str:
@@ -55,55 +53,45 @@ class Warehouse:
         return f"{self.root}/etl_log"
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+    def _subfolders(self, path: str, prefix: str) -> list[str]:
+        """What follows ``prefix`` in the names of the folders under ``path``."""
+        if not self._exists(path):
+            return []
+        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
+        names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+        return [n.removeprefix(prefix) for n in names if n.startswith(prefix)]
+
+    def _versions(self) -> list[int]:
+        """Numbers of all manifests, newest first, those cut short by a crash too."""
+        return sorted((int(v) for v in self._subfolders(self.manifest_root, "version=")), reverse=True)
 
-    def _manifests(self) -> list[tuple[int, str, str, str]]:
-        if self._cache is not None:
-            return self._cache
-        self._cache = self._read_manifests()
+    def version(self) -> int:
+        """Number of the newest complete manifest (0 before the first)."""
+        complete = (v for v in self._versions() if self._exists(f"{self.manifest_root}/version={v}/_SUCCESS"))
+        return next(complete, 0)
+
+    def _published(self) -> dict[str, dict[str, str]]:
+        """Table -> part -> folder of the newest complete manifest."""
+        if self._cache is None:
+            self._cache = {}
+            newest = self.version()
+            if newest:
+                manifest = self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{self.manifest_root}/version={newest}")
+                for table, part, path in manifest.collect():
+                    self._cache.setdefault(table, {})[part] = path
         return self._cache
 
     def refresh(self) -> None:
-        """Forget cached manifests, e.g. after another writer published."""
+        """Forget the cached manifest, e.g. after another writer published."""
         self._cache = None
 
-    def _read_manifests(self) -> list[tuple[int, str, str, str]]:
-        if not self._exists(self.manifest_root):
-            return []
-        try:
-            rows = (
-                self.spark.read.schema(
-                    StructType([*_MANIFEST_SCHEMA.fields, StructField("version", LongType())])
-                )
-                .json(self.manifest_root)
-                .collect()
-            )
-        except AnalysisException:
-            return []
-        return [(r["version"], r["table_name"], r["part"], r["path"]) for r in rows]
-
-    def version(self) -> int:
-        """Number of the newest published manifest (0 before the first)."""
-        return max((e[0] for e in self._manifests()), default=0)
-
     def parts(self, table: str) -> dict[str, str]:
         """Part name -> folder of each published part of ``table``."""
-        entries = self._manifests()
-        if not entries:
-            return {}
-        latest = max(e[0] for e in entries)
-        return {part: p for v, t, part, p in entries if v == latest and t == table and p}
-
-    def current(self) -> dict[str, str]:
-        """Table name -> folder of its published version (single-part tables)."""
-        entries = self._manifests()
-        if not entries:
-            return {}
-        latest = max(e[0] for e in entries)
-        return {t: p for v, t, part, p in entries if v == latest and p and part == WHOLE}
+        return dict(self._published().get(table, {}))
 
     def exists(self, table: str) -> bool:
         return bool(self.parts(table))
@@ -139,13 +127,10 @@ class Warehouse:
 
         ``staged`` replaces whole tables (None empties one). ``parts``
         replaces only the named parts of bucketed or appended tables (None
-        removes a part). Returns the new manifest number.
+        removes a part). Returns the new manifest number, which is above that
+        of any manifest a crash cut short.
         """
-        latest = self.version()
-        tables: dict[str, dict[str, str]] = {}
-        for v, t, part, p in self._manifests():
-            if v == latest and p:
-                tables.setdefault(t, {})[part] = p
+        tables = {t: dict(ps) for t, ps in self._published().items()}
         for table, path in (staged or {}).items():
             if path is None:
                 path = self.stage(table, self.read(table).limit(0))
@@ -158,11 +143,11 @@ class Warehouse:
                     current.pop(part, None)
                 else:
                     current[part] = path
-        version = latest + 1
+        version = max(self._versions(), default=0) + 1
         rows = [(t, part, p) for t, ps in sorted(tables.items()) for part, p in sorted(ps.items())]
         manifest = self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
         manifest.write.mode("errorifexists").json(f"{self.manifest_root}/version={version}")
-        self._cache = [*self._manifests(), *[(version, t, part, p) for t, part, p in rows]]
+        self._cache = tables
         return version
 
     def stage_bucketed(self, table: str, df: DataFrame, bucket_col: str) -> dict[str, str]:
@@ -173,15 +158,7 @@ class Warehouse:
         """
         path = f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").partitionBy(bucket_col).parquet(path)
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        out = {}
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith(f"{bucket_col}="):
-                out[name.split("=", 1)[1]] = f"{path}/{name}"
-        return out
+        return {b: f"{path}/{bucket_col}={b}" for b in self._subfolders(path, f"{bucket_col}=")}
 
     def append_audit(self, events: DataFrame) -> None:
         """Append audit rows to the ``etl_log`` table."""
@@ -191,7 +168,3 @@ class Warehouse:
         if not self._exists(self.audit_path):
             return self.spark.createDataFrame([], CONTRACTS["etl_log"].schema)
         return self.spark.read.parquet(self.audit_path)
-
-    def rows(self, table: str) -> DataFrame:
-        """Row count of the published table as a one-row DataFrame."""
-        return self.read(table).agg(F.count(F.lit(1)).alias("rows"))

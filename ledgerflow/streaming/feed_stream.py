@@ -32,7 +32,7 @@ from ledgerflow.operators import mapping as M
 from ledgerflow.operators.conform import CUSTOMERS, ETL_LOG, TRANSACTIONS, conform
 from ledgerflow.operators.dedup import distinct_lines, latest_per_key
 from ledgerflow.plans.maintenance import merge_by_key
-from ledgerflow.plans.warehouse import accepted
+from ledgerflow.plans.warehouse import accepted, customer_reasons
 from ledgerflow.sources.csv_feed import CSV_OPTIONS, feed_schema, normalize_feed
 from ledgerflow.sources.tables import FEED_TEXT_COLUMNS, LINE_KEY
 from ledgerflow.sources.warehouse import Warehouse
@@ -188,30 +188,15 @@ def merge_customer_batch(wh: Warehouse, batch: DataFrame) -> None:
     state = wh.spark.read.parquet(*state_parts.values())
     # Rules over the latest lines give the same rows and reasons as over all
     # lines, since only the latest line per customer survives.
-    incoming = accepted(_candidates_from_clean(state)).select(*M.CUSTOMER_COLUMNS)
+    incoming = accepted(state.withColumn("reasons", customer_reasons())).select(*M.CUSTOMER_COLUMNS)
     base_parts = [b for b in touched if b in wh.parts(CUSTOMERS_BASE)]
     base = wh.read(CUSTOMERS_BASE, base_parts) if base_parts else wh.spark.createDataFrame([], CUSTOMERS.schema)
     values = [c for c in M.CUSTOMER_COLUMNS if c != "customer_id"]
     merged = merge_by_key(base, incoming, "customer_id", values, _now())
     merged = conform(merged, CUSTOMERS, _now()).withColumn("_bucket", key_bucket("customer_id"))
-    wh.publish(parts={CUSTOMER_LINES: dict(state_parts), "customers": dict(wh.stage_bucketed("customers", merged, "_bucket"))})
-
-
-def _candidates_from_clean(state: DataFrame) -> DataFrame:
-    from ledgerflow.functions.cleanse import GENDER_DOMAIN, text_over_limit
-    from ledgerflow.operators.checks import reasons_array
-
-    g = F.col("gender")
-    return state.withColumn(
-        "reasons",
-        reasons_array(
-            {
-                "bad_gender": g.isNotNull() & ~g.isin(*GENDER_DOMAIN),
-                "long_customer_id": text_over_limit("customer_id", CUSTOMERS.text_limits["customer_id"]),
-                "long_location": text_over_limit("location", CUSTOMERS.text_limits["location"]),
-            }
-        ),
-    )
+    written = wh.stage_bucketed("customers", merged, "_bucket")
+    # A touched bucket without rows lost its last customer and is removed.
+    wh.publish(parts={CUSTOMER_LINES: state_parts, "customers": {b: written.get(b) for b in touched}})
 
 
 def upsert_customers(
@@ -325,9 +310,9 @@ def failure_alerts(
     """Tables whose loads failed at least ``k`` times in one calendar day."""
     stream = spark.readStream.schema(ETL_LOG.schema).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(log_dir)
     failed = stream.where((F.col("process") == "load") & (F.col("status") == "failed"))
-    # Event time must be a session-zone timestamp; windows then start at
-    # midnight of the session zone and convert back unchanged.
-    failed = failed.withColumn("_t", F.col("etl_date").cast("timestamp"))
+    # Windows start at midnight UTC, so the log's wall-clock time is read as UTC
+    # whatever the session's zone.
+    failed = failed.withColumn("_t", F.concat(F.col("etl_date").cast("string"), F.lit("Z")).cast("timestamp"))
     counts = (
         failed.withWatermark("_t", "1 day")
         .groupBy(F.window("_t", "1 day").alias("w"), "table_name")
@@ -336,10 +321,11 @@ def failure_alerts(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        day = F.date_from_unix_date((F.unix_seconds("w.start") / 86_400).cast("int"))
         batch.select(
             "table_name",
-            F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+            day.cast("timestamp_ntz").alias("window_start"),
+            F.date_add(day, 1).cast("timestamp_ntz").alias("window_end"),
             "failures",
             F.lit(batch_id).alias("batch_id"),
         ).write.mode("append").parquet(out_dir)

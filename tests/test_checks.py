@@ -20,7 +20,7 @@ def test_unique_lets_nulls_repeat(spark):
 def test_foreign_key_ignores_null_references(spark):
     child = spark.createDataFrame([("c1",), ("c9",), ("c9",), (None,)], "cid string")
     parent = spark.createDataFrame([("c1",), ("c2",)], "id string")
-    got = rows_of(C.foreign_key_orphans(child, "cid", parent, "id", "tx", small_parent=True))
+    got = rows_of(C.foreign_key_orphans(child, "cid", parent, "id", "tx"))
     assert got == [("tx", "cid", "c9", 2)]
 
 

@@ -114,9 +114,22 @@ def test_segments_cover_every_scored_customer(spark, folder):
     assert seg.select("segment").distinct().count() > 1
 
 
-def test_rankings_agree_on_both_paths(spark, folder, monkeypatch):
-    windowed = sorted(map(tuple, reports.customer_rfm_scores(spark, folder).collect()))
-    ranked = sorted(map(tuple, reports.location_spend_ranking(spark, folder).collect()))
-    monkeypatch.setattr(reports, "SMALL_RANKING", 0)
-    assert sorted(map(tuple, reports.customer_rfm_scores(spark, folder).collect())) == windowed
-    assert sorted(map(tuple, reports.location_spend_ranking(spark, folder).collect())) == ranked
+def test_rankings_follow_a_plain_sort(spark, folder):
+    base = [r for r in reports.customer_spend_summary(spark, folder).collect() if r["last_date"] is not None]
+    n = len(base)
+
+    def scores(key):
+        return {r["customer_id"]: 1 + 5 * i // n for i, r in enumerate(sorted(base, key=key))}
+
+    want = {
+        "r_score": scores(lambda r: (r["last_date"], r["customer_id"])),
+        "f_score": scores(lambda r: (r["transactions"], r["customer_id"])),
+        "m_score": scores(lambda r: (r["total_amount"], r["customer_id"])),
+    }
+    got = reports.customer_rfm_scores(spark, folder).collect()
+    assert len(got) == n
+    assert all(r[c] == want[c][r["customer_id"]] for r in got for c in want)
+
+    towns = reports.location_spend_ranking(spark, folder).collect()
+    totals = sorted({r["total_amount"] for r in towns}, reverse=True)
+    assert towns and all(r["rank"] == 1 + totals.index(r["total_amount"]) for r in towns)

@@ -136,3 +136,79 @@ def test_customer_upsert_keeps_untouched_rows(spark, small):
     for cid, row in before.items():
         if cid not in fed:
             assert after[cid] == row
+
+
+@pytest.mark.parametrize("lookup", ["education_status", "marital_status"])
+def test_refreshing_one_lookup_keeps_the_campaign_whole(spark, small, loaded, lookup):
+    want = rows_of(loaded.read("marketing_campaign_deposit"))
+    fresh, _ = run_load(spark, small, [lookup], load_time=LOAD_TIME)
+    assert rows_of(fresh.read("marketing_campaign_deposit")) == want
+
+
+def test_resumed_loads_go_to_the_given_warehouse(spark, small, loaded):
+    wh, _ = run_load(spark, small, ["education_status"], load_time=LOAD_TIME)
+    decisions = MT.resume_failed_loads(spark, small, warehouse=wh).collect()
+    for r in decisions:
+        if r["reload"]:
+            assert rows_of(wh.read(r["table_name"])) == rows_of(loaded.read(r["table_name"]))
+
+
+def test_failed_publish_is_one_failed_event(spark, small):
+    wh = Warehouse(spark, run_dir(spark, "test-publish"))
+
+    def broken(staged):
+        raise OSError("disk full")
+
+    wh.publish = broken
+    with pytest.raises(OSError):
+        WarehouseLoad(spark, SourceTables.from_folder(spark, small), wh, LOAD_TIME).run(["education_status"])
+    assert wh.read_audit().where(F.col("status") == "failed").count() == 1
+    assert not wh.exists("education_status")
+
+
+def test_empty_and_unfinished_manifests_do_not_block(spark):
+    wh = Warehouse(spark, run_dir(spark, "test-manifests"))
+    wh.publish(parts={})
+    wh.publish({"t": wh.stage("t", spark.range(3))})
+    # What a crash while writing a manifest leaves: a folder without its success mark.
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{wh.manifest_root}/version=3")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    again = Warehouse(spark, wh.root)
+    assert again.version() == 2 and again.read("t").count() == 3
+    assert again.publish({"t": again.stage("t", spark.range(5))}) == 4
+    assert Warehouse(spark, wh.root).read("t").count() == 5
+
+
+def test_stamps_do_not_depend_on_zones(spark):
+    from ledgerflow.operators.conform import wall_clock
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        text = spark.range(1).select(wall_clock(LOAD_TIME).cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert text == "2025-01-01 00:00:00"
+
+
+def test_scrubbed_messages_keep_addresses(spark):
+    from ledgerflow.plans.audit import scrub_credentials, scrub_text
+
+    cases = {  # made-up secrets for the test
+        "at //db:5432/x?user=u&password=p@ss now": "at //db:5432/x?user=u&password=*** now",
+        "pg://bob:p@ss@db:5432/x": "pg://bob:***@db:5432/x",
+        "pg://bob:s3@db/x?mail=a@b": "pg://bob:***@db/x?mail=a@b",
+        "pg://db:5432/x?mail=a@b": "pg://db:5432/x?mail=a@b",
+    }
+    assert [scrub_text(t) for t in cases] == list(cases.values())
+    df = spark.createDataFrame([(t, w) for t, w in cases.items()], "t string, w string")
+    assert df.where(scrub_credentials("t") != F.col("w")).count() == 0
+
+
+def test_nine_column_drop_files_are_read(spark, tmp_path):
+    from ledgerflow.sources.csv_feed import FEED_HEADERS, read_drop_files
+
+    header = ",".join(FEED_HEADERS.values())
+    (tmp_path / "day.csv").write_text(header + "\n" + ",".join("abcdefghi") + "\n")
+    row = read_drop_files(spark, str(tmp_path)).first()
+    assert row["transactionid"] == "a" and row["transactionamount_inr"] == "i" and row["line_no"] is None
