@@ -212,3 +212,20 @@ def test_nine_column_drop_files_are_read(spark, tmp_path):
     (tmp_path / "day.csv").write_text(header + "\n" + ",".join("abcdefghi") + "\n")
     row = read_drop_files(spark, str(tmp_path)).first()
     assert row["transactionid"] == "a" and row["transactionamount_inr"] == "i" and row["line_no"] is None
+
+
+def test_customer_rejected_by_a_later_batch_leaves_the_table(spark):
+    from ledgerflow.sources.tables import FEED_TEXT_COLUMNS
+    from ledgerflow.streaming.feed_stream import merge_customer_batch
+
+    schema = ", ".join(f"{c} string" for c in FEED_TEXT_COLUMNS) + ", file_name string, line_no bigint"
+
+    def batch(gender, file_name):
+        line = ("T1", "C1", "1/2/90", gender, "PUNE", "10.5", "1/3/24", "101010", "5", file_name, 1)
+        return spark.createDataFrame([line], schema)
+
+    wh = Warehouse(spark, run_dir(spark, "test-rejected"))
+    merge_customer_batch(wh, batch("M", "a.csv"))
+    assert [r["customer_id"] for r in wh.read("customers").collect()] == ["C1"]
+    merge_customer_batch(wh, batch("X", "b.csv"))
+    assert wh.read("customers").count() == 0
