@@ -10,13 +10,11 @@ time is assumed.
 Layout under ``root``::
 
     tables/<table>/<version id>/part-*.parquet   data of one version
-    tables/<table>/<version id>/_bucket=<b>/     one bucket of a bucketed table
     _manifests/version=<n>/part-*.json           (table, part) -> folder
     etl_log/part-*.parquet                       append-only audit table
 
-A table is the union of its parts. Full refreshes publish one part; tables
-merged incrementally are split into hash buckets of their key, so a merge
-rewrites only the buckets its input touches.
+A table is the union of its parts. Full refreshes publish one part; streams
+append a part per batch and replace them all by one part now and then.
 """
 
 from __future__ import annotations
@@ -96,13 +94,9 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return bool(self.parts(table))
 
-    def read(self, table: str, parts: list[str] | None = None) -> DataFrame:
-        """The published rows of ``table`` (empty, typed, if never loaded).
-
-        ``parts`` restricts the read to those parts (for bucketed tables).
-        """
-        found = self.parts(table)
-        paths = [found[p] for p in (parts if parts is not None else sorted(found)) if p in found]
+    def read(self, table: str) -> DataFrame:
+        """The published rows of ``table`` (empty, typed, if never loaded)."""
+        paths = [path for _, path in sorted(self.parts(table).items())]
         if not paths:
             if table in CONTRACTS:
                 return self.spark.createDataFrame([], CONTRACTS[table].schema)
@@ -126,7 +120,7 @@ class Warehouse:
         """Make staged versions current, all together, in one manifest.
 
         ``staged`` replaces whole tables (None empties one). ``parts``
-        replaces only the named parts of bucketed or appended tables (None
+        replaces only the named parts of appended tables (None
         removes a part). Returns the new manifest number, which is above that
         of any manifest a crash cut short.
         """
@@ -150,16 +144,6 @@ class Warehouse:
         self._cache = tables
         return version
 
-    def stage_bucketed(self, table: str, df: DataFrame, bucket_col: str) -> dict[str, str]:
-        """Write ``df`` split by ``bucket_col``; return bucket -> folder.
-
-        Only buckets holding rows get a folder; the bucket column itself is
-        not stored in the files.
-        """
-        path = f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").partitionBy(bucket_col).parquet(path)
-        return {b: f"{path}/{bucket_col}={b}" for b in self._subfolders(path, f"{bucket_col}=")}
-
     def append_audit(self, events: DataFrame) -> None:
         """Append audit rows to the ``etl_log`` table."""
         events.write.mode("append").parquet(self.audit_path)

@@ -1,12 +1,13 @@
 """Structured Streaming jobs over bank drop files and the audit log.
 
 * ``ingest_transactions``: drop files arrive in a watched folder; each
-  micro-batch is cleaned and merged into the warehouse transactions table by
+  micro-batch is cleaned and appended; once the files at hand are read, all
+  appended lines are merged into the warehouse transactions table together, by
   transaction id, the latest line (greatest file name, then line number)
-  winning. The merge keeps, per id, the maximum of (file_name, line_no), an
-  associative and idempotent rule, so a batch replayed after a crash changes
-  nothing and the final table does not depend on how files were batched.
-  NULL-id lines go to a quarantine table, de-duplicated by line.
+  winning. Keeping the maximum of (file_name, line_no) per id is associative
+  and idempotent, so a batch replayed after a crash changes nothing and the
+  final table does not depend on how files were batched. NULL-id lines go to
+  a quarantine table, de-duplicated by line.
 * ``daily_totals``: event-time daily totals with a 7-day watermark taken
   from the files processed before each file; late lines are dropped.
 * ``upsert_customers``: keeps the customers table current from the stream.
@@ -22,9 +23,9 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import cleanse as R
@@ -38,10 +39,11 @@ from ledgerflow.sources.tables import FEED_TEXT_COLUMNS, LINE_KEY
 from ledgerflow.sources.warehouse import Warehouse
 
 TXN_LINES = "_stream_transaction_lines"
-# Hash buckets of the merged tables' keys; a batch rewrites only its own.
-STATE_BUCKETS = 64
+QUARANTINE = "quarantine_transactions"
 CUSTOMER_LINES = "_stream_customer_lines"
 CUSTOMERS_BASE = "_stream_customers_base"
+# Part that holds what earlier runs of a stream appended.
+FOLDED = "folded"
 BatchHook = Callable[[int, str], None]
 
 
@@ -92,59 +94,56 @@ def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
+def _part(batch_id: int) -> str:
+    return f"batch-{batch_id:012d}"
+
+
 # ------------------------------------------------------------ transactions
 
 
-def key_bucket(key: str, buckets: int = STATE_BUCKETS) -> Column:
-    """Hash bucket of a key column, the unit an incremental merge rewrites."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("string")
+def append_lines(wh: Warehouse, table: str, lines: DataFrame, key: str, columns: Sequence[str], batch_id: int) -> dict:
+    """Stage the latest line per key of one batch as a part named after the batch."""
+    latest = latest_per_key(lines.where(F.col(key).isNotNull()), key, values=[*LINE_KEY, *columns])
+    return {table: {_part(batch_id): wh.stage(table, latest)}}
+
 
+def fold_parts(wh: Warehouse, table: str, rows: DataFrame) -> dict:
+    """Stage ``rows`` as the one part that replaces all present parts of ``table``."""
+    return {table: {**dict.fromkeys(wh.parts(table)), FOLDED: wh.stage(table, rows)}}
 
-def merge_transaction_batch(wh: Warehouse, batch: DataFrame, batch_id: int, hook: BatchHook | None = None) -> None:
-    """Merge one micro-batch of raw feed lines into the transactions table.
 
-    Only the hash buckets of the batch's transaction ids are read and
-    rewritten, in the line state and in the table; NULL-id lines are
-    appended to the quarantine as a new part, minus lines already there.
+def append_transaction_batch(wh: Warehouse, batch: DataFrame, batch_id: int, hook: BatchHook | None = None) -> None:
+    """Append one micro-batch of raw feed lines: keyed lines, and NULL-id lines to quarantine.
+
+    Nothing written before is read, so a batch costs the same however large the
+    table is. A replayed batch replaces its own parts. Copies of a line stand in
+    one file, and a file belongs to one batch.
     """
-    lines = M.clean_transactions(batch, keep=LINE_KEY)
-    null_ids = lines.where(F.col("transaction_id").isNull()).select(
-        F.lit("transactions").alias("table_name"), F.lit(None).cast("string").alias("key_value"),
-        "file_name", "line_no", F.array(F.lit("missing_transaction_id")).alias("reasons"),
-    ).dropDuplicates(list(LINE_KEY))
-    keyed = lines.where(F.col("transaction_id").isNotNull()).withColumn("_bucket", key_bucket("transaction_id"))
-    # The set of touched buckets is bounded by the bucket count.
-    touched = sorted(r[0] for r in keyed.select("_bucket").distinct().collect())
-    parts: dict[str, dict[str, str | None]] = {}
-    if touched:
-        earlier = [b for b in touched if b in wh.parts(TXN_LINES)]
-        if earlier:
-            old = wh.read(TXN_LINES, earlier).withColumn("_bucket", key_bucket("transaction_id"))
-            keyed = old.unionByName(keyed)
-        values = ["file_name", "line_no", *M.TRANSACTION_COLUMNS[1:]]
-        state = latest_per_key(keyed, ["_bucket", "transaction_id"], values=values)
-        state_parts = wh.stage_bucketed(TXN_LINES, state, "_bucket")
-        rows = wh.spark.read.parquet(*state_parts.values())
-        current = [b for b in touched if b in wh.parts("transactions")]
-        cur = wh.read("transactions", current) if current else wh.spark.createDataFrame([], TRANSACTIONS.schema)
-        values = [c for c in M.TRANSACTION_COLUMNS if c != "transaction_id"]
-        merged = merge_by_key(cur, rows.select(*M.TRANSACTION_COLUMNS), "transaction_id", values, _now())
-        merged = conform(merged, TRANSACTIONS, _now()).withColumn("_bucket", key_bucket("transaction_id"))
-        parts[TXN_LINES] = dict(state_parts)
-        parts["transactions"] = dict(wh.stage_bucketed("transactions", merged, "_bucket"))
-    # A replayed batch replaces its own part, so lines it wrote before are
-    # not counted as seen; lines from other batches are.
-    part = f"batch-{batch_id}"
-    others = [p for p in wh.parts("quarantine_transactions") if p != part]
-    if others:
-        seen = wh.read("quarantine_transactions", others).select(*LINE_KEY)
-        null_ids = null_ids.join(seen, list(LINE_KEY), "left_anti")
-    null_path = wh.stage("quarantine_transactions", null_ids)
-    if not wh.spark.read.parquet(null_path).isEmpty():
-        parts["quarantine_transactions"] = {part: null_path}
-    if hook:
-        hook(batch_id, "staged")
-    wh.publish(parts=parts)
+    lines = M.clean_transactions(batch, keep=LINE_KEY).persist()
+    try:
+        parts = append_lines(wh, TXN_LINES, lines, "transaction_id", M.TRANSACTION_COLUMNS[1:], batch_id)
+        null_ids = distinct_lines(lines.where(F.col("transaction_id").isNull())).select(
+            F.lit("transactions").alias("table_name"), F.lit(None).cast("string").alias("key_value"),
+            "file_name", "line_no", F.array(F.lit("missing_transaction_id")).alias("reasons"),
+        )
+        parts[QUARANTINE] = {_part(batch_id): wh.stage(QUARANTINE, null_ids)}
+        if hook:
+            hook(batch_id, "staged")
+        wh.publish(parts=parts)
+    finally:
+        lines.unpersist()
+
+
+def fold_transactions(wh: Warehouse) -> None:
+    """Bring the transactions table up to date with the lines appended since the last fold."""
+    if not set(wh.parts(TXN_LINES)) - {FOLDED}:
+        return
+    values = M.TRANSACTION_COLUMNS[1:]
+    parts = fold_parts(wh, TXN_LINES, latest_per_key(wh.read(TXN_LINES), "transaction_id", values=[*LINE_KEY, *values]))
+    latest = wh.read_staged(parts[TXN_LINES][FOLDED]).select(*M.TRANSACTION_COLUMNS)
+    merged = merge_by_key(wh.read("transactions"), latest, "transaction_id", values, _now())
+    parts |= fold_parts(wh, QUARANTINE, wh.read(QUARANTINE))
+    wh.publish({"transactions": wh.stage("transactions", conform(merged, TRANSACTIONS, _now()))}, parts)
 
 
 def ingest_transactions(
@@ -158,45 +157,38 @@ def ingest_transactions(
     """Process every drop file now in ``drop_dir``; return the transactions."""
     stream = read_drop_stream(spark, drop_dir, files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: merge_transaction_batch(warehouse, df, bid, hook)
+        lambda df, bid: append_transaction_batch(warehouse, df, bid, hook)
     )
     _run(writer, checkpoint)
+    fold_transactions(warehouse)
     return warehouse.read("transactions")
 
 
 # --------------------------------------------------------------- customers
 
 
-def merge_customer_batch(wh: Warehouse, batch: DataFrame) -> None:
-    """Fold a batch into the latest line per customer; re-merge its buckets.
+def append_customer_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Append the latest line per customer of one micro-batch."""
+    lines = M.clean_customers(batch, keep=LINE_KEY)
+    wh.publish(parts=append_lines(wh, CUSTOMER_LINES, lines, "customer_id", M.CUSTOMER_COLUMNS[1:], batch_id))
 
-    Only the hash buckets of the batch's customer ids are touched. For each,
-    the target is recomputed from the original table's bucket and the
-    current latest lines, so a customer rejected by a later line is never
-    left half-merged.
+
+def fold_customers(wh: Warehouse) -> None:
+    """Bring the customers table up to date with the lines appended since the last fold.
+
+    It is merged anew from the table before the stream and the latest lines, so
+    a customer that a later line gets rejected is never left half-merged.
     """
-    lines = M.clean_customers(batch, keep=LINE_KEY).where(F.col("customer_id").isNotNull())
-    lines = lines.withColumn("_bucket", key_bucket("customer_id"))
-    touched = sorted(r[0] for r in lines.select("_bucket").distinct().collect())
-    if not touched:
+    if not set(wh.parts(CUSTOMER_LINES)) - {FOLDED}:
         return
-    earlier = [b for b in touched if b in wh.parts(CUSTOMER_LINES)]
-    if earlier:
-        lines = wh.read(CUSTOMER_LINES, earlier).withColumn("_bucket", key_bucket("customer_id")).unionByName(lines)
-    values = ["file_name", "line_no", *M.CUSTOMER_COLUMNS[1:]]
-    state_parts = wh.stage_bucketed(CUSTOMER_LINES, latest_per_key(lines, ["_bucket", "customer_id"], values=values), "_bucket")
-    state = wh.spark.read.parquet(*state_parts.values())
+    values = M.CUSTOMER_COLUMNS[1:]
+    parts = fold_parts(wh, CUSTOMER_LINES, latest_per_key(wh.read(CUSTOMER_LINES), "customer_id", values=[*LINE_KEY, *values]))
     # Rules over the latest lines give the same rows and reasons as over all
     # lines, since only the latest line per customer survives.
-    incoming = accepted(state.withColumn("reasons", customer_reasons())).select(*M.CUSTOMER_COLUMNS)
-    base_parts = [b for b in touched if b in wh.parts(CUSTOMERS_BASE)]
-    base = wh.read(CUSTOMERS_BASE, base_parts) if base_parts else wh.spark.createDataFrame([], CUSTOMERS.schema)
-    values = [c for c in M.CUSTOMER_COLUMNS if c != "customer_id"]
-    merged = merge_by_key(base, incoming, "customer_id", values, _now())
-    merged = conform(merged, CUSTOMERS, _now()).withColumn("_bucket", key_bucket("customer_id"))
-    written = wh.stage_bucketed("customers", merged, "_bucket")
-    # A touched bucket without rows lost its last customer and is removed.
-    wh.publish(parts={CUSTOMER_LINES: state_parts, "customers": {b: written.get(b) for b in touched}})
+    latest = wh.read_staged(parts[CUSTOMER_LINES][FOLDED]).withColumn("reasons", customer_reasons())
+    base = wh.read(CUSTOMERS_BASE) if wh.exists(CUSTOMERS_BASE) else wh.spark.createDataFrame([], CUSTOMERS.schema)
+    merged = merge_by_key(base, accepted(latest).select(*M.CUSTOMER_COLUMNS), "customer_id", values, _now())
+    wh.publish({"customers": wh.stage("customers", conform(merged, CUSTOMERS, _now()))}, parts)
 
 
 def upsert_customers(
@@ -209,16 +201,15 @@ def upsert_customers(
 ) -> DataFrame:
     """Keep ``warehouse``'s customers current from the drop-file stream.
 
-    ``base`` is the customers table before the stream; it is stored split
-    into the same buckets as the target, which starts equal to it.
+    ``base`` is the customers table before the stream's first run, which stores
+    it; later runs go on from there and don't read it.
     """
-    bucketed = base.withColumn("_bucket", key_bucket("customer_id"))
-    base_parts = warehouse.stage_bucketed(CUSTOMERS_BASE, bucketed, "_bucket")
-    target_parts = warehouse.stage_bucketed("customers", bucketed, "_bucket")
-    warehouse.publish(parts={CUSTOMERS_BASE: base_parts, "customers": target_parts})
+    if not warehouse.exists(CUSTOMERS_BASE):
+        path = warehouse.stage(CUSTOMERS_BASE, base)
+        warehouse.publish({CUSTOMERS_BASE: path, "customers": path})
     stream = read_drop_stream(spark, drop_dir, files_per_trigger)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: merge_customer_batch(warehouse, df))
-    _run(writer, checkpoint)
+    _run(stream.writeStream.foreachBatch(lambda df, bid: append_customer_batch(warehouse, df, bid)), checkpoint)
+    fold_customers(warehouse)
     return warehouse.read("customers")
 
 
@@ -245,7 +236,7 @@ def merge_daily_batch(wh: Warehouse, batch: DataFrame, batch_id: int, known: dic
     published batch's latest date.
     """
     spark = batch.sparkSession
-    part = f"batch-{batch_id:012d}"
+    part = _part(batch_id)
     events = distinct_lines(
         batch.select(
             *LINE_KEY,

@@ -216,7 +216,7 @@ def test_nine_column_drop_files_are_read(spark, tmp_path):
 
 def test_customer_rejected_by_a_later_batch_leaves_the_table(spark):
     from ledgerflow.sources.tables import FEED_TEXT_COLUMNS
-    from ledgerflow.streaming.feed_stream import merge_customer_batch
+    from ledgerflow.streaming.feed_stream import append_customer_batch, fold_customers
 
     schema = ", ".join(f"{c} string" for c in FEED_TEXT_COLUMNS) + ", file_name string, line_no bigint"
 
@@ -225,7 +225,37 @@ def test_customer_rejected_by_a_later_batch_leaves_the_table(spark):
         return spark.createDataFrame([line], schema)
 
     wh = Warehouse(spark, run_dir(spark, "test-rejected"))
-    merge_customer_batch(wh, batch("M", "a.csv"))
+    append_customer_batch(wh, batch("M", "a.csv"), 0)
+    fold_customers(wh)
     assert [r["customer_id"] for r in wh.read("customers").collect()] == ["C1"]
-    merge_customer_batch(wh, batch("X", "b.csv"))
+    append_customer_batch(wh, batch("X", "b.csv"), 1)
+    fold_customers(wh)
     assert wh.read("customers").count() == 0
+
+
+def test_stream_batches_append_without_reading_the_table(spark):
+    from ledgerflow.sources.tables import FEED_TEXT_COLUMNS
+    from ledgerflow.streaming.feed_stream import append_transaction_batch, fold_transactions
+
+    schema = ", ".join(f"{c} string" for c in FEED_TEXT_COLUMNS) + ", file_name string, line_no bigint"
+
+    def batch(*lines):  # made-up lines: id, amount, file
+        rest = ("C1", "1/2/90", "M", "PUNE", "10.5", "1/3/24", "101010")
+        return spark.createDataFrame([(t, *rest, amount, name, n) for n, (t, amount, name) in enumerate(lines)], schema)
+
+    def amounts():
+        return {r["transaction_id"]: r["transaction_amount"] for r in wh.read("transactions").collect()}
+
+    wh = Warehouse(spark, run_dir(spark, "test-append"))
+    second = batch(("T1", "3", "b.csv"), (None, "9", "b.csv"))
+    append_transaction_batch(wh, batch(("T1", "1", "a.csv"), ("T1", "2", "a.csv"), ("T2", "5", "a.csv")), 0)
+    append_transaction_batch(wh, second, 1)
+    wh.read = lambda table: pytest.fail(f"a batch read {table}")
+    append_transaction_batch(wh, second, 1)  # replayed after a crash
+    del wh.read
+    fold_transactions(wh)
+    assert amounts() == {"T1": 3.0, "T2": 5.0} and wh.read("quarantine_transactions").count() == 1
+    # A later run goes on from the folded lines; an older file does not win.
+    append_transaction_batch(wh, batch(("T1", "7", "a2.csv"), ("T2", "6", "c.csv")), 2)
+    fold_transactions(wh)
+    assert amounts() == {"T1": 3.0, "T2": 6.0} and wh.read("quarantine_transactions").count() == 1
