@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -27,9 +27,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.plans.campaign import with_lookup_labels
-from ledgerflow.plans.reports import DEFAULT_AS_OF, _transactions, customer_spend_summary
 from ledgerflow.operators import mapping as M
+from ledgerflow.plans.campaign import with_lookup_labels
+from ledgerflow.plans.reports import DEFAULT_AS_OF, customer_spend_summary
+from ledgerflow.plans.warehouse import latest_transactions, without_rejected
 from ledgerflow.session import materialize, run_dir
 from ledgerflow.sources import tables as T
 
@@ -123,31 +124,53 @@ def customer_segments_kmeans(
 ANOMALY_Z = 3.5
 # Scale turning a median absolute deviation into a standard deviation.
 MAD_SCALE = 1.4826
+# Evenly spaced quantiles that stand for a customer's amounts.
+PROFILE_POINTS = 200
+
+
+def amount_profiles(tx: DataFrame) -> DataFrame:
+    """Usual amounts and hours of each customer, from one grouped pass.
+
+    ``tx`` holds customer_id, log_amount and hour. Returns per customer: rows,
+    the median (centre) of log_amount, the median distance from it (deviation)
+    and hour_rows, an array of row counts for hours 0 to 23. The deviation is
+    taken over evenly spaced quantiles, which spares a second pass with the
+    median joined to every row.
+    """
+    points = [0.5] + [(i + 0.5) / PROFILE_POINTS for i in range(PROFILE_POINTS)]
+    profiles = tx.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("log_amount", points, 10_000).alias("_q"),
+        F.array(*[F.count_if(F.col("hour") == h) for h in range(24)]).alias("hour_rows"),
+    )
+    centre = F.col("_q")[0]
+    distances = F.array_sort(F.transform(F.slice("_q", 2, PROFILE_POINTS), lambda q: F.abs(q - centre)))
+    return profiles.select(
+        "customer_id", "rows", centre.alias("centre"), distances[PROFILE_POINTS // 2 - 1].alias("deviation"), "hour_rows"
+    )
 
 
 def transaction_amount_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    """Transactions whose amount or hour is unusual for their own customer."""
-    tx = _transactions(spark, folder).where(F.col("customer_id").isNotNull())
+    """Transactions whose amount or hour is unusual for their own customer.
+
+    Rejected customers are left out of the profiles, so each transaction is
+    joined once, and as nothing is grouped afterwards a hot customer's rows can
+    be split over tasks.
+    """
+    feed = T.bank_feed(spark, folder)
     amount = F.col("transaction_amount")
-    tx = tx.where(amount.isNotNull() & ~F.isnan(amount)).withColumn(
-        "_log_amt", F.signum(amount) * F.log1p(F.abs(amount))
-    ).withColumn("_hour", F.substring("transaction_time", 1, 2).cast("int"))
-    prof = tx.groupBy("customer_id").agg(
-        F.percentile_approx("_log_amt", 0.5, 10_000).alias("_med"),
-        F.count(F.lit(1)).alias("_n"),
+    tx = latest_transactions(feed).where(F.col("customer_id").isNotNull() & amount.isNotNull() & ~F.isnan(amount))
+    tx = tx.withColumn("log_amount", F.signum(amount) * F.log1p(F.abs(amount))).withColumn(
+        "hour", F.substring("transaction_time", 1, 2).cast("int")
     )
-    dev = tx.join(prof, "customer_id").withColumn("_absdev", F.abs(F.col("_log_amt") - F.col("_med")))
-    mad = dev.groupBy("customer_id").agg(F.percentile_approx("_absdev", 0.5, 10_000).alias("_mad"))
-    hours = tx.where(F.col("_hour").isNotNull()).groupBy("customer_id", "_hour").agg(F.count(F.lit(1)).alias("_hn"))
-    scored = dev.join(mad, "customer_id").join(hours, ["customer_id", "_hour"], "left")
-    spread = F.greatest(F.col("_mad") * MAD_SCALE, F.lit(0.05))
-    z = (F.col("_log_amt") - F.col("_med")) / spread
+    scored = tx.join(without_rejected(amount_profiles(tx), feed), "customer_id")
+    z = (F.col("log_amount") - F.col("centre")) / F.greatest(F.col("deviation") * MAD_SCALE, F.lit(0.05))
     # An hour the customer used in under 1% of their transactions is rare.
-    rare_hour = F.col("_hour").isNotNull() & (F.coalesce(F.col("_hn"), F.lit(0)) < F.col("_n") * 0.01)
+    rare_hour = F.coalesce(F.get("hour_rows", F.col("hour")) < F.col("rows") * 0.01, F.lit(False))
     out = scored.select(
         "transaction_id", "customer_id", "transaction_date", "transaction_time", "transaction_amount",
         z.alias("amount_z"), rare_hour.alias("rare_hour"),
-        ((F.abs(z) > ANOMALY_Z) & (F.col("_n") >= 10)).alias("unusual_amount"),
+        ((F.abs(z) > ANOMALY_Z) & (F.col("rows") >= 10)).alias("unusual_amount"),
     )
     return out.where(F.col("unusual_amount") | (F.col("rare_hour") & (F.abs(F.col("amount_z")) > 2)))
 
