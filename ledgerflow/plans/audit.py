@@ -14,7 +14,7 @@ import re
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.conform import ETL_LOG, WAREHOUSE_TABLES, children_of
@@ -121,6 +121,39 @@ def audit_duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def etl_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The single runs behind the audit history: start, end, tables loaded and failed.
+
+    A run starts with the extraction of the education lookup; events belong to the
+    latest start before them. Events are first summed per moment, starts are
+    carried forward within each day, and only one row per day passes through
+    the window that carries them from day to day.
+    """
+    log = T.audit_history(spark, folder).where(F.col("etl_date").isNotNull())
+    starts = (F.col("step") == "sources") & (F.col("process") == "extraction") & (F.col("table_name") == "education_status")
+    loaded = (F.col("process") == "load") & (F.col("status") == SUCCESS)
+    loaded = loaded & F.col("table_name").isin([c.name for c in WAREHOUSE_TABLES])
+    failed = F.col("status") == FAILED
+    moments = log.groupBy("etl_date").agg(
+        F.max(F.when(starts, F.col("etl_date"))).alias("start"),
+        F.collect_set(F.when(loaded, F.col("table_name"))).alias("loaded"),
+        F.collect_set(F.when(failed, F.col("table_name"))).alias("failed"),
+        (F.count_if(failed) > 0).alias("any_failed"),
+    ).withColumn("day", F.to_date("etl_date"))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("day").agg(F.max("start").alias("start")).select("day", F.max("start").over(earlier).alias("before"))
+    so_far = F.max("start").over(Window.partitionBy("day").orderBy("etl_date"))
+    events = moments.withColumn("latest", so_far).join(days, "day")
+    runs = events.groupBy(F.coalesce("latest", "before").alias("started_at")).agg(
+        F.max("etl_date").alias("last_event_at"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("loaded")))).alias("tables_loaded"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("failed")))).alias("failed_tables"),
+        F.max("any_failed").alias("_failed"),
+    )
+    complete = (F.col("tables_loaded") == len(WAREHOUSE_TABLES)) & ~F.col("_failed")
+    return runs.where(F.col("started_at").isNotNull()).withColumn("complete", complete).drop("_failed")
+
+
 def scrubbed_audit(log: DataFrame) -> DataFrame:
     """The audit rows with credentials removed from ``error_msg``."""
     return log.withColumn("error_msg", scrub_credentials("error_msg"))

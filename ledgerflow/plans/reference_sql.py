@@ -614,6 +614,67 @@ FROM bank_transaction_raw"""
     for c, cond in _INVALID.items()
 )
 
+FEED_ARRIVAL_LAG_PROFILE_SQL = f"""
+SELECT file_name, CAST(try_strptime(regexp_extract(file_name, '(\\d{{8}})', 1), '%Y%m%d')::DATE
+                       - {short_date_sql('transactiondate')} AS INTEGER) AS days_late, count(*) AS lines
+FROM {DISTINCT_LINES} GROUP BY ALL
+"""
+
+
+def rule_impact_sql(table: str, column: str, source: str, now: str, then: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE a <> b) AS changed_rows,
+       count(*) FILTER (WHERE a IS NULL AND b IS NOT NULL) AS gained_rows,
+       count(*) FILTER (WHERE a IS NOT NULL AND b IS NULL) AS lost_rows
+FROM (SELECT {now} AS a, {then} AS b FROM {source})
+"""
+
+
+def amount_or_null_sql(x: str) -> str:
+    return f"(CASE WHEN NOT isnan({round_amount_sql(x)}) THEN {round_amount_sql(x)} END)"
+
+
+MAPPING_RULE_IMPACT_SQL = " UNION ALL ".join(
+    rule_impact_sql(table, column, "bank_transaction_raw", now, then)
+    for table, column, now, then in (
+        ("customers", "birth_date", short_date_sql("customerdob"), short_date_sql("customerdob", documented=True)),
+        ("customers", "gender", gender_sql("custgender"),
+         "CASE WHEN custgender = 'M' THEN 'Male' WHEN custgender = 'F' THEN 'Female' ELSE 'Other' END"),
+        ("customers", "account_balance", amount_or_null_sql("custaccountbalance"), decimal_sql("custaccountbalance")),
+        ("transactions", "transaction_date", short_date_sql("transactiondate"), short_date_sql("transactiondate", documented=True)),
+        ("transactions", "transaction_time", epoch_time_sql("transactiontime"), packed_time_sql("transactiontime")),
+        ("transactions", "transaction_amount", amount_or_null_sql("transactionamount_inr"), decimal_sql("transactionamount_inr")),
+    )
+) + " UNION ALL " + rule_impact_sql(
+    "marketing_campaign_deposit", "balance", "marketing_campaign_deposit",
+    lenient_int_sql("replace(balance, '$', ' ')"), lenient_int_sql("replace(balance, '$', '')"),
+)
+
+TRANSACTION_BURSTS_SQL = f"""
+WITH l AS (SELECT *, row_number() OVER (PARTITION BY transactionid ORDER BY file_name DESC, line_no DESC) AS rn
+           FROM bank_transaction_raw WHERE transactionid IS NOT NULL),
+m AS (SELECT customerid AS customer_id, {short_date_sql('transactiondate')} + CAST({packed_time_sql('transactiontime')} AS TIME) AS t,
+             {decimal_sql('transactionamount_inr')} AS amount FROM l WHERE rn = 1 AND customerid IS NOT NULL),
+g AS (SELECT *, t - lag(t) OVER (PARTITION BY customer_id ORDER BY t) <= INTERVAL 60 MINUTE AS near FROM m WHERE t IS NOT NULL),
+b AS (SELECT *, count(*) FILTER (WHERE near IS NOT TRUE) OVER (PARTITION BY customer_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS burst FROM g)
+SELECT customer_id, min(t) AS burst_start, max(t) AS burst_end, count(*) AS transactions,
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(28, 2)) AS total_amount
+FROM b GROUP BY customer_id, burst HAVING count(*) >= 3
+"""
+
+ETL_RUN_HISTORY_SQL = """
+WITH s AS (SELECT DISTINCT etl_date AS started_at FROM etl_log_history
+           WHERE step = 'sources' AND process = 'extraction' AND table_name = 'education_status'),
+r AS (SELECT started_at, max(etl_date) AS last_event_at,
+             CAST(count(DISTINCT table_name) FILTER (WHERE process = 'load' AND status = 'success' AND table_name IN
+               ('customers', 'transactions', 'education_status', 'marital_status', 'marketing_campaign_deposit')) AS INTEGER) AS tables_loaded,
+             coalesce(list_sort(list(DISTINCT table_name) FILTER (WHERE status = 'failed' AND table_name IS NOT NULL)), []) AS failed_tables,
+             count(*) FILTER (WHERE status = 'failed') AS failures
+      FROM etl_log_history e ASOF JOIN s ON e.etl_date >= s.started_at GROUP BY started_at)
+SELECT started_at, last_event_at, tables_loaded, failed_tables, tables_loaded = 5 AND failures = 0 AS complete FROM r
+"""
+
 STATEMENTS.update({
     "clean_customers_documented": CLEAN_CUSTOMERS_DOCUMENTED_SQL,
     "clean_transactions_documented": CLEAN_TRANSACTIONS_DOCUMENTED_SQL,
@@ -626,4 +687,8 @@ STATEMENTS.update({
     "source_target_reconciliation": SOURCE_TARGET_RECONCILIATION_SQL,
     "null_profile": NULL_PROFILE_SQL,
     "data_quality_scorecard": DATA_QUALITY_SCORECARD_SQL,
+    "feed_arrival_lag_profile": FEED_ARRIVAL_LAG_PROFILE_SQL,
+    "mapping_rule_impact": MAPPING_RULE_IMPACT_SQL,
+    "transaction_bursts": TRANSACTION_BURSTS_SQL,
+    "etl_run_history": ETL_RUN_HISTORY_SQL,
 })

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import cleanse as R
 from ledgerflow.functions.text import canonical_location
+from ledgerflow.operators.dedup import latest_per_key
 from ledgerflow.operators.keys import with_dense_index
 from ledgerflow.plans.validation import loaded_customers, loaded_transactions
 from ledgerflow.plans.warehouse import latest_transactions, without_rejected
@@ -243,6 +244,47 @@ def transactions_with_customer(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def join_bursts(spans: DataFrame, keys: list[str], gap: Column) -> DataFrame:
+    """Join the spans of one key that start at most ``gap`` after the end of the one before."""
+    in_order = Window.partitionBy(*keys).orderBy("burst_start")
+    before = F.lag("burst_end").over(in_order)
+    first = before.isNull() | (F.col("burst_start") > before + gap)
+    numbered = spans.withColumn("_first", first.cast("int")).withColumn("_burst", F.sum("_first").over(in_order))
+    return numbered.groupBy(*keys, "_burst").agg(
+        F.min("burst_start").alias("burst_start"),
+        F.max("burst_end").alias("burst_end"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("total_amount").alias("total_amount"),
+    )
+
+
+def transaction_bursts(spark: SparkSession, folder: str, gap_minutes: int = 60, min_count: int = 3) -> DataFrame:
+    """Runs of a customer's transactions that follow each other within ``gap_minutes``.
+
+    Transactions are summed per customer and second, joined into bursts within
+    each day, and these are joined across midnight. So a hot customer is spread
+    over its days, and its last window sees a few bursts a day.
+    """
+    raw = ["customerid", "transactiondate", "transactiontime", "transactionamount_inr"]
+    feed = T.bank_feed(spark, folder).where(F.col("transactionid").isNotNull())
+    lines = latest_per_key(feed, "transactionid", values=raw)
+    date, time = R.parse_short_date("transactiondate"), R.packed_time_of_day("transactiontime")
+    moments = lines.select(
+        F.col("customerid").alias("customer_id"),
+        F.concat(date.cast("string"), F.lit(" "), time).cast("timestamp_ntz").alias("burst_start"),
+        R.decimal_amount("transactionamount_inr").alias("amount"),
+    ).where(F.col("customer_id").isNotNull() & F.col("burst_start").isNotNull())
+    spans = moments.groupBy("customer_id", "burst_start").agg(
+        F.count(F.lit(1)).alias("transactions"), F.coalesce(F.sum("amount"), F.lit(0)).alias("total_amount")
+    )
+    spans = spans.withColumns({"burst_end": F.col("burst_start"), "_day": F.to_date("burst_start")})
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    bursts = join_bursts(join_bursts(spans, ["customer_id", "_day"], gap), ["customer_id"], gap)
+    return bursts.where(F.col("transactions") >= min_count).select(
+        "customer_id", "burst_start", "burst_end", "transactions", F.col("total_amount").cast("decimal(28,2)")
+    )
+
+
 def month_end_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's balance at month end, from their last line that month."""
     feed = T.bank_feed(spark, folder, spread=True)

@@ -7,9 +7,10 @@ compute all of a table's columns in one scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import cleanse as R
@@ -262,6 +263,57 @@ def late_arriving_transactions(spark: SparkSession, folder: str, max_days: int =
     return late_arriving_lines(T.bank_feed(spark, folder, spread=True), max_days)
 
 
+def feed_arrival_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct lines per drop file and days late, to choose a stream's watermark.
+
+    Negative where a transaction is dated after its file, NULL without a date.
+    """
+    feed = T.bank_feed(spark, folder, spread=True)
+    late = F.datediff(R.arrival_date("file_name"), R.parse_short_date("transactiondate"))
+    lines = distinct_lines(feed.select(*T.LINE_KEY, late.alias("days_late")))
+    return lines.groupBy("file_name", "days_late").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def rule_impact(source: DataFrame, table: str, mapping: Callable[[str], M.Mapping], columns: list[str]) -> DataFrame:
+    """How many values of ``columns`` the documented rules would change, add or remove.
+
+    Both sets of rules are applied to each row in one scan. NULL and NaN are no value.
+    """
+    code, documented = dict(mapping(M.CODE)), dict(mapping(M.DOCUMENTED))
+    both = source.select(*[code[c].alias(f"{c}_now") for c in columns], *[documented[c].alias(f"{c}_then") for c in columns])
+    kinds = dict(both.dtypes)
+
+    def value(name: str) -> Column:
+        return F.when(~F.isnan(name), F.col(name)) if kinds[name] == "double" else F.col(name)
+
+    def impact(c: str) -> Column:
+        now, then = value(f"{c}_now"), value(f"{c}_then")
+        return F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(c).alias("column_name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(now != then).alias("changed_rows"),
+            F.count_if(now.isNull() & then.isNotNull()).alias("gained_rows"),
+            F.count_if(now.isNotNull() & then.isNull()).alias("lost_rows"),
+        )
+
+    return both.agg(F.array(*[impact(c) for c in columns]).alias("impacts")).select(F.inline("impacts"))
+
+
+def mapping_rule_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What switching from the code's cleansing rules to the documented ones would change."""
+    feed = T.bank_feed(spark, folder, spread=True)
+    return _union(
+        [
+            rule_impact(feed, "customers", M.customer_mapping, ["birth_date", "gender", "account_balance"]),
+            rule_impact(
+                feed, "transactions", M.transaction_mapping, ["transaction_date", "transaction_time", "transaction_amount"]
+            ),
+            rule_impact(T.campaign(spark, folder), MARKETING_CAMPAIGN.name, M.campaign_mapping, ["balance"]),
+        ]
+    )
+
+
 # ---------------------------------------------------------------- profiles
 
 

@@ -33,6 +33,7 @@ from ledgerflow.operators.conform import (
     TableContract,
     children_of,
     conform,
+    wall_clock,
 )
 from ledgerflow.operators.dedup import latest_per_key
 from ledgerflow.plans.audit import AuditTrail
@@ -432,3 +433,38 @@ def audit_events(spark: SparkSession, folder: str) -> DataFrame:
     """The audit rows one full run appends to ``etl_log``."""
     wh, _ = run_load(spark, folder)
     return wh.read_audit()
+
+
+QUARANTINE_REPORT = "quarantine_report"
+
+
+def customer_quarantine_report(
+    spark: SparkSession, folder: str, load_time: dt.datetime = DEFAULT_LOAD_TIME, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Rows that a load sets aside, per table and reason.
+
+    The counts are kept in ``warehouse`` (by default a new one) as a part named
+    after the load time, so a rerun replaces its own rows and no others. A key
+    counts once under each of its reasons, rows without a key count each.
+    """
+    wh = warehouse or Warehouse(spark, run_dir(spark, "warehouse"))
+    feed = T.bank_feed(spark, folder)
+    customers = customer_candidates(feed)
+    transactions = transaction_candidates(transaction_lines(feed), accepted_customer_ids(feed))
+    campaign = campaign_candidates(
+        M.clean_campaign(T.campaign(spark, folder)), T.marital_status(spark, folder), T.education_status(spark, folder)
+    )
+    reasons = None
+    for table, rows, key in (
+        ("customers", customers, "customer_id"),
+        ("transactions", transactions, "transaction_id"),
+        (MARKETING_CAMPAIGN.name, campaign, "loan_data_id"),
+    ):
+        one = rows.select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key"), F.explode("reasons").alias("reason"))
+        reasons = one if reasons is None else reasons.unionByName(one)
+    counts = reasons.groupBy("table_name", "reason").agg(
+        (F.count_distinct("key") + F.count_if(F.col("key").isNull())).alias("rows")
+    )
+    path = wh.stage(QUARANTINE_REPORT, counts.select(wall_clock(load_time).alias("load_time"), "table_name", "reason", "rows"))
+    wh.publish(parts={QUARANTINE_REPORT: {load_time.isoformat(): path}})
+    return wh.read_staged(path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.keys import assign_serial, with_dense_index
 from ledgerflow.plans import maintenance as MT
-from ledgerflow.plans.warehouse import SourceTables, WarehouseLoad, run_load
+from ledgerflow.plans.warehouse import SourceTables, WarehouseLoad, customer_quarantine_report, run_load
 from ledgerflow.session import run_dir
 from ledgerflow.sources.warehouse import Warehouse
 
@@ -259,3 +259,17 @@ def test_stream_batches_append_without_reading_the_table(spark):
     append_transaction_batch(wh, batch(("T1", "7", "a2.csv"), ("T2", "6", "c.csv")), 2)
     fold_transactions(wh)
     assert amounts() == {"T1": 3.0, "T2": 6.0} and wh.read("quarantine_transactions").count() == 1
+
+
+def test_quarantine_report_counts_what_a_load_sets_aside(spark, small, loaded):
+    want = {}
+    for table in ("customers", "transactions", "marketing_campaign_deposit"):
+        for r in loaded.read(f"quarantine_{table}").collect():
+            for reason in r["reasons"]:
+                want[r["table_name"], reason] = want.get((r["table_name"], reason), 0) + 1
+    wh = Warehouse(spark, run_dir(spark, "test-report"))
+    for load_time in (LOAD_TIME, LOAD_TIME.replace(year=2026), LOAD_TIME):
+        report = customer_quarantine_report(spark, small, load_time, wh).collect()
+        assert {(r["table_name"], r["reason"]): r["rows"] for r in report} == want
+        assert {r["load_time"] for r in report} == {load_time}
+    assert want and wh.read("quarantine_report").count() == 2 * len(want)
