@@ -7,6 +7,8 @@
   under the ROC curve is written next to it.
 * ``customer_segments_kmeans``: k-means over scaled recency, frequency and
   log spend of each customer.
+* ``customer_churn_model``: a logistic regression on past activity that
+  predicts which customers stop transacting.
 * ``transaction_amount_anomalies``: per-customer robust profiles (median and
   median absolute deviation of log amount, usual hours) learnt with
   ``percentile_approx`` in one grouped pass, then each transaction scored
@@ -19,7 +21,7 @@ import datetime as dt
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, StringIndexer, VectorAssembler
@@ -27,6 +29,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions import cleanse as R
 from ledgerflow.operators import mapping as M
 from ledgerflow.plans.campaign import with_lookup_labels
 from ledgerflow.plans.reports import DEFAULT_AS_OF, customer_spend_summary
@@ -175,6 +178,72 @@ def transaction_amount_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return out.where(F.col("unusual_amount") | (F.col("rare_hour") & (F.abs(F.col("amount_z")) > 2)))
 
 
+# A customer has churned at a day if none of the following days has a transaction.
+CHURN_DAYS = 90
+CHURN_FEATURES = ["log_recency", "log_tenure", "log_lines", "log_days", "log_last_30", "log_last_90", "pace"]
+
+
+def activity_before(lines: DataFrame, day: dt.date) -> DataFrame:
+    """What was known of each customer at ``day``: only earlier lines in earlier files."""
+    seen = lines.where((F.col("date") < F.lit(day)) & (F.col("arrival") < F.lit(day)))
+    # One row per customer and day first, so a hot customer costs few rows.
+    days = seen.groupBy("customer_id", "date").agg(F.count(F.lit(1)).alias("n"))
+    age = F.datediff(F.lit(day), "date")
+    known = days.groupBy("customer_id").agg(
+        F.log1p(F.min(age)).alias("log_recency"),
+        F.log1p(F.max(age)).alias("log_tenure"),
+        F.log1p(F.sum("n")).alias("log_lines"),
+        F.log1p(F.count(F.lit(1))).alias("log_days"),
+        F.log1p(F.count_if(age <= 30)).alias("log_last_30"),
+        F.log1p(F.count_if(age <= 90)).alias("log_last_90"),
+    )
+    return known.withColumn("pace", F.col("log_days") - F.col("log_tenure"))
+
+
+def with_churn(known: DataFrame, lines: DataFrame, day: dt.date) -> DataFrame:
+    """``known`` customers with ``label`` 1 where no line is dated in the days from ``day`` on."""
+    after = F.datediff("date", F.lit(day))
+    active = lines.where((after >= 0) & (after < CHURN_DAYS)).select("customer_id").distinct()
+    joined = known.join(active.withColumn("_active", F.lit(True)), "customer_id", "left")
+    return joined.withColumn("label", F.col("_active").isNull().cast("double")).drop("_active")
+
+
+def customer_churn_model(
+    spark: SparkSession,
+    folder: str,
+    train_date: dt.date = dt.date(2024, 7, 1),
+    score_date: dt.date = dt.date(2024, 10, 1),
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Probability that each customer known at ``score_date`` stops transacting.
+
+    Fitted on the customers known at ``train_date`` with what files before
+    ``score_date`` show of their next ``CHURN_DAYS`` days. The model is saved, and
+    beside it the area under the ROC curve against the churn seen in all files.
+    """
+    lines = T.bank_feed(spark, folder, spread=True).select(
+        F.col("customerid").alias("customer_id"),
+        R.parse_short_date("transactiondate").alias("date"),
+        R.arrival_date("file_name").alias("arrival"),
+    )
+    lines = materialize(lines.where(F.col("customer_id").isNotNull() & F.col("date").isNotNull()), "churn_lines")
+    train = with_churn(activity_before(lines, train_date), lines.where(F.col("arrival") < F.lit(score_date)), train_date)
+    assembler = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features")
+    regression = LogisticRegression(family="binomial", regParam=0.01)
+    model = Pipeline(stages=[assembler, regression]).fit(train)
+    out_dir = model_dir or run_dir(spark, "models")
+    model.write().save(f"{out_dir}/customer_churn")
+    scored = model.transform(activity_before(lines, score_date)).select(
+        "customer_id", vector_to_array("probability")[1].alias("probability")
+    )
+    scored = materialize(scored, "churn_scores")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(with_churn(scored, lines, score_date))
+    metrics = spark.createDataFrame([("auc_at_score_date", float(auc))], "metric string, value double")
+    metrics.coalesce(1).write.json(f"{out_dir}/customer_churn_metrics")
+    log.info("customer churn model: AUC %.4f", auc)
+    return scored
+
+
 def held_out_auc(model_dir: str, spark: SparkSession) -> float:
     """Read back the recorded held-out AUC of a saved subscription model."""
     row = spark.read.json(f"{model_dir}/deposit_subscription_metrics").first()

@@ -159,3 +159,25 @@ def test_anomalies_match_exact_medians(spark, folder):
                     found.add(key)
     got = {r["transaction_id"] for r in models.transaction_amount_anomalies(spark, folder).collect()}
     assert sure and sure <= got <= possible
+
+
+def test_churn_model_ranks_customers_that_stop(spark, data_dir, tmp_path):
+    import duckdb
+
+    from ledgerflow.plans.models import customer_churn_model
+    from ledgerflow.plans.reference_sql import short_date_sql
+
+    feed = os.path.join(data_dir, "sf0.01")
+    scores = {r["customer_id"]: r["probability"] for r in customer_churn_model(spark, feed, model_dir=str(tmp_path)).collect()}
+    truth = dict(duckdb.sql(f"""
+        WITH l AS (SELECT customerid AS c, {short_date_sql('transactiondate')} AS d, regexp_extract(file_name, '[0-9]{{8}}') AS f
+                   FROM read_parquet('{feed}/bank_transaction_raw.parquet') WHERE customerid IS NOT NULL)
+        SELECT c, count(*) FILTER (WHERE d BETWEEN DATE '2024-10-01' AND DATE '2024-12-29') = 0
+        FROM l GROUP BY c HAVING count(*) FILTER (WHERE d < DATE '2024-10-01' AND f < '20241001') > 0""").fetchall())
+    assert scores.keys() == truth.keys() and all(0 <= p <= 1 for p in scores.values())
+    ranked = sorted(scores, key=scores.get)
+    places = [i for i, c in enumerate(ranked, 1) if truth[c]]
+    stayed = len(ranked) - len(places)
+    auc = (sum(places) - len(places) * (len(places) + 1) / 2) / (len(places) * stayed)
+    assert auc > 0.58
+    assert (tmp_path / "customer_churn").is_dir() and (tmp_path / "customer_churn_metrics").is_dir()
