@@ -157,11 +157,16 @@ def upsert_customers_into(
 
 
 def upsert_customers(
-    spark: SparkSession, folder: str, load_time: dt.datetime = DEFAULT_LOAD_TIME
+    spark: SparkSession, folder: str, load_time: dt.datetime = DEFAULT_LOAD_TIME, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Merge the feed's latest customers into the existing warehouse customers."""
-    wh = Warehouse(spark, run_dir(spark, "warehouse"))
-    wh.publish({"customers": wh.stage("customers", T.dwh_customers(spark, folder))})
+    """Merge the feed's latest customers into those of ``warehouse``.
+
+    A warehouse without customers, by default a new one, first takes over the
+    ``dwh_customers`` table of an earlier load.
+    """
+    wh = warehouse or Warehouse(spark, run_dir(spark, "warehouse"))
+    if not wh.exists("customers"):
+        wh.publish({"customers": wh.stage("customers", T.dwh_customers(spark, folder))})
     return upsert_customers_into(wh, T.bank_feed(spark, folder), load_time)
 
 
@@ -242,9 +247,13 @@ def upsert_transactions(
     cutoff: str = "20240630",
     time1: dt.datetime = dt.datetime(2024, 7, 1),
     time2: dt.datetime = DEFAULT_LOAD_TIME,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Load files up to ``cutoff`` stamped ``time1``, then merge the rest."""
-    wh = Warehouse(spark, run_dir(spark, "warehouse"))
+    """Load files up to ``cutoff`` stamped ``time1``, then merge the rest.
+
+    Files that ``warehouse`` (by default a new one) has loaded before are left out.
+    """
+    wh = warehouse or Warehouse(spark, run_dir(spark, "warehouse"))
     feed = T.bank_feed(spark, folder)
     file_day = F.regexp_extract("file_name", r"(\d{8})", 1)
     merge_new_files(wh, feed.where(file_day <= F.lit(cutoff)), time1)

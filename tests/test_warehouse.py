@@ -273,3 +273,17 @@ def test_quarantine_report_counts_what_a_load_sets_aside(spark, small, loaded):
         assert {(r["table_name"], r["reason"]): r["rows"] for r in report} == want
         assert {r["load_time"] for r in report} == {load_time}
     assert want and wh.read("quarantine_report").count() == 2 * len(want)
+
+
+def test_upserts_go_on_in_a_standing_warehouse(spark, small):
+    wh = Warehouse(spark, run_dir(spark, "test-standing"))
+    first = rows_of(MT.upsert_customers(spark, small, LOAD_TIME, wh))
+    # The same lines again change nothing, stamps included.
+    again = MT.upsert_customers(spark, small, LOAD_TIME.replace(year=2026), Warehouse(spark, wh.root))
+    assert first and rows_of(again) == first
+
+    wh = Warehouse(spark, run_dir(spark, "test-standing"))
+    first = rows_of(MT.upsert_transactions(spark, small, warehouse=wh))
+    later = LOAD_TIME.replace(year=2026)
+    again = MT.upsert_transactions(spark, small, time1=later, time2=later, warehouse=Warehouse(spark, wh.root))
+    assert first and rows_of(again) == first
