@@ -28,12 +28,12 @@ RULES: list[Rule] = [
     ("block", "net", "/fr/"),
 ]
 
-# Words of host names that sell, advertise, gamble, deceive or show adult content.
+# Words of host names and paths that sell, advertise, gamble, deceive or show adult content.
 UNWANTED = """adult porn xxx sex nude escort cams hookup casino poker slots roulette jackpot bets betting bingo
 lottery gamble pills pharma viagra cialis steroids weightloss replica payday loans quickcash spam linkfarm backlinks
 clickbait ads adserver advert track tracker popunder banner affiliate malware warez crack keygen torrent phishing
 prize winner giveaway free-money free-spins win-big cheap-meds cheap-watches spam-mail seo-farm ad-click""".split()
-# Words of host names that inform, teach, serve the public or are plain names.
+# Words of host names and paths that inform, teach, serve the public or are plain names.
 WANTED = """news library museum university school college academy recipes garden weather health hospital science
 physics history geology travel hiking cycling music theatre cinema gallery painting poetry books journal archive wiki
 docs manual forum council parliament court station harbour bridge river mountain valley forest meadow island village
@@ -42,6 +42,8 @@ another together weather-report northern southern eastern western winter summer
 hartley sherman tiernan heaton norton easton antonio lorenzo bernard moreau schneider fischer castillo""".split()
 # Where such words stand in a host name: alone, with a second word, below a common subdomain.
 HOSTS = ["{}.example.com", "www.{}.example.net", "m.{}-online.example.org", "blog.my-{}.example.com"]
+# Where words or page numbers stand in a path.
+PATHS = ["/{}", "/en/{}.html", "/fr/{}/", "/es/{}"]
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -77,14 +79,28 @@ def ngrams(host: Column, path: Column) -> Column:
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The small training table: host, path and label (1: block)."""
-    words = F.explode(F.concat(*[
+    """The small training table: host, path and label (1: block).
+
+    Every word stands in hosts and, below hosts with a wanted word, in paths, so an
+    unwanted word in either part gives a url away. The same hosts with page
+    numbers for a path show that neither they nor numbers do.
+    """
+    words = F.posexplode(F.concat(*[
         F.transform(F.array(*map(F.lit, names)), lambda w: F.struct(w.alias("word"), F.lit(label).alias("label")))
         for names, label in ((WANTED, 0.0), (UNWANTED, 1.0))
     ]))
-    host = F.explode(F.array(*[F.replace(F.lit(h), F.lit("{}"), F.col("w.word")) for h in HOSTS]))
-    rows = spark.range(1, numPartitions=1).select(words.alias("w")).select(host.alias("host"), "w.label")
-    return rows.select("host", F.lit("/").alias("path"), "label")
+    word, wanted = F.col("w.word"), F.array(*map(F.lit, WANTED))
+    put = lambda form, text: F.replace(F.lit(form), F.lit("{}"), text)
+    row = lambda host, path, label: F.struct(host.alias("host"), path.alias("path"), label.alias("label"))
+    urls = []
+    for k, (host, path) in enumerate(zip(HOSTS, PATHS)):
+        n = F.col("i") * len(HOSTS) + k
+        plain, number = F.get(wanted, n % len(WANTED)), (n * 37 % 1000).cast("string")
+        urls += [row(put(host, word), p, F.col("w.label")) for p in (F.lit("/"), put(path, plain))]
+        urls += [row(put(host, plain), put(path, word), F.col("w.label"))]
+        urls += [row(put(host, plain), put(p, number), F.lit(0.0)) for p in PATHS]
+    rows = spark.range(1, numPartitions=1).select(words.alias("i", "w"))
+    return rows.select(F.inline(F.array(*urls)))
 
 
 def judge(pages: DataFrame, labelled: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -164,6 +164,13 @@ def test_url_rules_and_model(spark):
     assert [(r["host"], r["path"]) for r in found[5:]] == [("", "")] * 2
 
 
+def test_a_path_alone_gives_a_url_away(spark):
+    paths = ["/casino/poker", "/en/7817", "/science/physics"]
+    rows = spark.createDataFrame([(i, f"http://thornbury.example.org{p}") for i, p in enumerate(paths)], "page_id long, url string")
+    found = sorted(url_filter.judge(rows, url_filter.labelled_urls(spark)).collect())
+    assert [(r["rule"], r["verdict"]) for r in found] == [(None, "block"), (None, "allow"), (None, "allow")]
+
+
 @pytest.mark.parametrize("operator, target, least", [(toxicity, "toxic", 0.9), (quality, "quality", 0.95)])
 def test_held_out_accuracy(spark, data_dir, operator, target, least):
     folder = f"{data_dir}/sf0.1"
