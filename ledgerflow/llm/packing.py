@@ -9,6 +9,7 @@ length, none needs padding.
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -28,10 +29,12 @@ PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 
 @cache
 def tokenizer(path: str) -> tiktoken.Encoding:
-    """The byte-level vocabulary in a rank file; strings of special tokens are ordinary text."""
+    """The byte-level vocabulary in a rank file, with the added tokens that the JSON file of the same name lists."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(path.removesuffix(".tiktoken") + ".json", encoding="utf-8") as described:
+        added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -45,7 +48,8 @@ def pack(docs: DataFrame, vocabulary: str, longest: int = 2048, with_ids: bool =
 
     Returns a row per piece: doc_id, start (the document's tokens before it),
     length, ids_crc32, doc_tokens, sequence_id, offset (always 0, as a sequence
-    holds one piece) and, ``with_ids``, the ids. ``length`` is the bucket that a
+    holds one piece) and, ``with_ids``, the ids. An added token's string in a text
+    is that token. ``length`` is the bucket that a
     batch draws from. Null and empty texts are the closing id alone; repeated
     rows are packed each; other columns are ignored.
     """
@@ -57,7 +61,7 @@ def pack(docs: DataFrame, vocabulary: str, longest: int = 2048, with_ids: bool =
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encode(text or "", disallowed_special=()), END).astype("<u4")
+                ids = np.append(encode(text or "", allowed_special="all"), END).astype("<u4")
                 start = 0
                 for length in piece_lengths(len(ids), longest):
                     own = ids[start : start + length]

@@ -105,9 +105,10 @@ def test_packing_covers_every_token_once(spark):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
     plain = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    packed = packing.pack(documents(spark, ODD), os.path.join(folder, "byte_bpe_50k.tiktoken"), longest=64)
+    texts = [*ODD, "a<|endoftext|>b", "x  <|endoftext|>  <|endoftext|>\n\n y <|endoftext|", "<|endoftext|>"]
+    packed = packing.pack(documents(spark, texts), os.path.join(folder, "byte_bpe_50k.tiktoken"), longest=64)
     rows = sorted(packed.collect(), key=lambda r: (r["doc_id"], r["start"]))
-    for i, text in enumerate(ODD):
+    for i, text in enumerate(texts):
         own = [r for r in rows if r["doc_id"] == i]
         assert [t for r in own for t in r["ids"]] == [*plain.encode(text or "", add_special_tokens=False).ids, packing.END]
         assert all(zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"] for r in own)
