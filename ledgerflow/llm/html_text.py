@@ -3,13 +3,15 @@
 Markup is stripped so that every block element is a line. Text lengths are
 summed over a sliding window of lines; the sum surges where the article starts
 and dives to nothing where it ends. Menus, adverts and other parts that the
-markup names count as empty lines, and so does the text of links.
+markup names count as empty lines, and so does the text of links. Such a part
+doesn't interrupt the article if it lies in the element that holds its text.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,8 @@ PARTS = frozenset(
     promo promotion related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 ARTICLE = frozenset(("article", "main"))
+# Elements that frame a page where they stand directly in its body.
+FRAME = frozenset("head header footer nav".split())
 # Elements that the next one of their kind closes.
 SELF_CLOSED = frozenset("dd dt li option p td th tr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -57,18 +61,69 @@ def _is_outside(name: str, attributes: str, in_article: bool) -> bool:
     return bool(words & PARTS) or "header" in words and not in_article
 
 
+class Blocks:
+    """The open block elements, by number, and which of them hold other blocks."""
+
+    def __init__(self) -> None:
+        self.open, self.names = [("body", 0)], Counter()
+        self.count, self.outer = 0, set()
+
+    def enter(self, name: str) -> int:
+        """Close what a new element closes; the number of the element around it."""
+        if name in BLOCKS:
+            if len(self.open) > 1 and (self.open[-1][0] == "p" or self.open[-1][0] == name in SELF_CLOSED):
+                self.names[self.open.pop()[0]] -= 1
+            self.outer.add(self.open[-1][1])
+        return self.open[-1][1]
+
+    def start(self, name: str) -> None:
+        self.enter(name)
+        if name not in VOID:
+            self.count += 1
+            self.names[name] += 1
+            self.open.append((name, self.count))
+
+    def end(self, name: str) -> None:
+        while self.names[name]:
+            closed, _ = self.open.pop()
+            self.names[closed] -= 1
+            if closed == name:
+                break
+
+    def around(self) -> tuple[int, int]:
+        """The innermost open element and the one around it."""
+        return self.open[-1][1], self.open[max(len(self.open) - 2, 0)][1]
+
+
+def text_holders(lengths: list[int], around: list[tuple[int, int]], outer: set[int]) -> set[int]:
+    """Elements that hold running text themselves or in blocks directly below them."""
+    most: dict[int, int] = {}
+    for i in range(len(lengths)):
+        sums: Counter[int] = Counter()
+        for length, (own, above) in zip(lengths[i : i + WINDOW], around[i : i + WINDOW]):
+            for element in {own} if own in outer else {own, above}:
+                sums[element] += length
+        for element, length in sums.items():
+            most[element] = max(most.get(element, 0), length)
+    surge = min(SURGE, max(most.values(), default=0))
+    return {element for element, length in most.items() if length >= surge}
+
+
 def lines_of(page: str) -> tuple[list[str], list[int]]:
     """The text of every block and its length without links; parts outside the article are empty lines."""
     lines, lengths, text = [], [], []
     linked = at = depth = articles = 0
     skipped, in_link = "", False
     marked = re.search(r"<(?:article|main)\b", page, re.I) is not None
+    blocks, around = Blocks(), []
+    left_out: dict[int, int] = {}  # First empty line of a part and the element that the part lies in.
 
     def close() -> None:
         nonlocal linked
         if line := " ".join(html.unescape("".join(text)).split()):
             lines.append(line)
             lengths.append(max(len(line) - linked, 0) if articles or not marked else 0)
+            around.append(blocks.around())
         text.clear()
         linked = 0
 
@@ -76,6 +131,7 @@ def lines_of(page: str) -> tuple[list[str], list[int]]:
         close()
         lines.extend([""] * WINDOW)
         lengths.extend([0] * WINDOW)
+        around.extend([(0, 0)] * WINDOW)
 
     for token in TOKEN.finditer(page):
         if not skipped:
@@ -103,16 +159,29 @@ def lines_of(page: str) -> tuple[list[str], list[int]]:
         elif name == "br":
             text.append(" ")
         if not ends and name not in VOID and _is_outside(name, token[4], articles > 0):
-            close() if articles else gap()
+            close()
+            if not articles:
+                holder = blocks.enter(name)
+                if not (name in FRAME and blocks.open[-1][0] in ("body", "html")):
+                    left_out[len(lines)] = holder
+                gap()
             skipped, depth = name, 1
         elif name in ARTICLE:
-            gap()
-            articles = max(articles + (-1 if ends else 1), 0)
+            inner = max(articles + (-1 if ends else 1), 0)
+            close() if articles and inner else gap()
+            articles = inner
         elif name in BLOCKS:
             close()
+            if not marked:
+                blocks.end(name) if ends else blocks.start(name)
     if not skipped:
         text.append(page[at:])
     close()
+    if left_out and not marked:
+        holders = text_holders(lengths, around, blocks.outer)
+        inside = {i + k for i, element in left_out.items() if element in holders for k in range(WINDOW)}
+        kept = [i for i in range(len(lines)) if i not in inside]
+        lines, lengths = [lines[i] for i in kept], [lengths[i] for i in kept]
     return lines, lengths
 
 

@@ -154,6 +154,16 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert [html_text.main_text(p) for p in (None, "", "<p", "<nav>x")] == [""] * 2 + [html_text.main_text("<p"), ""]
 
 
+@pytest.mark.parametrize("block", ["p", "div"])
+def test_parts_inside_the_text_do_not_split_it(block):
+    # Made-up pages.
+    long = "word " * 29 + "word"
+    page = f"""<html><head><title>T</title></head><body><div>My site</div><nav>Menu</nav><div><h1>Cats</h1><div class=share>Share</div>
+    <{block}>{long}</{block}><div class="ad"><div>Buy</div></div><{block}>End.</{block}></div><div class=ad>Buy</div><div>Imprint</div></body></html>"""
+    assert html_text.main_text(page) == f"Cats\n{long}\nEnd."
+    assert html_text.main_text(f"<main><h1>Cats</h1><article><p>{long}</article></main><p>Imprint") == f"Cats\n{long}"
+
+
 def test_url_rules_and_model(spark):
     urls = ["http://WWW.Example.com/en/1?q", "http://a.example.com/en/", "https://x.net/fr/", "http://casino-win.example.org/a", "http://thornbury.example.org/a", "no url", None]
     rows = spark.createDataFrame([(i, u, "x") for i, u in enumerate(urls)], "page_id long, url string, rule string")
