@@ -44,11 +44,13 @@ STAGES = [
     ("near_dedup", drop_near_copies),
     ("packing", pack_tokens),
 ]
+# Columns by which a stage's table is split into folders: a batch takes sequences of one length.
+BUCKETS = {"packing": ["length"]}
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the packed sequences."""
+    """Apply all stages to ``documents`` and return the packed sequences, stored in a folder for each length."""
     docs = corpus.documents(spark, folder)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name)
+        docs = materialize(stage(spark, docs, folder), name, *BUCKETS.get(name, []))
     return docs

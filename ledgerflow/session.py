@@ -62,13 +62,17 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/ledgerflow/{purpose}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, *by: str) -> DataFrame:
     """Write ``df`` once to a new folder under the shared folder; read it back.
 
     This cuts the lineage like a reliable checkpoint but computes the input
     a single time (an unpersisted checkpoint computes it twice), and the
-    written table survives the loss of any executor.
+    written table survives the loss of any executor. Rows with equal values in
+    the columns ``by`` share a folder.
     """
     path = run_dir(df.sparkSession, purpose)
+    if by:
+        df.write.partitionBy(*by).parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
