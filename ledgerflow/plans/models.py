@@ -11,7 +11,7 @@
   predicts which customers stop transacting.
 * ``transaction_amount_anomalies``: per-customer robust profiles (median and
   median absolute deviation of log amount, usual hours) learnt with
-  ``percentile_approx`` in one grouped pass, then each transaction scored
+  ``percentile_approx`` in two grouped passes, then each transaction scored
   against its own customer's profile.
 """
 
@@ -127,37 +127,33 @@ def customer_segments_kmeans(
 ANOMALY_Z = 3.5
 # Scale turning a median absolute deviation into a standard deviation.
 MAD_SCALE = 1.4826
-# Evenly spaced quantiles that stand for a customer's amounts.
-PROFILE_POINTS = 200
 
 
 def amount_profiles(tx: DataFrame) -> DataFrame:
-    """Usual amounts and hours of each customer, from one grouped pass.
+    """Usual amounts and hours of each customer.
 
     ``tx`` holds customer_id, log_amount and hour. Returns per customer: rows,
     the median (centre) of log_amount, the median distance from it (deviation)
-    and hour_rows, an array of row counts for hours 0 to 23. The deviation is
-    taken over evenly spaced quantiles, which spares a second pass with the
-    median joined to every row.
+    and hour_rows, an array of row counts for hours 0 to 23. The deviation takes
+    a second grouped pass, as it needs the median beside every row.
     """
-    points = [0.5] + [(i + 0.5) / PROFILE_POINTS for i in range(PROFILE_POINTS)]
     profiles = tx.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.percentile_approx("log_amount", points, 10_000).alias("_q"),
+        F.percentile_approx("log_amount", 0.5, 10_000).alias("centre"),
         F.array(*[F.count_if(F.col("hour") == h) for h in range(24)]).alias("hour_rows"),
     )
-    centre = F.col("_q")[0]
-    distances = F.array_sort(F.transform(F.slice("_q", 2, PROFILE_POINTS), lambda q: F.abs(q - centre)))
-    return profiles.select(
-        "customer_id", "rows", centre.alias("centre"), distances[PROFILE_POINTS // 2 - 1].alias("deviation"), "hour_rows"
+    distance = F.abs(F.col("log_amount") - F.col("centre"))
+    deviations = tx.join(profiles.select("customer_id", "centre"), "customer_id").groupBy("customer_id").agg(
+        F.percentile_approx(distance, 0.5, 10_000).alias("deviation")
     )
+    return profiles.join(deviations, "customer_id")
 
 
 def transaction_amount_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions whose amount or hour is unusual for their own customer.
 
-    Rejected customers are left out of the profiles, so each transaction is
-    joined once, and as nothing is grouped afterwards a hot customer's rows can
+    Rejected customers are left out of the profiles, so scoring joins each
+    transaction once, and as nothing is grouped afterwards a hot customer's rows can
     be split over tasks.
     """
     feed = T.bank_feed(spark, folder)
@@ -166,6 +162,7 @@ def transaction_amount_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     tx = tx.withColumn("log_amount", F.signum(amount) * F.log1p(F.abs(amount))).withColumn(
         "hour", F.substring("transaction_time", 1, 2).cast("int")
     )
+    tx = materialize(tx, "amounts")  # both passes and scoring read it
     scored = tx.join(without_rejected(amount_profiles(tx), feed), "customer_id")
     z = (F.col("log_amount") - F.col("centre")) / F.greatest(F.col("deviation") * MAD_SCALE, F.lit(0.05))
     # An hour the customer used in under 1% of their transactions is rare.

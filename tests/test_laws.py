@@ -146,19 +146,17 @@ def test_anomalies_match_exact_medians(spark, folder):
         if r["customer_id"] is not None and amount is not None and not math.isnan(amount):
             hour = int(r["transaction_time"][:2]) if r["transaction_time"] else None
             by_customer[r["customer_id"]].append((r["transaction_id"], math.copysign(math.log1p(abs(amount)), amount), hour))
-    sure, possible = set(), set()
+    want = set()
     for rows in by_customer.values():
         centre = median_low(x for _, x, _ in rows)
         spread = max(1.4826 * median_low(abs(x - centre) for _, x, _ in rows), 0.05)
         for key, x, hour in rows:
             z = abs(x - centre) / spread
             rare = hour is not None and sum(h == hour for _, _, h in rows) < 0.01 * len(rows)
-            # Quantiles stand for the amounts, so scores next to a limit may fall either way.
-            for found, slack in ((sure, 1.1), (possible, 0.9)):
-                if (z > 3.5 * slack and len(rows) >= 10) or (rare and z > 2 * slack):
-                    found.add(key)
+            if (z > 3.5 and len(rows) >= 10) or (rare and z > 2):
+                want.add(key)
     got = {r["transaction_id"] for r in models.transaction_amount_anomalies(spark, folder).collect()}
-    assert sure and sure <= got <= possible
+    assert want and got == want
 
 
 def test_churn_model_ranks_customers_that_stop(spark, data_dir, tmp_path):
