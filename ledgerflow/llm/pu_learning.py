@@ -8,8 +8,8 @@ below zero; where a batch drives it there, the step is taken the other way, whic
 stops the classifier from memorising the positives.
 
 Features are sets of active columns, so a document costs what it holds. Only a
-bounded sample is gathered for fitting; scoring runs over whole texts as a
-column function, wherever the rows are.
+bounded sample is gathered for fitting; counts of columns cover all documents, and
+scoring runs over whole texts as a column function, wherever the rows are.
 """
 
 from __future__ import annotations
@@ -75,6 +75,25 @@ def gather(docs: DataFrame, labels: DataFrame, target: str, encode: Encoder, mos
     return materialize(texts.mapInPandas(encoded, "doc_id long, label int, plain int, columns array<int>"), f"{target}-sample")
 
 
+def texts_by_column(docs: DataFrame, encode: Encoder, size: int) -> np.ndarray:
+    """How many of all texts outside the held-out fifth hold each column; last, how many texts there are."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts = np.zeros(size + 1, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                texts[encode(text)] += 1
+            texts[size] += len(batch)
+        held = np.flatnonzero(texts)
+        yield pd.DataFrame({"column": held, "texts": texts[held]})
+
+    plain = docs.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("text")
+    found = np.zeros(size + 1, np.int64)
+    for column, texts in plain.mapInPandas(counted, "column long, texts long").groupBy("column").agg(F.sum("texts")).collect():
+        found[column] = texts
+    return found
+
+
 def collect(encoded: DataFrame) -> Sample:
     """Bring an encoded sample with few columns per text to the trainer."""
     rows = sorted(encoded.select("doc_id", "label", "plain", "columns").collect())

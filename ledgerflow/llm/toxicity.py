@@ -29,25 +29,28 @@ def word_columns(text: str | None) -> np.ndarray:
     return np.unique(hashed([*words, *stems]) % np.uint64(SIZE)).astype(np.int64)
 
 
-def telling_columns(encoded: DataFrame, least: float = 4.0, times: int = 4) -> list[int]:
-    """Columns in ``times`` positives or more that they hold more often than unlabelled texts, by ``least`` standard errors."""
-    positive, plain = (F.col("label") == 1).cast("long"), F.col("plain").cast("long")
-    texts = encoded.agg(F.sum(positive), F.sum(plain)).first()
-    n_positive, n_plain = (n or 0 for n in texts)
-    held = encoded.select(positive.alias("p"), plain.alias("q"), F.explode("columns").alias("column"))
-    held = held.groupBy("column").agg(F.sum("p").alias("p"), F.sum("q").alias("q")).where(F.col("p") >= times)
-    p, q = (F.col("p") + 0.5) / (n_positive + 1), (F.col("q") + 0.5) / (n_plain + 1)
-    error = F.sqrt(q * (1 - q) / max(n_positive, 1))
-    return sorted(r["column"] for r in held.where(p - q >= least * error).select("column").collect())
+def telling_columns(encoded: DataFrame, texts: np.ndarray, least: float = 4.0, times: int = 4) -> list[int]:
+    """Columns in ``times`` positives or more that they hold more often than unlabelled texts, by ``least`` standard errors.
+
+    ``texts`` counts the unlabelled texts with each column and, last, all of them.
+    """
+    positive = encoded.where("label = 1")
+    n_positive = positive.count()
+    held = positive.select(F.explode("columns").alias("column")).groupBy("column").count().where(F.col("count") >= times)
+    columns, counts = np.array(held.collect(), np.int64).reshape(-1, 2).T
+    p, q = (counts + 0.5) / (n_positive + 1), (texts[columns] + 0.5) / (texts[-1] + 1)
+    error = np.sqrt(q * (1 - q) / max(n_positive, 1))
+    return sorted(columns[p - q >= least * error].tolist())
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = pu_learning.SAMPLE) -> Callable[[Column], Column]:
     """Fit on up to ``most`` judged and ``most`` unlabelled rows; returns text -> probability.
 
+    How common a word is comes from all documents.
     Without judged toxic documents every text scores 0.5 or the judged share.
     """
     encoded = pu_learning.gather(docs, labels, "toxic", word_columns, most)
-    telling = telling_columns(encoded)
+    telling = telling_columns(encoded, pu_learning.texts_by_column(docs, word_columns, SIZE))
     few = F.array_intersect("columns", F.lit(telling)) if telling else F.array().cast("array<int>")
     sample = pu_learning.collect(encoded.withColumn("columns", few))
     weights, bias = pu_learning.calibrate(sample, *pu_learning.fit(sample, SIZE))

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
     embedding_dedup,
@@ -190,6 +191,17 @@ def test_held_out_accuracy(spark, data_dir, operator, target, least):
     assert np.mean([p == t for p, t in judged]) >= least
 
 
+def test_common_words_are_counted_in_all_documents(spark):
+    ids = spark.range(300).where(~pu_learning.held_out(F.col("id"))).orderBy(F.xxhash64("id"), "id")
+    ids = [r["id"] for r in ids.collect()]
+    # Made-up texts: the ten documents that a fit reads lack the word that all others hold.
+    docs = spark.createDataFrame([(i, "common" if k >= 10 else "plain") for k, i in enumerate(ids)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(k >= 5)) for k, i in enumerate(ids[:5] + ids[10:15])], "doc_id long, toxic int")
+    score = toxicity.train(docs, labels, most=10)
+    texts = documents(spark, ["common", "plain"])
+    assert len({r["score"] for r in texts.select(score(F.col("text")).alias("score")).collect()}) == 1
+
+
 def test_classifiers_without_labels_or_documents(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     for docs in (documents(spark, ODD), documents(spark, [])):
