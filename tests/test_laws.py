@@ -179,3 +179,13 @@ def test_churn_model_ranks_customers_that_stop(spark, data_dir, tmp_path):
     auc = (sum(places) - len(places) * (len(places) + 1) / 2) / (len(places) * stayed)
     assert auc > 0.58
     assert (tmp_path / "customer_churn").is_dir() and (tmp_path / "customer_churn_metrics").is_dir()
+
+
+def test_deviation_is_the_median_over_all_rows(spark):
+    from statistics import median_low
+
+    from ledgerflow.plans.models import amount_profiles
+
+    amounts = [(i / 100) ** 2 for i in range(1001)]
+    found = amount_profiles(spark.createDataFrame([(1, x, 9) for x in amounts], "customer_id long, log_amount double, hour int")).first()
+    assert found["deviation"] == median_low(abs(x - median_low(amounts)) for x in amounts)
