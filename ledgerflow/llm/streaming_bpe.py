@@ -65,10 +65,25 @@ class Merger:
 
     def merged(self, parts: list[str]) -> list[str]:
         """Join neighbours by the earliest rule, leftmost first, until no rule fits."""
+        if len(parts) > 64:
+            return self._merged_long(parts)
+        none = len(self.ranks)
+        rank = lambda a, b: self.ranks.get((a, b), none)
+        fits = list(map(rank, parts, parts[1:]))
+        while fits and (least := min(fits)) < none:
+            i = fits.index(least)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del fits[i]
+            if i:
+                fits[i - 1] = rank(parts[i - 1], parts[i])
+            if i < len(fits):
+                fits[i] = rank(parts[i], parts[i + 1])
+        return parts
+
+    def _merged_long(self, parts: list[str]) -> list[str]:
+        """The same with a heap of rules that fit, so that time hardly grows faster than the length."""
         ranks, n = self.ranks, len(parts)
-        if n < 2:
-            return parts
-        after, before, parts = list(range(1, n + 1)), list(range(-1, n - 1)), list(parts)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         heap = [(ranks[pair], i, pair) for i, pair in enumerate(zip(parts, parts[1:])) if pair in ranks]
         heapq.heapify(heap)
         while heap:
@@ -91,7 +106,7 @@ class Merger:
         for symbol in symbols:
             if len(held) == room:
                 end = 0
-                for token in self.merged(held):
+                for token in self.merged(list(held)):
                     if end + self.length[token] > room - self.lookahead:
                         break
                     end += self.length[token]
@@ -127,70 +142,83 @@ class Decoder:
         return self.characters.decode(b"", True)
 
 
+# How the tokenizer cuts text of the first 256 characters, in lower case.
+_LETTERS, _DIGITS, _BLANKS = "a-zªµºß-öø-ÿ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
+LATIN_WORD = re.compile(f"'(?:[stmd]|re|ve|ll)|[{_LETTERS}]+|[{_DIGITS}]|[^{_BLANKS}{_LETTERS}{_DIGITS}]+")
+CUT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
 class WordEncoder(dict):
-    """Encodes like the tokenizer file's own library; as a dict, the ids of the runs met lately.
+    """Encodes like the tokenizer file's own library; as a dict, the ids of the words met lately.
 
-    A run is text without white space. Takes byte-level models with an ending that
-    marks the last symbol of a word, and whose words keep within runs.
+    Takes byte-level models with an ending that marks the last symbol of a word,
+    which put text into lower case and cut it by ``CUT``.
     """
 
     most = 500_000
-    remembered = 40  # Longer runs hardly repeat.
+    remembered = 40  # Longer words hardly repeat.
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
         model = described["model"]
-        self.ending, self.ids = model["end_of_word_suffix"], model["vocab"]
-        letters = byte_letters()
-        if not self.ending or not letters.keys() <= self.ids.keys() or any(c + self.ending not in self.ids for c in letters):
-            raise ValueError(f"{path} has no byte-level vocabulary with word endings")
+        self.ending, self.ids, self.letters = model["end_of_word_suffix"], model["vocab"], byte_letters()
+        patterns = [step.get("pattern") for step in described["pre_tokenizer"].get("pretokenizers", [])]
+        if {"Regex": CUT} not in patterns or any(c + self.ending not in self.ids for c in self.letters):
+            raise ValueError(f"{path} has no byte-level vocabulary of lower-case words with endings")
         length = {token: len(token.removesuffix(self.ending)) for token in self.ids}
         self.merger = Merger([tuple(rule) for rule in model["merges"]], length)
         library = Tokenizer.from_file(path)
         self.normalize, self.cut = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.added = {token["content"]: token["id"] for token in described["added_tokens"]}
-        self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
+        self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
+        self.of_bytes = {byte: letter for letter, byte in self.letters.items()}
         # Tokens as the file writes them, and as the bytes of the text that they stand for.
         self.written = {i: token.encode() for token, i in (self.ids | self.added).items()}
-        plain = {i: bytes(letters[c] for c in token.removesuffix(self.ending)) + b" " * token.endswith(self.ending) for token, i in self.ids.items()}
-        self.plain = plain | {i: token.encode() for token, i in self.added.items()}
-
-    def symbols(self, word: str) -> Iterator[str]:
-        yield from word[:-1]
-        yield word[-1] + self.ending
-
-    def encode_run(self, run: str) -> Iterator[int]:
-        """Ids of a text without white space, one by one."""
-        for part in self.marks.split(run) if self.marks else [run]:
-            if part in self.added:
-                yield self.added[part]
-            elif part:
-                for word, _ in self.cut(self.normalize(part)):
-                    yield from map(self.ids.__getitem__, self.merger.stream(self.symbols(word)))
-
-    def __missing__(self, run: str) -> array:
-        found = array("I", self.encode_run(run))
-        if len(run) <= self.remembered:
+        self.plain = {i: self.raw(token.removesuffix(self.ending)) + b" " * token.endswith(self.ending) for token, i in self.ids.items()}
+        self.plain |= {i: token.encode() for token, i in self.added.items()}
+
+    def raw(self, letters: str) -> bytes:
+        return bytes(map(self.letters.__getitem__, letters))
+
+    def symbols(self, word: str) -> list[str]:
+        """A word's bytes as letters; the last one carries the ending."""
+        letters = word if word.isalpha() and word.isascii() else word.encode().decode("latin-1").translate(self.of_bytes)
+        return [*letters[:-1], letters[-1] + self.ending]
+
+    def __missing__(self, word: str) -> array:
+        short = len(word) <= self.remembered
+        tokens = (self.merger.merged if short else self.merger.stream)(self.symbols(word))
+        found = array("I", map(self.ids.__getitem__, tokens))
+        if short:
             if len(self) >= self.most:
                 self.clear()
-            self[run] = found
+            self[word] = found
         return found
 
+    def words(self, text: str) -> list[str]:
+        """Cut a text without added tokens into words in lower case."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return [self.raw(word).decode() for word, _ in self.cut(self.normalize(text))]
+        return LATIN_WORD.findall(text.lower())
+
     def encode(self, text: str | None) -> array:
         """The ids of a whole text."""
-        return array("I", chain.from_iterable(map(self.__getitem__, runs(text or ""))))
+        found = array("I")
+        for part in self.marks.split(text or ""):
+            if part in self.added:
+                found.append(self.added[part])
+            elif part:
+                found.extend(array("I", chain.from_iterable(map(self.__getitem__, self.words(part)))))
+        return found
 
     def decoder(self, written: bool = False) -> Decoder:
         """A decoder to text, or to the tokens as the file writes them with spaces between."""
         return Decoder(self.written, b" ") if written else Decoder(self.plain)
 
 
-def runs(text: str) -> list[str]:
-    """Cut at white space; the four separators that only Python counts as such stay."""
-    return re.findall(r"(?:\S|[\x1c-\x1f])+", text) if re.search("[\x1c-\x1f]", text) else text.split()
-
-
 @cache
 def encoder(path: str) -> WordEncoder:
     """The encoder of a tokenizer file, loaded once per process."""
