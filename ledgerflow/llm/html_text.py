@@ -29,12 +29,18 @@ BLOCKS = frozenset(
 )
 # Elements that never hold article text.
 OUTSIDE = frozenset("aside button dialog footer form head menu nav select title".split())
-# Words in class, id or role that name such parts.
+# Words that name such parts in a class, id or role.
 PARTS = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
     cookies disclaimer disqus footer login menu modal nav navbar navigation newsletter notice notices pagination popup
     promo promotion related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Words that may stand beside these in a name: "share-buttons" is such a part, "social-history" is none.
+BESIDE = frozenset(
+    """area bar block bottom box button buttons container content fixed floating form global icon icons inline inner item
+    items js left link links list main outer page panel post posts primary right row secondary section site slot sticky text
+    top unit widget wrap wrapper""".split()
+)
 ARTICLE = frozenset(("article", "main"))
 # Elements that frame a page where they stand directly in its body.
 FRAME = frozenset("head header footer nav".split())
@@ -44,12 +50,13 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+(?<=/)>"
     r"|<(script|style|noscript|template|iframe|textarea|svg|object)\b[^>]*(?:>.*?(?:</\1\s*>|\Z)|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>"
     r"|</?[a-z!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 
 def _is_outside(name: str, attributes: str, in_article: bool) -> bool:
@@ -57,8 +64,15 @@ def _is_outside(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or name in ("html", "body", "main") or name[0] == "h" and name[1:].isdigit():
         return False
-    words = {w for m in NAMED.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return bool(words & PARTS) or "header" in words and not in_article
+    for m in ATTRIBUTE.finditer(attributes):
+        if m[1].lower() in ("class", "id", "role"):
+            for given in (m[2] or m[3] or m[4] or "").split():
+                # Names are written part-name, part_name or partName.
+                words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1-\2", given).lower()))
+                parts = words & PARTS or words & {"header"} and not in_article
+                if parts and words <= PARTS | BESIDE | {"header"}:
+                    return True
+    return False
 
 
 class Blocks:
@@ -109,8 +123,12 @@ def text_holders(lengths: list[int], around: list[tuple[int, int]], outer: set[i
     return {element for element, length in most.items() if length >= surge}
 
 
-def lines_of(page: str) -> tuple[list[str], list[int]]:
-    """The text of every block and its length without links; parts outside the article are empty lines."""
+def lines_of(page: str) -> tuple[list[str], list[int], int]:
+    """The text of every block, its length and the length in a window from which on text is running text.
+
+    Parts outside the article are empty lines, and links have no length. Where the page marks its
+    article, only that has a length, and all of it counts as running text.
+    """
     lines, lengths, text = [], [], []
     linked = at = depth = articles = 0
     skipped, in_link = "", False
@@ -122,7 +140,7 @@ def lines_of(page: str) -> tuple[list[str], list[int]]:
         nonlocal linked
         if line := " ".join(html.unescape("".join(text)).split()):
             lines.append(line)
-            lengths.append(max(len(line) - linked, 0) if articles or not marked else 0)
+            lengths.append(len(line) if articles else 0 if marked else max(len(line) - linked, 0))
             around.append(blocks.around())
         text.clear()
         linked = 0
@@ -182,14 +200,14 @@ def lines_of(page: str) -> tuple[list[str], list[int]]:
         inside = {i + k for i, element in left_out.items() if element in holders for k in range(WINDOW)}
         kept = [i for i in range(len(lines)) if i not in inside]
         lines, lengths = [lines[i] for i in kept], [lengths[i] for i in kept]
-    return lines, lengths
+    return lines, lengths, 1 if marked else SURGE
 
 
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks joined by line ends, or an empty text."""
-    lines, lengths = lines_of(page or "")
+    lines, lengths, surge = lines_of(page or "")
     sums = [sum(lengths[i : i + WINDOW]) for i in range(len(lengths))]
-    surge = min(SURGE, max(sums, default=0))
+    surge = min(surge, max(sums, default=0))
     kept, start = [], 0
     for i in range(len(lines) + 1):
         # A dive: nothing follows for a whole window.

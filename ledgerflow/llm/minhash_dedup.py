@@ -87,22 +87,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _across(rows: pa.Table, percent: int) -> pa.Table:
-    """Pairs of groups (g, h) that a link between two of their documents joins."""
+    """Pairs of groups (g, h) that a link between two of their documents joins.
+
+    One document of such a link lies outside the largest group, so only those are looked up.
+    """
     groups = rows["g"].to_numpy()
+    names, members = np.unique(groups, return_counts=True)
+    largest = names[members.argmax()]
     sets = rows["set"].combine_chunks()
     ends = np.concatenate([[0], np.cumsum(sets.value_lengths().to_numpy())])
     values, sizes = sets.flatten().to_numpy(), np.diff(ends)
     order = np.argsort(values, kind="stable")
     ordered, owners = values[order], np.repeat(np.arange(len(groups)), sizes)[order]
     found = set()
-    for i, group in enumerate(groups):
+    for i in np.flatnonzero(groups != largest):
         own = values[ends[i] : ends[i + 1]]
         low = np.searchsorted(ordered, own)
         lengths = np.searchsorted(ordered, own, "right") - low
         holders = owners[np.arange(lengths.sum()) + np.repeat(low - np.cumsum(lengths) + lengths, lengths)]
         both = np.bincount(holders, minlength=len(groups))
         near = 100 * both >= percent * (sizes[i] + sizes - both)
-        found.update((group, other) for other in np.unique(groups[near]) if other > group)
+        found.update((min(groups[i], other), max(groups[i], other)) for other in np.unique(groups[near]) if other != groups[i])
     g, h = zip(*found) if found else ((), ())
     return pa.table({"g": pa.array(g, pa.int64()), "h": pa.array(h, pa.int64())})
 

@@ -19,6 +19,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerflow.llm import corpus
 
@@ -37,6 +38,20 @@ def tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+@cache
+def described_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer in the JSON file that has the rank file's name."""
+    return Tokenizer.from_file(path.removesuffix(".tiktoken") + ".json")
+
+
+def encode(text: str, vocabulary: str) -> np.ndarray:
+    """Ids of a whole text by the rank file, several times faster than the JSON file's tokenizer gives the same ones."""
+    try:
+        return tokenizer(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # Its pattern matcher gives up on white space of about a million characters.
+        return np.array(described_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def piece_lengths(tokens: int, longest: int) -> list[int]:
     """``longest`` as often as it fits, then the binary digits of the rest, largest first."""
     rest = tokens % longest
@@ -57,11 +72,10 @@ def pack(docs: DataFrame, vocabulary: str, longest: int = 2048, with_ids: bool =
         raise ValueError("the longest sequence must be a power of two")
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = tokenizer(vocabulary).encode_to_numpy
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encode(text or "", allowed_special="all"), END).astype("<u4")
+                ids = np.append(encode(text or "", vocabulary), END).astype("<u4")
                 start = 0
                 for length in piece_lengths(len(ids), longest):
                     own = ids[start : start + length]

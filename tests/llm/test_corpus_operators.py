@@ -208,3 +208,61 @@ def test_classifiers_without_labels_or_documents(spark):
         assert toxicity.clean_documents(docs, labels, most=0.6).count() == docs.count()
         assert quality.good_documents(docs, labels).count() == docs.count()
     assert pu_learning.SAMPLE > 0
+
+
+def test_article_text_beside_common_markup_stays():
+    # Made-up pages.
+    long = "word " * 29 + "word"
+    page = f"""<body><nav id=menu>Menu</nav><article><p>See <a href="/page?id=share" data-id="ad">the page</a> now.</p>
+    <section id="social-history"><p>History.</p></section><svg class="x" /><p>{long}</p><div class="shareButtons">Share</div></article>
+    <div class="related-posts">More</div><article><p>Short.</p></article><div id=site-footer>Imprint</div></body>"""
+    assert html_text.main_text(page) == f"See the page now.\nHistory.\n{long}\nShort."
+
+
+def test_every_page_equals_its_article_element(spark, data_dir):
+    from html.parser import HTMLParser
+
+    class Article(HTMLParser):
+        """All text inside article elements."""
+
+        def __init__(self, page):
+            super().__init__()
+            self.depth, self.found = 0, []
+            self.feed(page)
+            self.close()
+
+        def handle_starttag(self, tag, attrs):
+            self.depth += tag == "article"
+
+        def handle_endtag(self, tag):
+            self.depth -= tag == "article"
+
+        def handle_data(self, data):
+            self.found += [data] * bool(self.depth)
+
+    pages = spark.read.parquet(f"{data_dir}/sf0.01/pages.parquet").withColumn("text", F.lit("x"))
+    pages = pages.unionByName(pages.limit(3))  # rows that repeat
+    expected = sorted((r["page_id"], "".join("".join(Article(r["html"] or "").found).split())) for r in pages.collect())
+    found = html_text.extract(pages).collect()
+    assert sorted((r["page_id"], "".join(r["text"].split())) for r in found) == expected
+    assert html_text.extract(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_a_million_blanks_are_packed(blank):
+    tokenizers = pytest.importorskip("tokenizers")
+    folder, text = os.environ["TOKENIZER_DIR"], blank * 1_000_000 + "a"
+    plain = tokenizers.Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert packing.encode(text, os.path.join(folder, "byte_bpe_50k.tiktoken")).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_a_large_group_is_not_compared_with_itself():
+    import time
+
+    rng = np.random.default_rng(1)
+    copies = rng.integers(0, 2**62, 60)
+    sets = [np.sort(np.append(copies, i)) for i in range(20_000)] + [np.sort(np.append(copies[:52], np.arange(3)))]
+    rows = minhash_dedup.pa.table({"g": [7] * 20_000 + [9], "set": sets})
+    start = time.monotonic()
+    assert minhash_dedup._across(rows, 75).to_pylist() == [{"g": 7, "h": 9}]
+    assert time.monotonic() - start < 20
