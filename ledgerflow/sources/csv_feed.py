@@ -1,13 +1,14 @@
 """Reader for the bank's CSV drop files.
 
-Each drop file has a header row and holds the nine feed columns in any
-order, and may hold the feed's ``line_no`` (else NULL: a CSV scan does not tell
-line numbers, and the greatest values win among a file's lines of one key).
-Every field is read as text,
-exactly as stored (an empty field is NULL); values bind to columns by header
-name, never by position. A file whose header lacks any of the nine columns
-fails the read; extra columns are dropped. ``file_name`` is the drop file's
-own name, taken from the scan's file metadata.
+Each drop file has a header row and holds the nine feed columns in any order.
+Every field is read as text, exactly as stored (an empty field is NULL); values
+bind to columns by header name, never by position. A file whose header lacks any
+of the nine columns fails the read; extra columns are dropped. ``file_name`` is the
+drop file's own name, taken from the scan's file metadata.
+
+The files don't hold line numbers, which decide the latest of a key's lines. A scan
+may cut a large file into splits that different tasks read. So lines are numbered
+within their split, and every split adds the lines of the splits before it.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from __future__ import annotations
 import csv
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerflow.session import materialize
 from ledgerflow.sources.tables import FEED_TEXT_COLUMNS
 
 # Drop-file header of each feed column (the table's name is its lower case,
@@ -34,6 +36,7 @@ FEED_HEADERS = {
     "transactiontime": "TransactionTime",
     "transactionamount_inr": "TransactionAmount (INR)",
 }
+# A column with line numbers, which files for streams have besides.
 LINE_NO_HEADER = "line_no"
 CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "escape": '"', "enforceSchema": "true"}
 
@@ -78,7 +81,7 @@ def check_header(header: list[str], file_path: str) -> None:
 
 
 def feed_schema() -> StructType:
-    """All-text schema naming every header, so columns bind by name."""
+    """All-text schema of a stream's files, naming every header."""
     return StructType(
         [StructField(h, StringType()) for h in FEED_HEADERS.values()]
         + [StructField(LINE_NO_HEADER, StringType())]
@@ -87,20 +90,45 @@ def feed_schema() -> StructType:
 
 def normalize_feed(raw: DataFrame) -> DataFrame:
     """Header names to table names; file name from the scan metadata."""
-    line_no = F.col(LINE_NO_HEADER) if LINE_NO_HEADER in raw.columns else F.lit(None).cast("string")
     return raw.select(
         *[F.col(f"`{h}`").alias(c) for c, h in FEED_HEADERS.items()],
         F.col("_metadata.file_name").alias("file_name"),
-        line_no.try_cast("bigint").alias("line_no"),
+        F.col(LINE_NO_HEADER).try_cast("bigint").alias("line_no"),
     )
 
 
+def _parsed_lines(spark: SparkSession, files: list[str], header: tuple[str, ...]) -> DataFrame:
+    """Every line of files with one header, parsed, with its split and its place in the scan."""
+    schema = ", ".join(f"c{i} string" for i in range(len(header)))
+    options = {k: v for k, v in CSV_OPTIONS.items() if k in ("mode", "escape")}
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_split")]
+    lines = spark.read.text(files).select(
+        "value", F.col("_metadata.file_name").alias("file_name"), *place, F.monotonically_increasing_id().alias("_at")
+    )
+    fields = F.from_csv("value", schema, options)
+    return lines.withColumn("f", fields).select(
+        *[F.col(f"f.c{header.index(h)}").alias(c) for c, h in FEED_HEADERS.items()],
+        "file_name", "_file", "_split", "_at", (F.trim("value") == "").alias("_blank"),
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, from 1 in every file, to stored lines with ``_file``, ``_split`` and ``_at``."""
+    splits = lines.groupBy("_file", "_split").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    # One row per split of a file.
+    before = F.sum("_n").over(Window.partitionBy("_file").orderBy("_split")) - F.col("_n")
+    splits = splits.withColumn("_before", before)
+    return lines.join(splits, ["_file", "_split"]).withColumn("line_no", F.col("_before") + F.col("_at") - F.col("_first") + 1)
+
+
 def read_drop_files(spark: SparkSession, path: str) -> DataFrame:
     """Read the drop files under ``path`` as the raw feed table.
 
     Headers are read per file and checked; files sharing a column order are
-    read together with that order as their schema, and the groups are
-    combined by column name, so values always bind by header name.
+    parsed together, and the groups are combined by column name, so values
+    always bind by header name. ``line_no`` is a line's place in its file: the
+    header is line 1, and empty lines count but give no row. The parsed lines are
+    stored in columns once, so jobs that read the feed several times parse no text again.
     """
     groups: dict[tuple[str, ...], list[str]] = {}
     for f in list_files(spark, path):
@@ -109,9 +137,6 @@ def read_drop_files(spark: SparkSession, path: str) -> DataFrame:
         groups.setdefault(tuple(header), []).append(f)
     if not groups:
         raise HeaderMismatch(f"no drop files under {path}")
-    parts = []
-    for header, files in groups.items():
-        schema = StructType([StructField(h, StringType()) for h in header])
-        raw = spark.read.options(**CSV_OPTIONS).schema(schema).csv(files)
-        parts.append(normalize_feed(raw).select(*FEED_TEXT_COLUMNS, "file_name", "line_no"))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    parsed = reduce(DataFrame.unionByName, [_parsed_lines(spark, files, header) for header, files in groups.items()])
+    lines = number_lines(materialize(parsed, "drop-lines"))
+    return lines.where((F.col("line_no") > 1) & ~F.col("_blank")).select(*FEED_TEXT_COLUMNS, "file_name", "line_no")

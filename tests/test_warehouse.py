@@ -205,13 +205,25 @@ def test_scrubbed_messages_keep_addresses(spark):
     assert df.where(scrub_credentials("t") != F.col("w")).count() == 0
 
 
-def test_nine_column_drop_files_are_read(spark, tmp_path):
+@pytest.mark.parametrize("split", ["128m", "1k"])
+def test_drop_file_lines_are_numbered_across_splits(spark, tmp_path, split):
     from ledgerflow.sources.csv_feed import FEED_HEADERS, read_drop_files
 
-    header = ",".join(FEED_HEADERS.values())
-    (tmp_path / "day.csv").write_text(header + "\n" + ",".join("abcdefghi") + "\n")
-    row = read_drop_files(spark, str(tmp_path)).first()
-    assert row["transactionid"] == "a" and row["transactionamount_inr"] == "i" and row["line_no"] is None
+    headers = list(FEED_HEADERS.values())
+    for k, order in enumerate((headers, headers[::-1])):
+        # Made-up lines; the third is empty and lines 5 and 6 are copies.
+        lines = ["" if n == 3 else ",".join(f'"{h}, {max(n, 6) if n == 5 else n}"' if h == "CustLocation" else "" for h in order) for n in range(2, 400)]
+        (tmp_path / f"day{k}.csv").write_text("\n".join([",".join(order), *lines]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    try:
+        rows = read_drop_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = sorted((r["file_name"], r["line_no"], r["custlocation"]) for r in rows)
+    numbers = [n for n in range(2, 400) if n != 3]
+    assert found == [(f"day{k}.csv", n, f"CustLocation, {6 if n == 5 else n}") for k in (0, 1) for n in numbers]
+    assert all(r["transactionid"] is None for r in rows)
 
 
 def test_customer_rejected_by_a_later_batch_leaves_the_table(spark):
