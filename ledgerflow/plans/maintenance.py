@@ -15,19 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import mapping as M
-from ledgerflow.operators.conform import CUSTOMERS, TRANSACTIONS, WAREHOUSE_TABLES, children_of, conform, wall_clock
-from ledgerflow.operators.dedup import latest_per_key
+from ledgerflow.operators.conform import CUSTOMERS, WAREHOUSE_TABLES, children_of, conform, wall_clock
 from ledgerflow.plans.audit import reload_decisions
+from ledgerflow.plans.standing import merge_files
 from ledgerflow.plans.warehouse import (
     DEFAULT_LOAD_TIME,
     SourceTables,
     WarehouseLoad,
     accepted,
     customer_candidates,
-    customer_reasons,
     quarantined,
     run_load,
-    transaction_candidates,
 )
 from ledgerflow.session import run_dir
 from ledgerflow.sources import tables as T
@@ -172,74 +170,6 @@ def upsert_customers(
 
 # ------------------------------------------------------ incremental files
 
-LOADED_FILES = "_loaded_files"
-TXN_STATE = "_transaction_lines"
-CUST_STATE = "_customer_lines"
-
-
-def merge_new_files(
-    wh: Warehouse,
-    feed: DataFrame,
-    load_time: dt.datetime,
-) -> DataFrame:
-    """Merge drop files not loaded before into customers and transactions.
-
-    State kept in the warehouse: the latest line per customer and per
-    transaction id (with line keys) and the list of loaded files. Only lines
-    of new files are read; keeping the latest line per key is associative,
-    so the result equals a full load over all files loaded so far.
-    """
-    spark = feed.sparkSession
-    loaded = wh.read(LOADED_FILES) if wh.exists(LOADED_FILES) else spark.createDataFrame([], "file_name string")
-    new = feed.join(loaded, "file_name", "left_anti")
-    new_files = new.select("file_name").distinct()
-
-    cust_lines = M.clean_customers(new, keep=T.LINE_KEY).where(F.col("customer_id").isNotNull())
-    if wh.exists(CUST_STATE):
-        cust_lines = wh.read(CUST_STATE).unionByName(cust_lines)
-    cust_state = latest_per_key(cust_lines, "customer_id", values=["file_name", "line_no", *M.CUSTOMER_COLUMNS[1:]])
-    cust_path = wh.stage(CUST_STATE, cust_state)
-
-    txn_lines = M.clean_transactions(new, keep=T.LINE_KEY)
-    null_ids = txn_lines.where(F.col("transaction_id").isNull())
-    txn_lines = txn_lines.where(F.col("transaction_id").isNotNull())
-    if wh.exists(TXN_STATE):
-        txn_lines = wh.read(TXN_STATE).unionByName(txn_lines)
-    txn_state = latest_per_key(txn_lines, "transaction_id", values=["file_name", "line_no", *M.TRANSACTION_COLUMNS[1:]])
-    txn_path = wh.stage(TXN_STATE, txn_state)
-
-    # Re-derive the accepted customers and transactions from the states.
-    cust_c = wh.read_staged(cust_path).withColumn("reasons", customer_reasons())
-    customers = accepted(cust_c).select(*M.CUSTOMER_COLUMNS)
-    txn_c = transaction_candidates(wh.read_staged(txn_path), customers)
-    txn_rows = accepted(txn_c).select(*M.TRANSACTION_COLUMNS)
-
-    values = [c for c in M.TRANSACTION_COLUMNS if c != "transaction_id"]
-    merged = merge_by_key(wh.read("transactions"), txn_rows, "transaction_id", values, load_time, delete_missing=True)
-    missing = null_ids.select(
-        F.lit("transactions").alias("table_name"), F.lit(None).cast("string").alias("key_value"),
-        "file_name", "line_no", F.array(F.lit("missing_transaction_id")).alias("reasons"),
-    )
-    if wh.exists("quarantine_transactions"):
-        earlier = wh.read("quarantine_transactions")
-        missing = earlier.where(F.array_contains("reasons", "missing_transaction_id")).unionByName(missing)
-    quarantine = quarantined(txn_c, "transactions", "transaction_id").unionByName(
-        missing.dropDuplicates(["file_name", "line_no"])
-    )
-    cust_values = [c for c in M.CUSTOMER_COLUMNS if c != "customer_id"]
-    merged_c = merge_by_key(wh.read("customers"), customers, "customer_id", cust_values, load_time, delete_missing=True)
-    wh.publish(
-        {
-            CUST_STATE: cust_path,
-            TXN_STATE: txn_path,
-            "customers": wh.stage("customers", conform(merged_c, CUSTOMERS, load_time)),
-            "transactions": wh.stage("transactions", conform(merged, TRANSACTIONS, load_time)),
-            "quarantine_transactions": wh.stage("quarantine_transactions", quarantine),
-            LOADED_FILES: wh.stage(LOADED_FILES, loaded.unionByName(new_files)),
-        }
-    )
-    return wh.read("transactions")
-
 
 def upsert_transactions(
     spark: SparkSession,
@@ -256,8 +186,9 @@ def upsert_transactions(
     wh = warehouse or Warehouse(spark, run_dir(spark, "warehouse"))
     feed = T.bank_feed(spark, folder)
     file_day = F.regexp_extract("file_name", r"(\d{8})", 1)
-    merge_new_files(wh, feed.where(file_day <= F.lit(cutoff)), time1)
-    return merge_new_files(wh, feed, time2)
+    merge_files(wh, feed.where(file_day <= F.lit(cutoff)), time1)
+    merge_files(wh, feed, time2)
+    return wh.read("transactions")
 
 
 # ------------------------------------------------------------- resumption

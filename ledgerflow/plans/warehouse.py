@@ -273,13 +273,10 @@ class WarehouseLoad:
         return self.warehouse.read(table)
 
     def _stage(self, table: str, rows: DataFrame, rejects: DataFrame | None) -> None:
-        path = self.warehouse.stage(table, rows)
-        written = self.warehouse.read_staged(path).count()
+        path, written = self.warehouse.stage_counted(table, rows)
         rejected = 0
         if rejects is not None:
-            qpath = self.warehouse.stage(f"quarantine_{table}", rejects)
-            self.staged[f"quarantine_{table}"] = qpath
-            rejected = self.warehouse.read_staged(qpath).count()
+            self.staged[f"quarantine_{table}"], rejected = self.warehouse.stage_counted(f"quarantine_{table}", rejects)
         self.staged[table] = path
         self.counts[table] = (written, rejected)
 

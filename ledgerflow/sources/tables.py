@@ -7,7 +7,10 @@ only what they use.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BANK_FEED = "bank_transaction_raw"
 CAMPAIGN = "marketing_campaign_deposit"
@@ -61,6 +64,15 @@ def bank_feed(spark: SparkSession, folder: str, spread: bool = False) -> DataFra
     return read_table(spark, folder, BANK_FEED, spread)
 
 
+def files_by_month(feed: DataFrame) -> dict[dt.date, list[str]]:
+    """The names of the feed's drop files by the month of their date, in order."""
+    month = F.trunc(F.to_date(F.regexp_extract("file_name", r"(\d{8})", 1), "yyyyMMdd"), "month")
+    files: dict[dt.date, list[str]] = {}
+    for r in feed.select("file_name").distinct().select(month.alias("month"), "file_name").collect():
+        files.setdefault(r["month"], []).append(r["file_name"])
+    return dict(sorted(files.items()))
+
+
 def campaign(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CAMPAIGN)
 

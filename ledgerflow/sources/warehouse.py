@@ -21,7 +21,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerflow.operators.conform import CONTRACTS
@@ -41,6 +42,9 @@ class Warehouse:
         self.root = root.rstrip("/")
         # Table -> part -> folder, as last read or written by this (single) writer.
         self._cache: dict[str, dict[str, str]] | None = None
+        # Data folders that this object wrote, and the folders each of its manifests named.
+        self._written: set[str] = set()
+        self._named: list[set[str]] = []
 
     @property
     def manifest_root(self) -> str:
@@ -101,14 +105,35 @@ class Warehouse:
             if table in CONTRACTS:
                 return self.spark.createDataFrame([], CONTRACTS[table].schema)
             raise KeyError(f"{table} has no published rows")
-        return self.spark.read.parquet(*paths)
+        rows = self.spark.read.parquet(*paths)
+        # Tables merged in place store the lines that rows came from besides.
+        return rows.select(CONTRACTS[table].columns) if table in CONTRACTS else rows
 
     def stage(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as a new, unpublished version of ``table``."""
         path = f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
+        self._written.add(path)
         return path
 
+    def stage_counted(self, table: str, df: DataFrame) -> tuple[str, int]:
+        """Stage ``df`` and return its folder and number of rows, counted by the tasks that write."""
+        seen = Observation()
+        path = self.stage(table, df.observe(seen, F.count(F.lit(1)).alias("rows")))
+        return path, seen.get["rows"]
+
+    def stage_parts(self, table: str, df: DataFrame, *by: str) -> dict[tuple[str, ...], str]:
+        """Write ``df`` split by the values of columns; the folder of each combination that has rows."""
+        path = f"{self.root}/tables/{table}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(*by).parquet(path)
+        folders = {(): path}
+        for column in by:
+            folders = {
+                (*values, value): f"{folder}/{column}={value}" for values, folder in folders.items() for value in self._subfolders(folder, f"{column}=")
+            }
+        self._written.update(folders.values())
+        return folders
+
     def read_staged(self, path: str) -> DataFrame:
         return self.spark.read.parquet(path)
 
@@ -142,8 +167,30 @@ class Warehouse:
         manifest = self.spark.createDataFrame(rows, _MANIFEST_SCHEMA).coalesce(1)
         manifest.write.mode("errorifexists").json(f"{self.manifest_root}/version={version}")
         self._cache = tables
+        self._named.append({p for _, _, p in rows})
         return version
 
+    def sweep(self, keep: int = 2) -> int:
+        """Delete data that this object wrote and its last ``keep`` manifests don't name.
+
+        Readers of the tables before the last publication can finish. Call it
+        between runs: staged data that isn't published yet goes too. Returns the number
+        of folders. What earlier processes left is listed by ``unnamed``.
+        """
+        self._named = self._named[-keep:]
+        doomed = self._written.difference(*self._named) if self._named else set()
+        for path in doomed:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self._written -= doomed
+        return len(doomed)
+
+    def unnamed(self) -> list[str]:
+        """Versions under the root that the present manifest doesn't name, for a retention job of their owner."""
+        named = [p for parts in self._published().values() for p in parts.values()]
+        versions = [f"{self.root}/tables/{t}/{v}" for t in self._subfolders(f"{self.root}/tables", "") for v in self._subfolders(f"{self.root}/tables/{t}", "")]
+        return [v for v in versions if not any(p == v or p.startswith(f"{v}/") for p in named)]
+
     def append_audit(self, events: DataFrame) -> None:
         """Append audit rows to the ``etl_log`` table."""
         events.write.mode("append").parquet(self.audit_path)
