@@ -34,6 +34,12 @@ _MANIFEST_SCHEMA = StructType(
 WHOLE = "all"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store ``path`` names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 class Warehouse:
     """Versioned Parquet tables under one root folder."""
 
@@ -55,8 +61,7 @@ class Warehouse:
         return f"{self.root}/etl_log"
 
     def _exists(self, path: str) -> bool:
-        hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+        return path_exists(self.spark, path)
 
     def _subfolders(self, path: str, prefix: str) -> list[str]:
         """What follows ``prefix`` in the names of the folders under ``path``."""

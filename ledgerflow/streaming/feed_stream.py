@@ -30,13 +30,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import cleanse as R
 from ledgerflow.operators import mapping as M
-from ledgerflow.operators.conform import CUSTOMERS, ETL_LOG, TRANSACTIONS, conform
+from ledgerflow.operators.conform import CUSTOMERS, ETL_LOG, TRANSACTIONS, conform, wall_clock
 from ledgerflow.operators.dedup import distinct_lines, latest_per_key
 from ledgerflow.plans.maintenance import merge_by_key
 from ledgerflow.plans.warehouse import accepted, customer_reasons
 from ledgerflow.sources.csv_feed import CSV_OPTIONS, feed_schema, normalize_feed
 from ledgerflow.sources.tables import FEED_TEXT_COLUMNS, LINE_KEY
-from ledgerflow.sources.warehouse import Warehouse
+from ledgerflow.sources.warehouse import Warehouse, path_exists
 
 TXN_LINES = "_stream_transaction_lines"
 QUARANTINE = "quarantine_transactions"
@@ -295,17 +295,36 @@ def daily_totals(
 # ------------------------------------------------------------------ alerts
 
 
+CLOCK = "(clock)"  # Stands for a table in events that only tell the time.
+ALERTS = "table_name string, window_start timestamp_ntz, window_end timestamp_ntz, failures bigint"
+
+
 def failure_alerts(
-    spark: SparkSession, log_dir: str, out_dir: str, checkpoint: str, k: int = 2, files_per_trigger: int = 1
+    spark: SparkSession,
+    log_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    k: int = 2,
+    files_per_trigger: int = 1,
+    now: dt.datetime | None = None,
 ) -> DataFrame:
-    """Tables whose loads failed at least ``k`` times in one calendar day."""
-    stream = spark.readStream.schema(ETL_LOG.schema).option("maxFilesPerTrigger", str(files_per_trigger)).parquet(log_dir)
-    failed = stream.where((F.col("process") == "load") & (F.col("status") == "failed"))
+    """Alerts for tables whose loads failed at least ``k`` times in one calendar day.
+
+    A day closes, and its alerts are written once, when a failure is read that is more than
+    a day younger. None may follow the last day, so after the log's present files the clock
+    (``now``) is read as if a load had just failed. Events older than a day before that don't count.
+    """
+    clock = f"{checkpoint}-clock"
+    if not path_exists(spark, clock):
+        spark.createDataFrame([], ETL_LOG.schema).write.parquet(clock)
+    files = spark.readStream.schema(ETL_LOG.schema).option("maxFilesPerTrigger", str(files_per_trigger))
+    events = files.parquet(log_dir).unionByName(files.parquet(clock))
     # Windows start at midnight UTC, so the log's wall-clock time is read as UTC
     # whatever the session's zone.
-    failed = failed.withColumn("_t", F.concat(F.col("etl_date").cast("string"), F.lit("Z")).cast("timestamp"))
+    events = events.withColumn("_t", F.concat(F.col("etl_date").cast("string"), F.lit("Z")).cast("timestamp"))
     counts = (
-        failed.withWatermark("_t", "1 day")
+        events.withWatermark("_t", "1 day")
+        .where((F.col("process") == "load") & (F.col("status") == "failed"))
         .groupBy(F.window("_t", "1 day").alias("w"), "table_name")
         .agg(F.count(F.lit(1)).alias("failures"))
         .where(F.col("failures") >= k)
@@ -313,18 +332,18 @@ def failure_alerts(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         day = F.date_from_unix_date((F.unix_seconds("w.start") / 86_400).cast("int"))
-        batch.select(
+        closed = batch.where(F.col("table_name") != CLOCK).select(
             "table_name",
             day.cast("timestamp_ntz").alias("window_start"),
             F.date_add(day, 1).cast("timestamp_ntz").alias("window_end"),
             "failures",
-            F.lit(batch_id).alias("batch_id"),
-        ).write.mode("append").parquet(out_dir)
-
-    _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, spark, STATE_PARTITIONS)
-    try:
-        alerts = spark.read.parquet(out_dir)
-    except Exception:
-        return spark.createDataFrame([], "table_name string, window_start timestamp_ntz, window_end timestamp_ntz, failures bigint")
-    last = alerts.groupBy("table_name", "window_start").agg(F.max(F.struct("batch_id", "window_end", "failures")).alias("_a"))
-    return last.select("table_name", "window_start", F.col("_a.window_end").alias("window_end"), F.col("_a.failures").alias("failures"))
+        )
+        closed.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")  # A replayed batch replaces its own alerts.
+
+    for read_clock in (False, True):
+        if read_clock:
+            known = {"process": F.lit("load"), "status": F.lit("failed"), "table_name": F.lit(CLOCK), "etl_date": wall_clock(now or _now())}
+            tick = spark.range(1).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ETL_LOG.schema])
+            tick.write.mode("append").parquet(clock)
+        _run(counts.writeStream.outputMode("append").foreachBatch(write), checkpoint, spark, STATE_PARTITIONS)
+    return spark.read.schema(ALERTS).parquet(f"{out_dir}/*")
