@@ -51,9 +51,10 @@ def text_columns(text: str | None) -> np.ndarray:
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = pu_learning.SAMPLE) -> Callable[[Column], Column]:
-    """Fit on up to ``most`` judged and ``most`` unlabelled rows; returns text -> probability of good quality."""
-    sample = pu_learning.collect(pu_learning.gather(docs, labels, "quality", text_columns, most))
-    weights, bias = pu_learning.calibrate(sample, *pu_learning.fit(sample, SIZE))
+    """Fit on up to ``most`` judged rows and all unlabelled ones; returns text -> probability of good quality."""
+    encoded = pu_learning.encode_unlabelled(docs, text_columns, "quality")
+    sample = pu_learning.collect(pu_learning.gather(encoded, labels, "quality", most))
+    weights, bias = pu_learning.calibrate(sample, *pu_learning.fit(sample, encoded, SIZE))
     return pu_learning.scorer(text_columns, weights, bias)
 
 

@@ -44,16 +44,16 @@ def telling_columns(encoded: DataFrame, texts: np.ndarray, least: float = 4.0, t
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = pu_learning.SAMPLE) -> Callable[[Column], Column]:
-    """Fit on up to ``most`` judged and ``most`` unlabelled rows; returns text -> probability.
+    """Fit on up to ``most`` judged rows and all unlabelled ones; returns text -> probability.
 
-    How common a word is comes from all documents.
     Without judged toxic documents every text scores 0.5 or the judged share.
     """
-    encoded = pu_learning.gather(docs, labels, "toxic", word_columns, most)
-    telling = telling_columns(encoded, pu_learning.texts_by_column(docs, word_columns, SIZE))
+    encoded = pu_learning.encode_unlabelled(docs, word_columns, "toxic")
+    chosen = pu_learning.gather(encoded, labels, "toxic", most)
+    telling = telling_columns(chosen, pu_learning.texts_by_column(encoded, SIZE))
     few = F.array_intersect("columns", F.lit(telling)) if telling else F.array().cast("array<int>")
-    sample = pu_learning.collect(encoded.withColumn("columns", few))
-    weights, bias = pu_learning.calibrate(sample, *pu_learning.fit(sample, SIZE))
+    sample = pu_learning.collect(chosen.withColumn("columns", few))
+    weights, bias = pu_learning.calibrate(sample, *pu_learning.fit(sample, encoded.withColumn("columns", few), SIZE))
     return pu_learning.scorer(word_columns, weights, bias)
 
 

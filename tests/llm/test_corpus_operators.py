@@ -1,5 +1,6 @@
 """The corpus operators on small made-up rows, compared with plain computations."""
 
+import dataclasses
 import hashlib
 import os
 import random
@@ -183,12 +184,28 @@ def test_a_path_alone_gives_a_url_away(spark):
     assert [(r["rule"], r["verdict"]) for r in found] == [(None, "block"), (None, "allow"), (None, "allow")]
 
 
-@pytest.mark.parametrize("operator, target, least", [(toxicity, "toxic", 0.9), (quality, "quality", 0.95)])
-def test_held_out_accuracy(spark, data_dir, operator, target, least):
+@pytest.mark.parametrize("operator, target, found, right", [(toxicity, "toxic", 0.75, 0.9), (quality, "quality", 0.97, 0.97)])
+def test_held_out_documents_are_found(spark, data_dir, operator, target, found, right):
     folder = f"{data_dir}/sf0.1"
     scored = operator.score_documents(spark, folder).where("held_out")
-    judged = scored.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").select("predicted", target).collect()
-    assert np.mean([p == t for p, t in judged]) >= least
+    judged = np.array(scored.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").select("predicted", target).collect())
+    both = (judged == 1).all(1).sum()
+    assert both >= found * (judged[:, 1] == 1).sum() and both >= right * (judged[:, 0] == 1).sum()
+
+
+def test_the_fit_minimises_the_risk_on_all_unlabelled_texts(spark):
+    rng = np.random.default_rng(6)
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(list("abcdefgh"), 4))) for i in range(3000)], "doc_id long, text string")
+    encode = lambda text: np.array(sorted({ord(c) - 97 for c in text[::2]}))
+    labels = docs.select("doc_id", F.col("text").contains("a").cast("int").alias("toxic"))
+    encoded = pu_learning.encode_unlabelled(docs, encode, "test")
+    full = pu_learning.collect(pu_learning.gather(encoded, labels, "toxic"))
+    few = dataclasses.replace(full, unlabelled=np.arange(len(full.label)) < 200)
+    best = np.append(*pu_learning.fit(full, encoded, 8, rounds=0))
+    far, near = (np.abs(np.append(*pu_learning.fit(few, encoded, 8, rounds)) - best).max() for rounds in (0, 3))
+    assert near < 0.1 * far
+    # With all texts in the sample nothing is left to correct.
+    assert np.allclose(pu_learning.compare(full, encoded, best).slope, 0)
 
 
 def test_common_words_are_counted_in_all_documents(spark):
