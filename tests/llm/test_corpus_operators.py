@@ -197,13 +197,13 @@ def test_the_fit_minimises_the_risk_on_all_unlabelled_texts(spark):
     rng = np.random.default_rng(6)
     docs = spark.createDataFrame([(i, " ".join(rng.choice(list("abcdefgh"), 4))) for i in range(3000)], "doc_id long, text string")
     encode = lambda text: np.array(sorted({ord(c) - 97 for c in text[::2]}))
-    labels = docs.select("doc_id", F.col("text").contains("a").cast("int").alias("toxic"))
+    labels = docs.select("doc_id", (F.col("text").contains("a") & (F.xxhash64("doc_id") % 3 != 0)).cast("int").alias("toxic"))
     encoded = pu_learning.encode_unlabelled(docs, encode, "test")
     full = pu_learning.collect(pu_learning.gather(encoded, labels, "toxic"))
     few = dataclasses.replace(full, unlabelled=np.arange(len(full.label)) < 200)
-    best = np.append(*pu_learning.fit(full, encoded, 8, rounds=0))
-    far, near = (np.abs(np.append(*pu_learning.fit(few, encoded, 8, rounds)) - best).max() for rounds in (0, 3))
-    assert near < 0.1 * far
+    own = encoded.where(F.col("doc_id") <= encoded.orderBy("doc_id").take(200)[-1]["doc_id"])
+    best, near, far = (np.append(*pu_learning.fit(sample, texts, 8)) for sample, texts in ((full, encoded), (few, encoded), (few, own)))
+    assert np.abs(near - best).max() < 0.3 * np.abs(far - best).max()
     # With all texts in the sample nothing is left to correct.
     assert np.allclose(pu_learning.compare(full, encoded, best).slope, 0)
 
