@@ -1,40 +1,42 @@
 """Near-duplicate embeddings by counting collisions on one-dimensional projections.
 
-Vectors of a group are projected onto many random lines and sorted along each.
-A window centred on a vector catches most of its near neighbours on every line
-and few others, so pairs are counted over all lines, and those that reach a
-count calibrated for recall are compared exactly.
-
-Large groups are first halved, again and again, at the median of a further line.
-Vectors close to the cut go to both sides, so a near pair always meets; it
-counts where its midpoint lies. A knot of near copies that no line can part is
-compared in square tiles, each a task of its own.
+Equal vectors are folded into one class first. The classes of a label are projected
+onto many random lines and sorted along each. A window centred on a vector catches
+most of its near neighbours on every line and few others, so pairs are counted over
+all lines, and those that reach a count calibrated for recall are compared exactly.
+
+What one task can't hold is compared in square tiles. A large label is first dealt
+into cells, by the sides of a few random planes on which its vectors lie. A near pair
+may be parted that way, so it is done again with other planes, in as many tables as
+leave hardly a pair apart in all of them. Both numbers grow with the logarithm of the
+label's size. A label whose vectors lie so close together that the tables would take
+more comparisons than all pairs is left whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
-from math import comb
+from math import acos, comb, log, pi
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from ledgerflow.llm import corpus
 from ledgerflow.operators.components import connected_components
 from ledgerflow.session import materialize
 
 LINES = 32  # Lines on which collisions are counted.
-CUTS = 32  # Lines along which groups are halved.
-CELL = 4096  # Vectors compared in one task at most; twice as many between two tiles.
-MISSED = 1e-9  # Share of near pairs that the collision count may miss.
+CELL = 4096  # Vectors on either side of a tile at most, nearly.
+MISSED = 1e-6  # Share of the pairs at the threshold that the count may miss, and that the tables may.
 # Half a window, in standard deviations of a pair's distance on a line, and the
 # share of pairs at the threshold that it catches there.
-WINDOW, CAUGHT = 1.5, 0.8664
-# Width of the strip that both sides of a cut get, in the same unit: all but 2 pairs
-# in a thousand million are closer than that on a line.
-STRIP = 6.0
+WINDOW, CAUGHT = 1.0, 0.6827
+PAIRS = 65536  # Pairs compared exactly at a time.
 
 
 def least_count(lines: int = LINES, caught: float = CAUGHT, missed: float = MISSED) -> int:
@@ -49,83 +51,84 @@ def least_count(lines: int = LINES, caught: float = CAUGHT, missed: float = MISS
 
 @cache
 def _lines(seed: int, size: int, dimensions: int) -> np.ndarray:
-    """Random directions of unit length as columns, the same in every task."""
-    lines = np.random.default_rng(seed).standard_normal((dimensions, size))
-    return lines / np.linalg.norm(lines, axis=0)
-
-
-def near_pairs(units: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs i < j of unit vectors whose cosine is ``least`` or more."""
-    n, dimensions = units.shape
-    deviation = np.sqrt((2 - 2 * least) / dimensions)
-    places = units @ _lines(1, LINES, dimensions)
-    order = np.argsort(places, axis=0)
-    windows = []
+    """Random directions as columns, the same in every task."""
+    return np.random.default_rng(seed).standard_normal((dimensions, size))
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    """Rows at unit length, however large or small their components are."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def near_pairs(queries: np.ndarray, others: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of unit vectors, one of either side, whose cosine is ``least`` or more, in portions."""
+    lines = _lines(1, LINES, queries.shape[1])
+    reach = WINDOW * np.sqrt(2 - 2 * least)
+    centres, places = queries @ lines, others @ lines
+    order = np.argsort(places, axis=0).T.copy()
+    low, high = np.empty((2, *centres.shape), int)
     for k in range(LINES):
-        line = places[order[:, k], k]
-        reach = WINDOW * deviation
-        windows.append((np.searchsorted(line, places[:, k] - reach), np.searchsorted(line, places[:, k] + reach, "right")))
-    found = []
-    for start in range(0, n, 256):
-        rows = range(start, min(start + 256, n))
-        counts = np.zeros((len(rows), n), np.uint8)
-        for k, (low, high) in enumerate(windows):
-            for row, i in enumerate(rows):
-                counts[row, order[low[i] : high[i], k]] += 1
+        line = places[order[k], k]
+        low[:, k] = np.searchsorted(line, centres[:, k] - reach)
+        high[:, k] = np.searchsorted(line, centres[:, k] + reach, "right")
+    for start in range(0, len(queries), 256):
+        counts = np.zeros((min(256, len(queries) - start), len(others)), np.uint8)
+        for row, count in enumerate(counts):
+            for k in range(LINES):
+                count[order[k, low[start + row, k] : high[start + row, k]]] += 1
         i, j = np.nonzero(counts >= least_count())
-        i += start
-        later = i < j
-        i, j = i[later], j[later]
-        near = np.concatenate([
-            np.einsum("ij,ij->i", units[i[k : k + 65536]], units[j[k : k + 65536]]) >= least for k in range(0, len(i), 65536)
-        ] or [np.zeros(0, bool)])
-        found.append((i[near], j[near]))
-    return tuple(np.concatenate(ends) for ends in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
-
-
-def _prepared(vectors: DataFrame) -> DataFrame:
-    """Rows that can link: id, cell (the label) and the vector at unit length with its places on the cutting lines."""
-
-    @F.pandas_udf("unit array<double>, places array<double>")
-    def prepare(column: pd.Series) -> pd.DataFrame:
-        rows = []
-        for vector in column:
-            v = np.asarray([] if vector is None else vector, float)
-            length = np.linalg.norm(v / np.abs(v).max()) * np.abs(v).max() if len(v) and np.isfinite(v).all() and v.any() else 0
-            rows.append((v / length, v / length @ _lines(2, CUTS, len(v))) if length else (None, None))
-        return pd.DataFrame(rows, columns=["unit", "places"])
-
-    known = vectors.where("vec_id IS NOT NULL AND label IS NOT NULL").select("vec_id", "label", prepare("embedding").alias("v"))
-    first = known.where("v.unit IS NOT NULL").groupBy("vec_id").agg(F.min(F.struct("label", "v")).alias("f"))
-    cell = F.concat_ws(" ", F.col("f.label"), F.size("f.v.unit"))
-    return first.select("vec_id", cell.alias("cell"), "f.v.unit", "f.v.places", F.array().cast("array<struct<cut:int,at:double,side:int>>").alias("path"))
-
-
-def _cells(rows: DataFrame, least: float) -> DataFrame:
-    """Halve large cells until each is small or can't be parted; add ``tiles``, the row's tile pairs."""
-    done = None
-    for cut in range(CUTS):
-        place = F.col("places")[cut]
-        quarters = F.percentile_approx(place, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
-        strip = F.sqrt((2 - 2 * F.lit(least)) / F.first(F.size("unit"))) * STRIP
-        large = rows.groupBy("cell").agg(F.count("*").alias("n"), quarters, strip.alias("strip")).where(F.col("n") > CELL)
-        large = materialize(large.where("q[2] - q[0] > strip"), "large-cells")
-        if large.isEmpty():
-            break
-        small = rows.join(large, "cell", "left_anti")
-        done = small if done is None else done.unionByName(small)
-        sides = F.filter(F.array(F.lit(0), F.lit(1)), lambda s: F.when(s == 0, place <= F.col("q")[1] + F.col("strip") / 2).otherwise(place >= F.col("q")[1] - F.col("strip") / 2))
-        halves = rows.join(large, "cell").withColumn("side", F.explode(sides))
-        step = F.struct(F.lit(cut).alias("cut"), F.col("q")[1].alias("at"), F.col("side"))
-        rows = materialize(
-            halves.select("vec_id", F.concat("cell", F.lit("."), "side").alias("cell"), "unit", "places", F.array_append("path", step).alias("path")),
-            "cells",
-        )
-    rows = rows if done is None else done.unionByName(rows)
-    sizes = rows.groupBy("cell").agg(F.ceil(F.count("*") / CELL).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
-    tiles = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda t: F.struct(F.least(t, own).alias("a"), F.greatest(t, own).alias("b")))
-    return rows.join(sizes, "cell").withColumn("own", own).withColumn("tile", F.explode(tiles))
+        for k in range(0, len(i), PAIRS):
+            a, b = i[k : k + PAIRS] + start, j[k : k + PAIRS]
+            near = np.einsum("ij,ij->i", queries[a], others[b]) >= least
+            yield a[near], b[near]
+
+
+def _join(parent: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Join the trees of linked nodes; every node points at its root afterwards."""
+    while True:
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        a, b = parent[i], parent[j]
+        apart = a != b
+        if not apart.any():
+            return parent
+        np.minimum.at(parent, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def _sides(vectors: pd.Series, planes: pd.Series, tables: pd.Series) -> pd.Series:
+    """For each table the sides of its planes on which a vector lies, as the bits of a number."""
+    keys = pd.Series([[]] * len(vectors), vectors.index, object)
+    for (size, bits, count), rows in vectors.groupby([vectors.map(len), planes, tables]):
+        if count:
+            above = np.stack(rows.to_numpy()) @ _lines(2, bits * count, size) > 0
+            keys[rows.index] = list(above.reshape(len(rows), count, bits) @ (1 << np.arange(bits)))
+    return keys
+
+
+def _cells(classes: DataFrame, least: float) -> DataFrame:
+    """Deal the classes of each kind into cells (``table``, ``key``) and these into tiles (``a``, ``b``)."""
+    parts = F.ceil(F.col("total") / CELL)
+    together = F.pow(F.lit(1 - acos(least) / pi), F.col("planes"))  # Chance that no plane parts a pair.
+    tables = F.coalesce(F.ceil(F.lit(log(MISSED)) / F.log(1 - together)), F.lit(1))
+    kinds = classes.groupBy("kind").agg(F.count("*").alias("total")).withColumn("planes", (F.ceil(F.log2(parts)) + 1).cast("int"))
+    large = materialize(kinds.withColumn("tables", tables.cast("int")).where(F.col("tables") < parts), "large-kinds")
+    if large.isEmpty():
+        dealt = classes.withColumns({"keys": F.array().cast("array<long>"), "table": F.lit(0), "key": F.lit(0).cast("long")})
+    else:
+        keys = _sides("vector", F.coalesce("planes", F.lit(0)), F.coalesce("tables", F.lit(0)))
+        keyed = materialize(classes.join(large, "kind", "left").select(*classes.columns, keys.alias("keys")), "keyed-vectors")
+        filled = keyed.where(F.size("keys") > 0).groupBy("kind", F.col("keys")[0], F.size("keys").alias("tables")).agg(F.count("*").cast("double").alias("c"))
+        spread = filled.groupBy("kind").agg((F.sum(F.col("c") * F.col("c") * F.col("tables")) < F.sum("c") * F.sum("c")).alias("spread"))
+        used = F.when(F.col("spread"), F.col("keys")).otherwise(F.array(F.lit(0).cast("long")))
+        dealt = keyed.join(spread, "kind", "left").select(*keyed.columns, F.posexplode(used).alias("table", "key"))
+    cell = ["kind", "table", "key"]
+    full = materialize(dealt.groupBy(cell).agg(F.ceil(F.count("*") / CELL).cast("int").alias("parts")).where("parts > 1"), "full-cells")
+    parts = F.coalesce("parts", F.lit(1))
+    tiles = F.transform(F.sequence(F.lit(0), parts - 1), lambda t: F.struct(F.least(t, "own").alias("a"), F.greatest(t, "own").alias("b")))
+    own = dealt.join(full, cell, "left").withColumn("own", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
+    return own.select(*dealt.columns, "own", F.inline(tiles))
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
@@ -137,37 +140,55 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
 
     Vectors that are null, empty, zero or hold a null or a non-finite number, and
     rows without label or id, link with nothing. Vectors of different length
-    don't link. Of rows that share a vec_id the one of smallest label and vector counts.
+    don't link. Of rows that share a vec_id only one counts, of the smallest label.
     """
 
-    def links(cell: pd.DataFrame) -> pd.DataFrame:
-        units = np.stack(cell["unit"].to_numpy())
-        i, j = near_pairs(units, least)
-        across = cell["tile"].iloc[0]
-        if across["a"] != across["b"]:
-            own = cell["own"].to_numpy()
-            i, j = i[own[i] != own[j]], j[own[i] != own[j]]
-        places = np.stack(cell["places"].to_numpy())
-        for step in cell["path"].iloc[0]:  # A pair in the strip of a cut counts on the side of its midpoint.
-            line = places[:, step["cut"]]
-            here = ((line[i] + line[j]) / 2 > step["at"]) == bool(step["side"])
-            i, j = i[here], j[here]
-        ids = cell["vec_id"].to_numpy()
-        root, before = ids.copy(), None
-        while before is None or (root != before).any():
-            before = root.copy()
-            np.minimum.at(root, i, before[j])
-            np.minimum.at(root, j, before[i])
-        n = np.bincount(np.concatenate([i, j]), minlength=len(ids))
-        return pd.DataFrame({"vec_id": ids, "root": root, "n": n})[n > 0]
-
-    tiled = _cells(materialize(_prepared(vectors), "unit-vectors"), least).withColumns({"a": F.col("tile.a"), "b": F.col("tile.b")})
-    found = materialize(tiled.groupBy("cell", "a", "b").applyInPandas(links, "vec_id long, root long, n long"), "vector-links")
-    counts = found.groupBy("vec_id").agg(F.sum("n").alias("n"))
+    def matrix(column: pa.ChunkedArray) -> np.ndarray:
+        return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+    def links(tile: pa.Table) -> pa.Table:
+        ids, size, own = (tile[name].to_numpy() for name in ("vec_id", "n", "own"))
+        units = _units(matrix(tile["vector"]).astype(float))
+        table, a, b = (tile[name][0].as_py() for name in ("table", "a", "b"))
+        earlier = matrix(tile["keys"])[:, :table]
+        left, right = np.flatnonzero(own == a), np.flatnonzero(own == b)
+        parent, n = np.arange(len(ids)), np.zeros(len(ids))
+        for i, j in near_pairs(units[left], units[right], least):
+            i, j = left[i], right[j]
+            if a == b:
+                i, j = i[i < j], j[i < j]
+            new = ~(earlier[i] == earlier[j]).any(axis=1)  # A pair counts in the first table where it meets.
+            i, j = i[new], j[new]
+            n += np.bincount(i, size[j], len(ids)) + np.bincount(j, size[i], len(ids))
+            parent = _join(parent, i, j)
+        return pa.table({"vec_id": ids, "root": ids[parent], "n": n.astype(np.int64)}).filter(pa.array(n > 0))
+
+    sound = vectors.where(
+        "vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x <> 0)"
+        " AND forall(embedding, x -> coalesce(abs(x) < double('infinity'), false))"
+    )
+    kind = F.concat_ws(" ", "label", F.size("embedding")).alias("kind")
+    digest = F.unhex(F.md5(F.concat_ws(" ", F.col("embedding").cast("array<string>")))).alias("digest")
+    chosen = sound.select("vec_id", F.struct(kind, digest).alias("s")).groupBy("vec_id").agg(F.min("s").alias("s"))
+    members = materialize(chosen.select("vec_id", "s.*"), "vector-members")
+    folded = members.groupBy("kind", "digest").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("n"))
+    own = sound.select("vec_id", kind, digest, F.col("embedding").alias("vector"))
+    classes = materialize(own.join(folded, ["vec_id", "kind", "digest"]).dropDuplicates(["vec_id"]), "vector-classes")
+
+    tiles = _cells(classes.drop("digest"), least).groupBy("kind", "table", "key", "a", "b")
+    found = materialize(tiles.applyInArrow(links, "vec_id long, root long, n long"), "vector-links")
+    counts = found.groupBy("vec_id").agg(F.sum("n").alias("links"))
     groups = connected_components(found, "vec_id", "root").withColumnRenamed("node", "vec_id")
-    return vectors.select("vec_id").join(counts.join(groups, "vec_id"), "vec_id", "left").select(
+    linked = classes.join(counts.join(groups, "vec_id"), "vec_id", "left").where("n > 1 OR links > 0").select(
+        "kind",
+        "digest",
+        (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        F.coalesce("component", "vec_id").alias("component"),
+    )
+    placed = members.join(linked, ["kind", "digest"]).select("vec_id", "n_links", "component")
+    return vectors.select("vec_id").join(placed, "vec_id", "left").select(
         "vec_id",
-        F.coalesce("n", F.lit(0)).alias("n_links"),
+        F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
         F.coalesce("component", "vec_id").eqNullSafe(F.col("vec_id")).alias("kept"),
     )

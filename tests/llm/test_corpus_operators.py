@@ -86,21 +86,34 @@ def test_exact_duplicates(spark):
     assert sorted(r["doc_id"] for r in unique.collect()) == sorted(keep.values())
 
 
-def test_near_vectors_equal_all_pairs_with_small_cells(spark, monkeypatch):
-    rng = np.random.default_rng(3)
-    base = rng.standard_normal((40, 32))
-    vectors = np.repeat(base, 4, axis=0) + rng.standard_normal((160, 32)) * 0.12
-    rows = [(i, v.tolist(), i % 3 // 2) for i, v in enumerate(vectors)]
-    rows += [(900, None, 1), (901, [0.0] * 32, 1), (902, [float("nan")] * 32, 1), (903, vectors[0].tolist(), None), (904, [None] * 32, 1)]
-    monkeypatch.setattr(embedding_dedup, "CELL", 60)
-    found = {r["vec_id"]: r for r in embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+def near_vectors_by_all_pairs(vectors, labels):
+    """Number of links and smallest reachable vector of each, from the full table of cosines."""
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    labels = np.arange(160) % 3 // 2
-    near = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(160, dtype=bool)
-    assert near.any()
-    assert [found[i]["n_links"] for i in range(160)] == near.sum(1).tolist()
-    assert [found[i]["component_id"] for i in range(160)] == lowest_reachable(160, np.argwhere(near).tolist())
-    assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(900, 905))
+    near = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    return list(zip(near.sum(1).tolist(), lowest_reachable(len(units), np.argwhere(near).tolist())))
+
+
+@pytest.mark.parametrize("knot", [0, 300])
+def test_near_vectors_equal_all_pairs_in_tiles_and_tables(spark, monkeypatch, knot):
+    """Cells of 40 vectors make the label of 1,000 use tables; a knot of near copies keeps it whole."""
+    rng = np.random.default_rng(3)
+    vectors = np.repeat(rng.standard_normal((250, 32)), 4, axis=0) + rng.standard_normal((1000, 32)) * 0.12
+    vectors[:knot] = vectors[0] + rng.standard_normal((knot, 32)) * 0.08
+    vectors = np.concatenate([vectors, vectors[500:520], vectors[500:520], vectors[:40]])  # Equal ones, and a small label.
+    labels = np.array([1] * 1040 + [2] * 40)
+    rows = [(i, v.tolist(), int(k), "own") for i, (v, k) in enumerate(zip(vectors, labels))]
+    odd = [None, [], [0.0] * 32, [float("nan")] * 32, [float("inf")] * 32, [None] * 32, [1.0]]
+    rows += [(2000 + i, v, 1, "own") for i, v in enumerate(odd)]
+    rows += [(3000, vectors[0].tolist(), None, None), (None, vectors[0].tolist(), 1, None), rows[7]]
+    monkeypatch.setattr(embedding_dedup, "CELL", 40)
+    schema = "vec_id long, embedding array<double>, label int, component string"
+    found = embedding_dedup.near_vectors(spark.createDataFrame(rows, schema)).collect()
+    assert len(found) == len(rows)
+    by_id = {r["vec_id"]: r for r in found}
+    expected = near_vectors_by_all_pairs(vectors, labels)
+    assert [(by_id[i]["n_links"], by_id[i]["component_id"]) for i in range(len(vectors))] == expected
+    assert all(by_id[i]["n_links"] == 0 and by_id[i]["component_id"] == i and by_id[i]["kept"] for i in [*range(2000, 2007), 3000])
+    assert embedding_dedup.near_vectors(spark.createDataFrame([], schema)).count() == 0
 
 
 def test_packing_covers_every_token_once(spark):
