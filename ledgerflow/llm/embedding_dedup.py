@@ -32,11 +32,11 @@ from ledgerflow.session import materialize
 
 LINES = 32  # Lines on which collisions are counted.
 CELL = 4096  # Vectors on either side of a tile at most, nearly.
-MISSED = 1e-6  # Share of the pairs at the threshold that the count may miss, and that the tables may.
+MISSED = 1e-8  # Share of the pairs at the threshold that the count may miss, and that the tables may.
 # Half a window, in standard deviations of a pair's distance on a line, and the
 # share of pairs at the threshold that it catches there.
-WINDOW, CAUGHT = 1.0, 0.6827
-PAIRS = 65536  # Pairs compared exactly at a time.
+WINDOW, CAUGHT = 1.3, 0.8064
+BLOCK, PAIRS = 64, 65536  # Vectors counted, and pairs compared exactly, at a time.
 
 
 def least_count(lines: int = LINES, caught: float = CAUGHT, missed: float = MISSED) -> int:
@@ -66,17 +66,19 @@ def near_pairs(queries: np.ndarray, others: np.ndarray, least: float) -> Iterato
     lines = _lines(1, LINES, queries.shape[1])
     reach = WINDOW * np.sqrt(2 - 2 * least)
     centres, places = queries @ lines, others @ lines
-    order = np.argsort(places, axis=0).T.copy()
-    low, high = np.empty((2, *centres.shape), int)
+    whole = np.min_scalar_type(len(others))
+    ranks = np.empty((LINES, len(others)), whole)  # Where the others stand on each sorted line.
+    first, width = np.empty((2, LINES, len(queries), 1), whole)  # Each query's window of ranks.
     for k in range(LINES):
-        line = places[order[k], k]
-        low[:, k] = np.searchsorted(line, centres[:, k] - reach)
-        high[:, k] = np.searchsorted(line, centres[:, k] + reach, "right")
-    for start in range(0, len(queries), 256):
-        counts = np.zeros((min(256, len(queries) - start), len(others)), np.uint8)
-        for row, count in enumerate(counts):
-            for k in range(LINES):
-                count[order[k, low[start + row, k] : high[start + row, k]]] += 1
+        order = np.argsort(places[:, k])
+        ranks[k, order] = np.arange(len(order))
+        low = np.searchsorted(places[order, k], centres[:, k] - reach)
+        first[k, :, 0], width[k, :, 0] = low, np.searchsorted(places[order, k], centres[:, k] + reach, "right") - low
+    for start in range(0, len(queries), BLOCK):
+        block = slice(start, start + BLOCK)
+        counts = np.zeros((len(queries[block]), len(others)), np.uint8)
+        for k in range(LINES):
+            counts += ranks[k] - first[k, block] < width[k, block]  # Ranks before the window wrap around.
         i, j = np.nonzero(counts >= least_count())
         for k in range(0, len(i), PAIRS):
             a, b = i[k : k + PAIRS] + start, j[k : k + PAIRS]
@@ -120,7 +122,8 @@ def _cells(classes: DataFrame, least: float) -> DataFrame:
         keys = _sides("vector", F.coalesce("planes", F.lit(0)), F.coalesce("tables", F.lit(0)))
         keyed = materialize(classes.join(large, "kind", "left").select(*classes.columns, keys.alias("keys")), "keyed-vectors")
         filled = keyed.where(F.size("keys") > 0).groupBy("kind", F.col("keys")[0], F.size("keys").alias("tables")).agg(F.count("*").cast("double").alias("c"))
-        spread = filled.groupBy("kind").agg((F.sum(F.col("c") * F.col("c") * F.col("tables")) < F.sum("c") * F.sum("c")).alias("spread"))
+        work = F.sum(F.col("c") * F.col("c") * F.col("tables"))
+        spread = materialize(filled.groupBy("kind").agg((work < F.sum("c") * F.sum("c")).alias("spread")), "spread-kinds")
         used = F.when(F.col("spread"), F.col("keys")).otherwise(F.array(F.lit(0).cast("long")))
         dealt = keyed.join(spread, "kind", "left").select(*keyed.columns, F.posexplode(used).alias("table", "key"))
     cell = ["kind", "table", "key"]
@@ -175,7 +178,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     own = sound.select("vec_id", kind, digest, F.col("embedding").alias("vector"))
     classes = materialize(own.join(folded, ["vec_id", "kind", "digest"]).dropDuplicates(["vec_id"]), "vector-classes")
 
-    tiles = _cells(classes.drop("digest"), least).groupBy("kind", "table", "key", "a", "b")
+    tile = ["kind", "table", "key", "a", "b"]  # Dealt by all of these, else a join by label would leave a label in one task.
+    tiles = _cells(classes.drop("digest"), least).repartition(*tile).groupBy(tile)
     found = materialize(tiles.applyInArrow(links, "vec_id long, root long, n long"), "vector-links")
     counts = found.groupBy("vec_id").agg(F.sum("n").alias("links"))
     groups = connected_components(found, "vec_id", "root").withColumnRenamed("node", "vec_id")
