@@ -98,15 +98,12 @@ def hourly_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _score(position: Column, n: Column) -> Column:
-    return (F.lit(1) + F.floor(F.lit(5) * (position - 1) / n)).cast("int")
-
-
 def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 per customer.
 
-    Each score comes from the customer's position in one total order, found
-    by a distributed sort.
+    A score is the fifth of a total order in which the customer stands. Its four
+    inner borders are found by a distributed sort, and every customer is compared
+    with them, so nothing is joined back.
     """
     summary = customer_spend_summary(spark, folder).where(F.col("last_date").isNotNull())
     base = summary.select(
@@ -117,28 +114,23 @@ def customer_rfm_scores(spark: SparkSession, folder: str, as_of: dt.date = DEFAU
     )
     # Computed once and cut from its lineage: three orderings read it.
     base = materialize(base, "rfm_base")
-    cid = F.col("customer_id").asc()
-
-    def positions(col: str, order: Column) -> DataFrame:
-        return with_dense_index(base.select("customer_id", col), "_p", [order, cid])
-
-    r = positions("recency_days", F.col("recency_days").desc())
-    f = positions("frequency", F.col("frequency").asc())
-    m = positions("monetary", F.col("monetary").asc())
-    n = F.lit(base.count())
-    out = (
-        base.join(r.select("customer_id", F.col("_p").alias("_pr")), "customer_id")
-        .join(f.select("customer_id", F.col("_p").alias("_pf")), "customer_id")
-        .join(m.select("customer_id", F.col("_p").alias("_pm")), "customer_id")
-    )
-    return out.select(
-        "customer_id",
-        "recency_days",
-        "frequency",
-        "monetary",
-        _score(F.col("_pr"), n).alias("r_score"),
-        _score(F.col("_pf"), n).alias("f_score"),
-        _score(F.col("_pm"), n).alias("m_score"),
+    n = base.count()
+    borders = [-(-k * n // 5) + 1 for k in range(1, 5)]  # First position of the second to the fifth part.
+
+    def score(value: Column) -> Column:
+        ordered = with_dense_index(base.select(value.alias("value"), "customer_id"), "position", [F.col("value"), F.col("customer_id")])
+        first = {r["position"]: r for r in ordered.where(F.col("position").isin(borders)).collect()}
+        own, points = F.struct(value.alias("value"), "customer_id"), F.lit(1)
+        for row in (first[p] for p in borders if p in first):
+            border = F.struct(F.lit(row["value"]).alias("value"), F.lit(row["customer_id"]).alias("customer_id"))
+            points += (own >= border).cast("int")
+        return points
+
+    return base.select(
+        "*",
+        score(-F.col("recency_days")).alias("r_score"),
+        score(F.col("frequency")).alias("f_score"),
+        score(F.col("monetary")).alias("m_score"),
     )
 
 
