@@ -1,6 +1,6 @@
-"""Customer history: type-2 versions and identity clusters.
+"""Customer history: type-2 versions, a mart built on them, and identity clusters.
 
-Both jobs avoid one window or group holding a hot customer's lines:
+The jobs avoid one window or group holding a hot customer's lines:
 
 * SCD2 finds change points inside buckets of (customer, day, drop file),
   compares each bucket's first row with the previous bucket's last row over
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import cleanse as R
 from ledgerflow.functions.text import canonical_location
 from ledgerflow.operators.components import connected_components
-from ledgerflow.plans.validation import loaded_customers
+from ledgerflow.plans.validation import loaded_customers, loaded_transactions
+from ledgerflow.session import materialize, run_dir
 from ledgerflow.sources import tables as T
+from ledgerflow.sources.warehouse import Warehouse
 
 
 def _changed(a_g, a_l, b_g, b_l):
@@ -88,6 +90,43 @@ def customer_scd2_history(spark: SparkSession, folder: str) -> DataFrame:
     return scd2_versions(lines)
 
 
+def states_by_day(versions: DataFrame, days: DataFrame) -> DataFrame:
+    """``state``, a struct of version, gender and location, of each customer on each day.
+
+    ``days`` holds the customer_id and date that are asked for. Versions and days
+    are first reduced to one row per customer and day, so the window over a
+    customer grows with its days, not with its lines or changes.
+    """
+    begun = versions.select("customer_id", F.col("valid_from").alias("date"), F.struct("version", "gender", "location").alias("state"))
+    asked = days.select("customer_id", "date", F.lit(None).cast(begun.schema["state"].dataType).alias("state"))
+    # The greatest version that begins on a day counts for the whole day.
+    daily = begun.unionByName(asked).groupBy("customer_id", "date").agg(F.max("state").alias("state"))
+    so_far = Window.partitionBy("customer_id").orderBy("date")
+    return daily.withColumn("state", F.last("state", ignorenulls=True).over(so_far))
+
+
+def point_in_time_mart(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Loaded transactions with the gender and town their customer had on the day.
+
+    Writes the tables ``customer_history`` and ``transactions_in_time``, which refers
+    to its versions, and publishes both together in ``warehouse`` (by default a new
+    one). Transactions without a customer or a date have no version.
+    """
+    wh = warehouse or Warehouse(spark, run_dir(spark, "warehouse"))
+    history = wh.stage("customer_history", customer_scd2_history(spark, folder))
+    # Written once: the days and the join both read it.
+    rows = loaded_transactions(T.bank_feed(spark, folder)).drop("transaction_time")
+    rows = materialize(rows, "transactions_in_time").withColumnRenamed("transaction_date", "date")
+    days = rows.where(F.col("customer_id").isNotNull() & F.col("date").isNotNull()).select("customer_id", "date").distinct()
+    states = states_by_day(wh.read_staged(history), days)
+    mart = rows.join(states, ["customer_id", "date"], "left").select(
+        "transaction_id", "customer_id", F.col("date").alias("transaction_date"), "transaction_amount", "state.*"
+    )
+    path = wh.stage("transactions_in_time", mart)
+    wh.publish({"customer_history": history, "transactions_in_time": path})
+    return wh.read_staged(path)
+
+
 def clusters(memberships: DataFrame) -> DataFrame:
     """Components of (node, group) memberships: node and component, its smallest node.
 

@@ -692,3 +692,41 @@ STATEMENTS.update({
     "transaction_bursts": TRANSACTION_BURSTS_SQL,
     "etl_run_history": ETL_RUN_HISTORY_SQL,
 })
+
+FEED_LINE_OUTCOMES_SQL = f"""
+WITH good AS (SELECT customer_id FROM ({LOADED_CUSTOMERS_SQL})),
+l AS (SELECT file_name, line_no, customerid, transactionid,
+             row_number() OVER (PARTITION BY customerid ORDER BY file_name DESC, line_no DESC) AS rn,
+             first_value(customerid) OVER t AS owner, first_value(file_name) OVER t AS f, first_value(line_no) OVER t AS n
+      FROM {DISTINCT_LINES} WINDOW t AS (PARTITION BY transactionid ORDER BY file_name DESC, line_no DESC)),
+j AS (SELECT *, customerid IS NULL OR customerid NOT IN (SELECT customer_id FROM good) AS no_customer,
+             transactionid IS NULL OR (owner IS NOT NULL AND owner NOT IN (SELECT customer_id FROM good)) AS no_transaction FROM l)
+SELECT file_name, line_no,
+       CASE WHEN no_customer THEN 'quarantined' WHEN rn = 1 THEN 'loaded' ELSE 'superseded' END AS customers_outcome,
+       CASE WHEN no_transaction THEN 'quarantined' WHEN f = file_name AND n = line_no THEN 'loaded' ELSE 'superseded' END AS transactions_outcome,
+       CASE WHEN NOT no_transaction THEN f END AS current_file_name, CASE WHEN NOT no_transaction THEN n END AS current_line_no
+FROM j
+"""
+
+POINT_IN_TIME_MART_SQL = f"""
+WITH tx AS ({LOADED_TRANSACTIONS_SQL}), v AS ({CUSTOMER_SCD2_HISTORY_SQL}),
+p AS (SELECT transaction_id, max(version) AS version FROM tx JOIN v ON tx.customer_id = v.customer_id AND valid_from <= transaction_date GROUP BY ALL)
+SELECT transaction_id, tx.customer_id, transaction_date, transaction_amount, p.version, v.gender, v.location
+FROM tx LEFT JOIN p USING (transaction_id) LEFT JOIN v ON v.customer_id = tx.customer_id AND v.version = p.version
+"""
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month
+           FROM ({LOADED_TRANSACTIONS_SQL}) WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY customer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, count(*) AS customers,
+       cohort_size, count(*) / cohort_size AS share
+FROM m JOIN c USING (customer_id) JOIN s USING (cohort_month) GROUP BY cohort_month, month, cohort_size
+"""
+
+STATEMENTS.update({
+    "feed_line_outcomes": FEED_LINE_OUTCOMES_SQL,
+    "point_in_time_mart": POINT_IN_TIME_MART_SQL,
+    "customer_retention_cohorts": CUSTOMER_RETENTION_COHORTS_SQL,
+})

@@ -177,6 +177,25 @@ def dormant_customers(
     )
 
 
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many customers of each starting month have transactions in the months after it.
+
+    Lines are first reduced to one row per customer and month, so the window that
+    finds a customer's first month holds its active months only.
+    """
+    feed = T.bank_feed(spark, folder)
+    tx = latest_transactions(feed).where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+    active = without_rejected(tx.select("customer_id", F.trunc("transaction_date", "month").alias("month")).distinct(), feed)
+    active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    number = lambda month: 12 * F.year(month) + F.month(month)
+    counts = active.groupBy("cohort_month", (number("month") - number("cohort_month")).alias("months_later")).agg(
+        F.count(F.lit(1)).alias("customers")
+    )
+    # All customers of a cohort are active in its first month.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).withColumn("share", F.col("customers") / F.col("cohort_size"))
+
+
 def age_band_balance_summary(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Customers and mean balance per ten-year age band and gender."""
     cust = loaded_customers(T.bank_feed(spark, folder))

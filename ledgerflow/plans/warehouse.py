@@ -86,20 +86,23 @@ def customer_candidates(feed: DataFrame) -> DataFrame:
     return keyed.unionByName(missing.select(*keyed.columns))
 
 
-def _customer_verdicts(feed: DataFrame) -> DataFrame:
+def customer_verdicts(feed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """``customer_id`` and ``reasons`` per customer, computed from the columns
-    the rules need only (no date or amount parsing)."""
+    the rules need only (no date or amount parsing).
+
+    ``extra``: columns of the line key to carry along, naming the line that counts.
+    """
     lines = feed.where(F.col("customerid").isNotNull()).select(
         F.col("customerid").alias("customer_id"), *T.LINE_KEY, "custgender", F.col("custlocation").alias("location"),
     )
-    latest = latest_per_key(lines, "customer_id", values=["custgender", "location"])
+    latest = latest_per_key(lines, "customer_id", values=["custgender", "location", *extra])
     latest = latest.withColumn("gender", recode_gender("custgender"))
-    return latest.select("customer_id", customer_reasons().alias("reasons"))
+    return latest.select("customer_id", *extra, customer_reasons().alias("reasons"))
 
 
 def accepted_customer_ids(feed: DataFrame) -> DataFrame:
     """Ids of the customers a refresh accepts."""
-    return accepted(_customer_verdicts(feed))
+    return accepted(customer_verdicts(feed))
 
 
 def rejected_customer_ids(feed: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def rejected_customer_ids(feed: DataFrame) -> DataFrame:
     out of the feed's transactions keeps just those of accepted customers, and
     the few rejected ids make a far smaller join than the many accepted ones.
     """
-    return _customer_verdicts(feed).where(F.size("reasons") > 0).select("customer_id")
+    return customer_verdicts(feed).where(F.size("reasons") > 0).select("customer_id")
 
 
 def without_rejected(rows: DataFrame, feed: DataFrame) -> DataFrame:
@@ -205,12 +208,15 @@ def quarantined(candidates: DataFrame, table: str, key: str, with_line: bool = T
 
 @dataclass
 class SourceTables:
-    """Where a run reads its four inputs; each is a zero-argument reader."""
+    """Where a run reads its four inputs; each is a zero-argument reader.
+
+    A run that refreshes only customers and transactions needs only the feed.
+    """
 
     feed: Callable[[], DataFrame]
-    campaign: Callable[[], DataFrame]
-    education: Callable[[], DataFrame]
-    marital: Callable[[], DataFrame]
+    campaign: Callable[[], DataFrame] | None = None
+    education: Callable[[], DataFrame] | None = None
+    marital: Callable[[], DataFrame] | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> SourceTables:
