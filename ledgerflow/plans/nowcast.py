@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import cleanse as R
+from ledgerflow.session import materialize
 from ledgerflow.sources import tables as T
 
 DEFAULT_AS_OF = dt.date(2024, 10, 1)
@@ -21,11 +22,14 @@ def arrivals(feed: DataFrame, as_of: dt.date, history_days: int) -> DataFrame:
     Only files dated before ``as_of`` are read, and only the days of the history
     before it are kept, so the result has at most a row per pair of days.
     """
-    arrived = R.arrival_date("file_name")
-    lines = feed.where(F.col("transactionid").isNotNull() & (arrived < F.lit(as_of))).select(
-        "transactionid", R.parse_short_date("transactiondate").alias("date"), arrived.alias("arrived")
+    # Each spelling of a date is parsed once. Written, as Spark would otherwise move the comparisons to every line.
+    dates = feed.select("transactiondate").distinct().withColumn("date", R.parse_short_date("transactiondate"))
+    dates = materialize(dates, "nowcast_dates").where(
+        (F.col("date") < F.lit(as_of)) & (F.col("date") >= F.lit(as_of - dt.timedelta(days=history_days)))
     )
-    lines = lines.where((F.col("date") < F.lit(as_of)) & (F.col("date") >= F.lit(as_of - dt.timedelta(days=history_days))))
+    arrived = R.arrival_date("file_name")
+    lines = feed.where(F.col("transactionid").isNotNull() & (arrived < F.lit(as_of))).join(dates, "transactiondate")
+    lines = lines.select("transactionid", "date", arrived.alias("arrived"))
     first = lines.groupBy("transactionid", "date").agg(F.min("arrived").alias("arrived"))
     delay = F.greatest(F.datediff("arrived", "date"), F.lit(0))
     return first.groupBy("date", delay.alias("delay")).agg(F.count(F.lit(1)).alias("n"))
@@ -64,5 +68,4 @@ def late_data_nowcast(
     spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF, history_days: int = 180, days: int = 7
 ) -> DataFrame:
     """Transactions of each of the last seven days: arrived, and expected once late lines are in."""
-    feed = T.bank_feed(spark, folder, spread=True)
-    return nowcast(arrivals(feed, as_of, history_days), as_of, history_days, days)
+    return nowcast(arrivals(T.bank_feed(spark, folder), as_of, history_days), as_of, history_days, days)
