@@ -274,23 +274,27 @@ def transaction_bursts(spark: SparkSession, folder: str, gap_minutes: int = 60,
 
     Transactions are summed per customer and second, joined into bursts within
     each day, and these are joined across midnight. So a hot customer is spread
-    over its days, and its last window sees a few bursts a day.
+    over its days, and its last window sees a few bursts a day. Every step is dealt
+    to as many tasks as the feed's size asks for.
     """
+    tasks = T.sorting_tasks(spark, folder, T.BANK_FEED)
     raw = ["customerid", "transactiondate", "transactiontime", "transactionamount_inr"]
     feed = T.bank_feed(spark, folder).where(F.col("transactionid").isNotNull())
-    lines = latest_per_key(feed, "transactionid", values=raw)
+    lines = latest_per_key(feed, "transactionid", values=raw, tasks=tasks)
     date, time = R.parse_short_date("transactiondate"), R.packed_time_of_day("transactiontime")
     moments = lines.select(
         F.col("customerid").alias("customer_id"),
         F.concat(date.cast("string"), F.lit(" "), time).cast("timestamp_ntz").alias("burst_start"),
         R.decimal_amount("transactionamount_inr").alias("amount"),
     ).where(F.col("customer_id").isNotNull() & F.col("burst_start").isNotNull())
-    spans = moments.groupBy("customer_id", "burst_start").agg(
+    days = ["customer_id", "_day"]
+    moments = moments.withColumn("_day", F.to_date("burst_start")).repartition(tasks, *days)
+    spans = moments.groupBy(*days, "burst_start").agg(
         F.count(F.lit(1)).alias("transactions"), F.coalesce(F.sum("amount"), F.lit(0)).alias("total_amount")
     )
-    spans = spans.withColumns({"burst_end": F.col("burst_start"), "_day": F.to_date("burst_start")})
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
-    bursts = join_bursts(join_bursts(spans, ["customer_id", "_day"], gap), ["customer_id"], gap)
+    daily = join_bursts(spans.withColumn("burst_end", F.col("burst_start")), days, gap)
+    bursts = join_bursts(daily.repartition(tasks, "customer_id"), ["customer_id"], gap)
     return bursts.where(F.col("transactions") >= min_count).select(
         "customer_id", "burst_start", "burst_end", "transactions", F.col("total_amount").cast("decimal(28,2)")
     )
