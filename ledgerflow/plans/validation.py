@@ -232,13 +232,22 @@ def transaction_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers whose lines disagree on birth date, gender or town."""
-    rows = M.clean_customers(T.bank_feed(spark, folder, spread=True)).where(F.col("customer_id").isNotNull())
+    """Customers whose lines disagree on birth date, gender or town.
+
+    A customer's lines are counted per file first, so a hot customer is spread over the
+    files, and then put together. Both steps are dealt to as many tasks as the feed's
+    size asks for.
+    """
+    tasks = T.sorting_tasks(spark, folder, T.BANK_FEED)
+    compared = ["customerid", "customerdob", "custgender", "custlocation"]
+    feed = T.bank_feed(spark, folder).where(F.col("customerid").isNotNull()).select(*compared, "file_name")
+    per_file = feed.repartition(tasks, *feed.columns).groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("lines"))
+    spellings = per_file.repartition(tasks, "customerid").groupBy(*compared).agg(F.sum("lines").alias("lines"))
+    rows = M.clean_customers(spellings.withColumn("custaccountbalance", F.lit(None).cast("string")), keep=["lines"])
+    # Few values are left per customer. Distinct counts side by side would deal the rows anew.
+    values = {"birth_dates": "birth_date", "genders": "gender", "locations": "location"}
     counts = rows.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("birth_date").alias("birth_dates"),
-        F.count_distinct("gender").alias("genders"),
-        F.count_distinct("location").alias("locations"),
+        F.sum("lines").alias("lines"), *[F.size(F.collect_set(c)).cast("bigint").alias(n) for n, c in values.items()]
     )
     return counts.where(
         (F.col("birth_dates") > 1) | (F.col("genders") > 1) | (F.col("locations") > 1)

@@ -189,3 +189,26 @@ def test_deviation_is_the_median_over_all_rows(spark):
     amounts = [(i / 100) ** 2 for i in range(1001)]
     found = amount_profiles(spark.createDataFrame([(1, x, 9) for x in amounts], "customer_id long, log_amount double, hour int")).first()
     assert found["deviation"] == median_low(abs(x - median_low(amounts)) for x in amounts)
+
+
+def test_tasks_that_sort_the_feed_grow_with_it(spark, data_dir, tmp_path, monkeypatch):
+    import shutil
+
+    from ledgerflow.plans.reports import transaction_bursts
+    from ledgerflow.plans.validation import customer_attribute_conflicts
+    from ledgerflow.sources import tables as T
+
+    monkeypatch.setattr(T, "TASK_BYTES", 4096)
+    for copies in (1, 2):
+        shutil.copy(os.path.join(data_dir, "sf0.001", "bank_transaction_raw.parquet"), _folder(tmp_path, "bank_transaction_raw.parquet") / f"{copies}.parquet")
+        tasks = T.sorting_tasks(spark, str(tmp_path), T.BANK_FEED)
+        assert tasks >= copies * 10
+        for job in (transaction_bursts, customer_attribute_conflicts):
+            plan = job(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+            exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+            assert exchanges and all(f", {tasks}), REPARTITION_BY_NUM" in line for line in exchanges), plan
+
+
+def _folder(root, name):
+    (root / name).mkdir(exist_ok=True)
+    return root / name
