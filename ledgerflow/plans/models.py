@@ -230,9 +230,10 @@ def customer_churn_model(
     model = Pipeline(stages=[assembler, regression]).fit(train)
     out_dir = model_dir or run_dir(spark, "models")
     model.write().save(f"{out_dir}/customer_churn")
-    scored = model.transform(activity_before(lines, score_date)).select(
-        "customer_id", vector_to_array("probability")[1].alias("probability")
-    )
+    # Stored before scoring: Spark would else put the model's functions into the tasks that
+    # aggregate, which can then fail to be sent to the executors.
+    known = materialize(activity_before(lines, score_date), "churn_features")
+    scored = model.transform(known).select("customer_id", vector_to_array("probability")[1].alias("probability"))
     scored = materialize(scored, "churn_scores")
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(with_churn(scored, lines, score_date))
     metrics = spark.createDataFrame([("auc_at_score_date", float(auc))], "metric string, value double")
