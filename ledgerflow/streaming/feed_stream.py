@@ -35,7 +35,7 @@ from ledgerflow.operators.dedup import distinct_lines, latest_per_key
 from ledgerflow.plans.maintenance import merge_by_key
 from ledgerflow.plans.warehouse import accepted, customer_reasons
 from ledgerflow.sources.csv_feed import CSV_OPTIONS, feed_schema, normalize_feed
-from ledgerflow.sources.tables import FEED_TEXT_COLUMNS, LINE_KEY
+from ledgerflow.sources.tables import FEED_TEXT_COLUMNS, LINE_KEY, folder_contents
 from ledgerflow.sources.warehouse import Warehouse, path_exists
 
 TXN_LINES = "_stream_transaction_lines"
@@ -60,6 +60,19 @@ def read_drop_stream(spark: SparkSession, drop_dir: str, files_per_trigger: int
     return normalize_feed(reader.csv(drop_dir)).select(*FEED_TEXT_COLUMNS, "file_name", "line_no")
 
 
+# Batches that the files at hand are dealt to at most when a stream catches up.
+CATCH_UP_BATCHES = 12
+
+
+def files_per_batch(spark: SparkSession, drop_dir: str, at_least: int = 40) -> int:
+    """Files that each batch takes, so that any number of waiting files is done in few batches.
+
+    A batch runs several jobs and publishes what it wrote, whatever its size. With a
+    fixed number of files a long backlog would spend its time on that.
+    """
+    return max(at_least, -(-folder_contents(spark, drop_dir).getFileCount() // CATCH_UP_BATCHES))
+
+
 @contextlib.contextmanager
 def _state_partitions(spark: SparkSession, n: int):
     """Start a stateful query with ``n`` state partitions.
@@ -271,7 +284,7 @@ def merge_daily_batch(wh: Warehouse, batch: DataFrame, batch_id: int, known: dic
 
 
 def daily_totals(
-    spark: SparkSession, drop_dir: str, warehouse: Warehouse, checkpoint: str, files_per_trigger: int = 40
+    spark: SparkSession, drop_dir: str, warehouse: Warehouse, checkpoint: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Daily line counts and amounts, dropping lines more than 7 days late.
 
@@ -283,7 +296,7 @@ def daily_totals(
     if warehouse.exists(BATCH_MAX_DATES):
         for p, path in warehouse.parts(BATCH_MAX_DATES).items():
             known[p] = spark.read.parquet(path).first()[0]
-    stream = read_drop_stream(spark, drop_dir, files_per_trigger)
+    stream = read_drop_stream(spark, drop_dir, files_per_trigger or files_per_batch(spark, drop_dir))
     _run(stream.writeStream.foreachBatch(lambda df, bid: merge_daily_batch(warehouse, df, bid, known)), checkpoint)
     if not warehouse.exists(DAILY_PARTIALS):
         return spark.createDataFrame([], "transaction_date date, lines bigint, total_amount double")
