@@ -31,12 +31,15 @@ def load_from_stored_feed(wh: Warehouse, load_time: dt.datetime = DEFAULT_LOAD_T
 def lines_without(feed: DataFrame, ids: DataFrame) -> DataFrame:
     """``feed`` without the lines of the customers in ``ids`` (column ``customerid``).
 
-    A line without a customer goes too if it repeats a transaction of theirs.
+    A line without a customer goes too if it repeats a transaction of theirs. Only such
+    lines, which are few, are compared with these transactions; the rest of the feed meets
+    the given ids alone and is not shuffled.
     """
-    theirs = feed.join(ids, "customerid", "left_semi").where(F.col("transactionid").isNotNull())
-    theirs = theirs.select(F.col("transactionid").alias("theirs")).distinct()
-    orphan = F.col("customerid").isNull() & (F.col("transactionid") == F.col("theirs"))
-    return feed.join(ids, "customerid", "left_anti").join(theirs, orphan, "left_anti").select(feed.columns)
+    ids = F.broadcast(ids)
+    theirs = feed.join(ids, "customerid", "left_semi").select("transactionid")
+    orphans = feed.where(F.col("customerid").isNull()).join(theirs, "transactionid", "left_anti")
+    others = feed.where(F.col("customerid").isNotNull()).join(ids, "customerid", "left_anti")
+    return others.select(feed.columns).unionByName(orphans.select(feed.columns))
 
 
 def erase_customers(wh: Warehouse, ids: Sequence[str], load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
@@ -52,7 +55,7 @@ def erase_customers(wh: Warehouse, ids: Sequence[str], load_time: dt.datetime =
     gone = wh.spark.createDataFrame([(i,) for i in ids], "customerid string").distinct()
     feed, feed_rows = wh.stage_counted(T.BANK_FEED, lines_without(wh.read(T.BANK_FEED), gone))
     customers = wh.read(T.DWH_CUSTOMERS)
-    kept = customers.join(gone, customers["customer_id"] == gone["customerid"], "left_anti")
+    kept = customers.join(F.broadcast(gone), customers["customer_id"] == gone["customerid"], "left_anti")
     dwh, dwh_rows = wh.stage_counted(T.DWH_CUSTOMERS, kept)
     wh.publish({T.BANK_FEED: feed, T.DWH_CUSTOMERS: dwh})
     load_from_stored_feed(wh, load_time)

@@ -44,3 +44,12 @@ def test_no_trace_is_left_in_the_warehouse(spark, data_dir):
 def test_unknown_customers_remove_nothing(spark, data_dir):
     rows = customer_erasure_run(spark, os.path.join(data_dir, "sf0.001"), ["C-nobody"]).collect()
     assert [r["table_name"] for r in rows] == [*STORED, *LOADED] and all(r["rows_removed"] == 0 for r in rows)
+
+
+def test_only_lines_without_a_customer_meet_the_erased_transactions(spark):
+    # Made-up lines: T2 of the erased C1 is repeated without its customer.
+    rows = [("T1", "C1", 1), ("T2", "C1", 2), ("T2", None, 3), ("T3", None, 4), (None, None, 5), ("T2", "C2", 6), ("T2", "C2", 6)]
+    feed = spark.createDataFrame(rows, "transactionid string, customerid string, line_no int")
+    left = lines_without(feed, spark.createDataFrame([("C1",), ("C9",)], "customerid string"))
+    assert sorted(r["line_no"] for r in left.collect()) == [4, 5, 6, 6]
+    assert "hashpartitioning(customerid" not in left._jdf.queryExecution().executedPlan().toString()

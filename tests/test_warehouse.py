@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.keys import assign_serial, with_dense_index
 from ledgerflow.plans import maintenance as MT
-from ledgerflow.plans.warehouse import SourceTables, WarehouseLoad, customer_quarantine_report, run_load
+from ledgerflow.plans.warehouse import SourceTables, WarehouseLoad, customer_quarantine_report, run_load, transaction_candidates
 from ledgerflow.session import run_dir
 from ledgerflow.sources.warehouse import Warehouse
 
@@ -299,3 +299,13 @@ def test_upserts_go_on_in_a_standing_warehouse(spark, small):
     later = LOAD_TIME.replace(year=2026)
     again = MT.upsert_transactions(spark, small, time1=later, time2=later, warehouse=Warehouse(spark, wh.root))
     assert first and rows_of(again) == first
+
+
+def test_customers_set_aside_reject_what_missing_customers_reject(spark):
+    lines = spark.createDataFrame([("T1", "C1"), ("T2", "C2"), ("T3", None), (None, "C2")], "transaction_id string, customer_id string")
+    known, aside = (spark.createDataFrame([(c,)], "customer_id string") for c in ("C1", "C2"))
+    flagged = [
+        sorted(((r["transaction_id"], r["reasons"]) for r in transaction_candidates(lines, customers, accepted).collect()), key=str)
+        for customers, accepted in ((known, True), (aside, False))
+    ]
+    assert flagged[0] == flagged[1] == [("T1", []), ("T2", ["unknown_customer"]), ("T3", []), (None, ["missing_transaction_id"])]
