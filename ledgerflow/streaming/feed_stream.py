@@ -128,23 +128,23 @@ def fold_parts(wh: Warehouse, table: str, rows: DataFrame) -> dict:
 def append_transaction_batch(wh: Warehouse, batch: DataFrame, batch_id: int, hook: BatchHook | None = None) -> None:
     """Append one micro-batch of raw feed lines: keyed lines, and NULL-id lines to quarantine.
 
+    Lines are written as they are read, in one pass without a shuffle; which line of
+    an id counts is settled once for all batches, when parts are folded.
     Nothing written before is read, so a batch costs the same however large the
     table is. A replayed batch replaces its own parts. Copies of a line stand in
     one file, and a file belongs to one batch.
     """
-    lines = M.clean_transactions(batch, keep=LINE_KEY).persist()
-    try:
-        parts = append_lines(wh, TXN_LINES, lines, "transaction_id", M.TRANSACTION_COLUMNS[1:], batch_id)
-        null_ids = distinct_lines(lines.where(F.col("transaction_id").isNull())).select(
-            F.lit("transactions").alias("table_name"), F.lit(None).cast("string").alias("key_value"),
-            "file_name", "line_no", F.array(F.lit("missing_transaction_id")).alias("reasons"),
-        )
-        parts[QUARANTINE] = {_part(batch_id): wh.stage(QUARANTINE, null_ids)}
-        if hook:
-            hook(batch_id, "staged")
-        wh.publish(parts=parts)
-    finally:
-        lines.unpersist()
+    lines = M.clean_transactions(batch, keep=LINE_KEY).withColumn("keyed", F.col("transaction_id").isNotNull())
+    folders = wh.stage_parts(TXN_LINES, lines, "keyed")
+    without_id = folders.get(("false",))
+    null_ids = distinct_lines(wh.read_staged(without_id) if without_id else lines.limit(0)).select(
+        F.lit("transactions").alias("table_name"), F.lit(None).cast("string").alias("key_value"),
+        "file_name", "line_no", F.array(F.lit("missing_transaction_id")).alias("reasons"),
+    )
+    part, quarantined = _part(batch_id), wh.stage(QUARANTINE, null_ids)
+    if hook:
+        hook(batch_id, "staged")
+    wh.publish(parts={TXN_LINES: {part: folders.get(("true",))}, QUARANTINE: {part: quarantined}})
 
 
 def fold_transactions(wh: Warehouse) -> None:
