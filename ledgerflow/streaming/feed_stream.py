@@ -152,7 +152,9 @@ def fold_transactions(wh: Warehouse) -> None:
     if not set(wh.parts(TXN_LINES)) - {FOLDED}:
         return
     values = M.TRANSACTION_COLUMNS[1:]
-    parts = fold_parts(wh, TXN_LINES, latest_per_key(wh.read(TXN_LINES), "transaction_id", values=[*LINE_KEY, *values]))
+    # Ids hardly repeat, so combining lines before they are dealt would only sort them for nothing.
+    lines = wh.read(TXN_LINES).repartition("transaction_id")
+    parts = fold_parts(wh, TXN_LINES, latest_per_key(lines, "transaction_id", values=[*LINE_KEY, *values]))
     latest = wh.read_staged(parts[TXN_LINES][FOLDED]).select(*M.TRANSACTION_COLUMNS)
     merged = merge_by_key(wh.read("transactions"), latest, "transaction_id", values, _now())
     parts |= fold_parts(wh, QUARANTINE, wh.read(QUARANTINE))

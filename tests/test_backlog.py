@@ -50,3 +50,13 @@ def test_a_batch_of_transactions_is_written_without_a_shuffle(spark):
     found = {r["transaction_id"]: r["transaction_amount"] for r in wh.read("transactions").collect()}
     assert found == {"T1": 2.0, "T2": 5.0, "T3": 6.0}
     assert sorted(r["line_no"] for r in wh.read(feed_stream.QUARANTINE).collect()) == [2, 3]
+
+
+def test_the_first_fold_joins_nothing(spark):
+    from ledgerflow.streaming import feed_stream
+
+    wh = new_warehouse(spark)
+    feed_stream.append_transaction_batch(wh, batch(spark, ("T1", "C1", "1")), 0)
+    plans = plans_of_written(wh)
+    feed_stream.fold_transactions(wh)
+    assert "Join" not in plans["transactions"] and wh.read("transactions").count() == 1
