@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import contextlib
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -114,12 +114,6 @@ def _part(batch_id: int) -> str:
 # ------------------------------------------------------------ transactions
 
 
-def append_lines(wh: Warehouse, table: str, lines: DataFrame, key: str, columns: Sequence[str], batch_id: int) -> dict:
-    """Stage the latest line per key of one batch as a part named after the batch."""
-    latest = latest_per_key(lines.where(F.col(key).isNotNull()), key, values=[*LINE_KEY, *columns])
-    return {table: {_part(batch_id): wh.stage(table, latest)}}
-
-
 def fold_parts(wh: Warehouse, table: str, rows: DataFrame) -> dict:
     """Stage ``rows`` as the one part that replaces all present parts of ``table``."""
     return {table: {**dict.fromkeys(wh.parts(table)), FOLDED: wh.stage(table, rows)}}
@@ -183,9 +177,9 @@ def ingest_transactions(
 
 
 def append_customer_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Append the latest line per customer of one micro-batch."""
-    lines = M.clean_customers(batch, keep=LINE_KEY)
-    wh.publish(parts=append_lines(wh, CUSTOMER_LINES, lines, "customer_id", M.CUSTOMER_COLUMNS[1:], batch_id))
+    """Append the lines of one micro-batch that name a customer."""
+    lines = M.clean_customers(batch, keep=LINE_KEY).where(F.col("customer_id").isNotNull())
+    wh.publish(parts={CUSTOMER_LINES: {_part(batch_id): wh.stage(CUSTOMER_LINES, lines)}})
 
 
 def fold_customers(wh: Warehouse) -> None:

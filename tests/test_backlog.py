@@ -60,3 +60,14 @@ def test_the_first_fold_joins_nothing(spark):
     plans = plans_of_written(wh)
     feed_stream.fold_transactions(wh)
     assert "Join" not in plans["transactions"] and wh.read("transactions").count() == 1
+
+
+def test_a_batch_of_customers_is_written_without_a_shuffle(spark):
+    from ledgerflow.streaming import feed_stream
+
+    wh = new_warehouse(spark)
+    plans = plans_of_written(wh)
+    feed_stream.append_customer_batch(wh, batch(spark, ("T1", "C1", "1"), ("T2", "C1", "2"), ("T3", None, "3")), 0)
+    assert "Exchange" not in plans[feed_stream.CUSTOMER_LINES]
+    feed_stream.fold_customers(wh)
+    assert [r["customer_id"] for r in wh.read("customers").collect()] == ["C1"]
