@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import mapping as M
 from ledgerflow.operators.conform import CUSTOMERS, WAREHOUSE_TABLES, children_of, conform, wall_clock
 from ledgerflow.plans.audit import reload_decisions
-from ledgerflow.plans.standing import merge_files
+from ledgerflow.plans.standing import buckets_for, merge_files
 from ledgerflow.plans.warehouse import (
     DEFAULT_LOAD_TIME,
     SourceTables,
@@ -186,8 +186,9 @@ def upsert_transactions(
     wh = warehouse or Warehouse(spark, run_dir(spark, "warehouse"))
     feed = T.bank_feed(spark, folder)
     file_day = F.regexp_extract("file_name", r"(\d{8})", 1)
-    merge_files(wh, feed.where(file_day <= F.lit(cutoff)), time1)
-    merge_files(wh, feed, time2)
+    buckets = buckets_for(spark, folder)
+    merge_files(wh, feed.where(file_day <= F.lit(cutoff)), time1, buckets)
+    merge_files(wh, feed, time2, buckets)
     return wh.read("transactions")
 
 

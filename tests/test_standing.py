@@ -1,8 +1,10 @@
 """Monthly runs into one warehouse against full loads of the same files."""
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import feed_profile, standing
@@ -96,6 +98,24 @@ def test_a_small_file_rewrites_few_buckets_and_customers_take_transactions_along
     assert {r[0] for r in wh.read("transactions").where("customer_id = 'C5'").collect()} == {"T5", "N1", "N2"}
 
 
+def test_a_run_leaves_stored_rows_alone_until_replaced_ones_outnumber_them(spark):
+    wh = Warehouse(spark, run_dir(spark, "test-versions"))
+    # Made-up lines: every file has lines of each customer, whose gender no rule accepts in the third.
+    files = [lines(spark, *[(f"T{n % 30}-{n // 30 * k}", f"C{n % 30}", g, f"f{k}") for n in range(60)]) for k, g in enumerate("MFXF", 1)]
+    stored = []
+    for k, part in enumerate(files, 1):
+        standing.merge_files(wh, part, dt.datetime(2024, k, 1), buckets=4)
+        stored.append({t: wh.parts(t) for t in DATA})
+    want = full_load(spark, "unused", reduce(DataFrame.unionByName, files))
+    for table, columns in DATA.items():
+        assert rows_of(wh.read(table), columns) == rows_of(want.read(table), columns)
+    for table in DATA:
+        assert stored[0][table].items() < stored[1][table].items()
+    assert len(stored[-1]["customers"]) == 1
+    plan = wh.read("transactions")._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+
+
 def test_sweep_leaves_what_manifests_name_and_what_others_wrote(spark):
     wh = Warehouse(spark, run_dir(spark, "test-sweep"))
     earlier = Warehouse(spark, wh.root)
