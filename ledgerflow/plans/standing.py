@@ -48,7 +48,7 @@ class MergedTable:
         self.wh, self.name, self.key = wh, name, CONTRACTS[name].key
         kinds = {f.name: f.dataType.simpleString() for f in CONTRACTS[name].schema.fields} | VERSION_COLUMNS
         self.fields = [*(c for c in CONTRACTS[name].columns if c not in (self.key, *STAMP_COLUMNS)), *T.LINE_KEY, "reasons"]
-        self.held = ["run", *self.fields, *STAMP_COLUMNS]
+        self.held = [*self.fields, *STAMP_COLUMNS]
         self.nothing = F.lit(None).cast(f"struct<{', '.join(f'{c}: {kinds[c]}' for c in self.held)}>")
         # Folder of each part; none for parts that this run replaces, as it does those of a full refresh.
         self.parts: dict[str, str | None] = {n: path for n, path in wh.parts(name).items() if n.startswith(RUN)}
@@ -100,10 +100,9 @@ class MergedTable:
         missing = missing.dropDuplicates(list(T.LINE_KEY)).select(self.key, *self.fields)
         if self.parts:
             stored = self.versions()
-            old = stored.where(F.col(self.key).isNotNull()).select(self.key, F.struct(*self.held).alias("old"))
-            # The stored versions stay where they lie, and the greatest run has the newest.
-            met = old.join(incoming.hint("shuffle_hash"), self.key, "full_outer" if self.anew else "right_outer")
-            rows = met.groupBy(self.key).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+            old = newest(stored, self.key).where(F.col(self.key).isNotNull()).select(self.key, F.struct(*self.held).alias("old"))
+            # The stored versions stay where they lie.
+            rows = old.join(incoming.hint("shuffle_hash"), self.key, "full_outer" if self.anew else "right_outer")
             if self.anew:
                 missing = missing.unionByName(stored.where(F.col(self.key).isNull()).select(self.key, *self.fields))
         else:
